@@ -12,17 +12,18 @@ from tripmart.sources.inputs import INPUT_SCHEMAS
 
 
 @cache
-def _database(data_dir):
-    connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        connection.register("loaded", pyarrow.parquet.read_table(f"{data_dir}/{name}.parquet"))
-        connection.execute(f"CREATE TABLE {name} AS FROM loaded")
-    return connection
+def _inputs(data_dir):
+    return {name: pyarrow.parquet.read_table(f"{data_dir}/{name}.parquet") for name in INPUT_SCHEMAS}
 
 
 def duck(data_dir, statement):
     """The result of DuckDB SQL over the input tables in ``data_dir``, as an Arrow table."""
-    return pyarrow.table(_database(data_dir).sql(statement))
+    with duckdb.connect() as connection:
+        for name, table in _inputs(data_dir).items():
+            # Copied in, because a filter pushed into Arrow would not order NaN as SQL does.
+            connection.register("loaded", table)
+            connection.execute(f"CREATE TABLE {name} AS FROM loaded")
+        return pyarrow.table(connection.sql(statement))
 
 
 def tuples(result):

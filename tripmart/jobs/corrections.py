@@ -16,7 +16,7 @@ from tripmart.jobs.run import Run
 from tripmart.jobs.silver import append_batch, stored_zones
 from tripmart.operators.joins import prefilter
 from tripmart.operators.quality import TRIP_RULES, Rules, fail_reason, meets_all
-from tripmart.operators.trips import to_silver
+from tripmart.operators.trips import delivery_names, to_silver
 from tripmart.session import in_parallel
 from tripmart.sources import files
 from tripmart.sources.lake import Lake
@@ -95,8 +95,7 @@ def replay_quarantine(lake: Lake, rules: Rules) -> DataFrame:
     journal.overwrite(recheck(lake.quarantine_trips.read(), rules))
     verdicts = journal.read()
 
-    changed = verdicts.where("old_reason IS DISTINCT FROM new_reason").select("source_file").distinct()
-    names = {row["source_file"] for row in changed.collect()}
+    names = delivery_names(verdicts.where("old_reason IS DISTINCT FROM new_reason"))
     if names:
         recovered = to_silver(verdicts.where("recovered"), stored_zones(lake), rules)
         if interrupted:

@@ -9,7 +9,15 @@ from tripmart.jobs.corrections import refresh_deliveries
 from tripmart.jobs.run import Run
 from tripmart.jobs.silver import stored_zones
 from tripmart.operators.joins import broadcast_if_small
-from tripmart.operators.zones import PLACE_COLUMNS, TRIP_ENDS, apply_updates, check_unique_locations, trip_ends, with_places
+from tripmart.operators.trips import delivery_names
+from tripmart.operators.zones import (
+    PLACE_COLUMNS,
+    TRIP_ENDS,
+    apply_updates,
+    check_unique_locations,
+    trip_ends,
+    with_places,
+)
 from tripmart.sources.lake import Lake
 from tripmart.sources.scratch import checkpoint
 
@@ -48,7 +56,7 @@ def backfill_zone_names(lake: Lake) -> DataFrame:
     """
     silver, zones = lake.silver_trips.read(), stored_zones(lake)
     stale = checkpoint(stale_places(silver, zones))
-    names = {row["source_file"] for row in stale.select("source_file").distinct().collect()}
+    names = delivery_names(stale)
     if names:
         unnamed = silver.drop(*(f"{end}_{column}" for end in TRIP_ENDS for column in PLACE_COLUMNS))
         renamed = with_places(unnamed.where(one_of("source_file", names)), broadcast_if_small(zones))

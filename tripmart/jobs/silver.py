@@ -2,8 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame
 
 from tripmart import schemas
 from tripmart.functions.text import one_of
@@ -37,17 +36,17 @@ def store_validated(
     Quarantine is written even without rejects, so it is never missing or stale.
     """
     silver = to_silver(schemas.conform(bronze, schemas.BRONZE_TRIPS, "Bronze trips"), zones, rules)
-    scanned = Observation()
-    rejects = rejected_rows(bronze.observe(scanned, expr("count(*) AS rows")), rules, strict)
-    valid_rows, invalid_rows = in_parallel(
+    rejects = rejected_rows(bronze, rules, strict)
+    valid_rows, invalid_rows, all_rows = in_parallel(
         lake.spark,
         lambda: lake.silver_trips.write_batches(silver, mode, batch_ids),
         lambda: lake.quarantine_trips.write_batches(rejects, mode, batch_ids),
+        bronze.count,
     )
     return {
         "silver_valid_rows": valid_rows,
         "silver_invalid_rows": invalid_rows,
-        "silver_invalid_rate_pct": 100 * invalid_rows / scanned.get["rows"] if invalid_rows else 0.0,
+        "silver_invalid_rate_pct": 100 * invalid_rows / all_rows if all_rows else 0.0,
     }
 
 

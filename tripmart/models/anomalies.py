@@ -1,9 +1,9 @@
 """Scores every raw trip by how unlike a normal trip it is, to surface meter faults and fraud.
 
 The quality rules only catch impossible values. This model learns, from valid trips, the usual range of a
-few signals among comparable trips: those of the same rate code between the same boroughs. A row's score
-is how far its strangest signal lies from the median, in units of the usual spread on that side. Medians
-and percentiles are used because the faults being looked for are in the training data too.
+few signals among a trip's peers: those of the same rate code between the same boroughs. A row's score is
+how far its strangest signal lies from the median, in units of the usual spread on that side. Medians and
+percentiles are used because the faults being looked for are in the training data too.
 """
 
 from dataclasses import dataclass
@@ -13,10 +13,10 @@ from pyspark.sql.functions import expr
 
 from tripmart.functions.numbers import double, is_finite
 from tripmart.operators import quality
-from tripmart.operators.fares import GAP_CENTS
+from tripmart.operators.fares import CHARGES
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.trips import with_silver_names, with_time_features
-from tripmart.operators.zones import with_places
+from tripmart.operators.zones import with_borough_codes
 from tripmart.sources.scratch import checkpoint
 
 
@@ -29,11 +29,6 @@ class Signal:
     min_spread: float
 
 
-def _log(value: str) -> str:
-    """Like a logarithm for large values, but defined for zero and negative ones, as rejects have."""
-    return f"(signum({value}) * log1p(abs({value}) * 10))"
-
-
 SIGNALS = (
     Signal("distance", "log_miles", 0.25),
     Signal("duration", "log_minutes", 0.25),
@@ -42,109 +37,114 @@ SIGNALS = (
     Signal("fare_per_mile", "log_fare - log_miles", 0.15),
     Signal("fare_per_minute", "log_fare - log_minutes", 0.15),
     Signal("tip_share", "tip_amount / (abs(fare_amount) + 5)", 0.1),
-    Signal("unexplained_total", f"({GAP_CENTS}) / 100", 1.0),
-    Signal("passengers", "double(passenger_count)", 1.0),
+    Signal("unexplained_total", " - ".join(["total_amount", *(f"nvl({charge}, 0D)" for charge in CHARGES)]), 1.0),
+    Signal("passengers", "passenger_count", 1.0),
 )
 
-# A signal is counted in steps of this fraction of its least spread, out to this many steps either way.
-_STEP = 0.2
+# The score of a signal that is NaN or infinite.
+MAX_SCORE = 1000.0
+
+# A signal is counted in steps, this many to its least spread, and out to at most this many either way.
+_STEPS_PER_SPREAD = 5
 _MAX_STEPS = 2000
 
-# For a normal distribution, these shares lie two standard deviations below and above the median.
-_TAILS = (0.023, 0.977)
+# In a normal distribution, these shares lie two standard deviations below and above the median.
+_LOW_SHARE, _HIGH_SHARE = 0.023, 0.977
+
+_SHOWN = (
+    "source_file",
+    "vendor_id",
+    "pickup_datetime",
+    "dropoff_datetime",
+    "pickup_location_id",
+    "dropoff_location_id",
+    "trip_distance",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
+    "outcome",
+)
 
-# The score of a signal that is NaN or infinite.
-MAX_SCORE = 1000.0
 
-_PEERS = ("rate_code_id", "pickup_borough", "dropoff_borough")
+def _log(value: str) -> str:
+    """Like a logarithm for large values, but defined for zero and negative ones, as rejects have."""
+    return f"signum({value}) * log1p(abs({value}) * 10)"
 
 
-def _with_signals(raw_trips: DataFrame, zones: DataFrame, rules: quality.Rules) -> DataFrame:
+def with_signals(raw_trips: DataFrame, zones: DataFrame, rules: quality.Rules = quality.TRIP_RULES) -> DataFrame:
+    """Each raw row with its rule ``outcome``, the code of its ``peers``, and every signal measured in steps."""
     judged = raw_trips.selectExpr("*", f"coalesce({quality.fail_reason(rules, strict=True)}, 'valid') AS outcome")
-    trips = with_places(with_time_features(with_silver_names(judged)), broadcast_if_small(zones))
-    logs = trips.selectExpr(
+    logs = with_borough_codes(with_time_features(with_silver_names(judged)), zones).selectExpr(
         "*",
         f"{_log('trip_distance')} AS log_miles",
         f"{_log('trip_duration_minutes')} AS log_minutes",
         f"{_log('fare_amount')} AS log_fare",
-        f"xxhash64({', '.join(f'isnull({column}), {column}' for column in _PEERS)}) AS peers",
     )
-    return logs.selectExpr("*", *(f"{signal.formula} AS {signal.name}" for signal in SIGNALS))
+    steps = [f"({s.formula}) * {double(_STEPS_PER_SPREAD / s.min_spread)} AS {s.name}" for s in SIGNALS]
+    return logs.selectExpr(*_SHOWN, "xxhash64(rate_code_id, pickup_area, dropoff_area) AS peers", *steps)
+
 
+def learn_norms(signals: DataFrame, min_peers: int = 200) -> DataFrame:
+    """One row per peer group, with each signal's median and its spreads below and above, among valid trips.
 
-def _norms(valid: DataFrame, min_peers: int) -> DataFrame:
-    """Per peer group and overall (null ``peers``), each signal's median and spreads, from one scan's histograms."""
-    steps = ", ".join(f"{number}, {s.name} / {double(s.min_spread * _STEP)}" for number, s in enumerate(SIGNALS))
+    One scan makes a histogram per group and signal. A group with fewer than ``min_peers`` valid readings of
+    a signal takes the norm of all groups together.
+    """
+    stacked = ", ".join(f"{number}, {signal.name}" for number, signal in enumerate(SIGNALS))
+    step = f"int(rint(least(greatest(steps, -{_MAX_STEPS}), {_MAX_STEPS})))"
     histograms = (
-        valid.selectExpr("peers", f"stack({len(SIGNALS)}, {steps}) AS (signal, steps)")
-        .where(is_finite("steps"))
-        .groupBy("peers", "signal", expr(f"int(rint(least(greatest(steps, -{_MAX_STEPS}), {_MAX_STEPS}))) AS step"))
+        signals.selectExpr("peers", "outcome = 'valid' AS valid", f"stack({len(SIGNALS)}, {stacked}) AS (signal, steps)")
+        .groupBy("peers", "signal", expr(f"IF(valid AND {is_finite('steps')}, {step}, NULL) AS step"))
         .count()
         .selectExpr("explode(array(peers, NULL)) AS peers", "signal", "step", "count")
         .groupBy("peers", "signal", "step")
-        .agg(expr("sum(count) AS trips"))
+        .agg(expr("sum(IF(step IS NULL, 0, count)) AS trips"))
     )
     group = "PARTITION BY peers, signal"
-    low, median, high = (f"min(IF(share >= {double(share)}, step, NULL))" for share in (_TAILS[0], 0.5, _TAILS[1]))
-    ranges = (
-        histograms.selectExpr("*", f"sum(trips) OVER ({group} ORDER BY step) / sum(trips) OVER ({group}) AS share")
+    share = f"try_divide(sum(trips) OVER ({group} ORDER BY step), sum(trips) OVER ({group})) AS share"
+    low, median, high = (f"min(IF(share >= {double(mark)}, step, NULL))" for mark in (_LOW_SHARE, 0.5, _HIGH_SHARE))
+    below, above = (f"greatest(abs({median} - {tail}) / 2, {_STEPS_PER_SPREAD})" for tail in (low, high))
+    overall = "max(IF(peers IS NULL, norm, NULL)) OVER (PARTITION BY signal)"
+    norms = (
+        histograms.selectExpr("*", share)
         .groupBy("peers", "signal")
-        .agg(
-            expr(f"struct({median} AS median, ({median} - {low}) / 2 AS below, ({high} - {median}) / 2 AS above) AS norm"),
-            expr("sum(trips) AS trips"),
-        )
-        .where(f"peers IS NULL OR trips >= {min_peers}")
+        .agg(expr(f"struct({median} AS median, {below} AS below, {above} AS above) AS norm"), expr("sum(trips) AS n"))
+        .selectExpr("peers", "signal", f"IF(n >= {min_peers}, norm, {overall}) AS norm")
+        .where("peers IS NOT NULL")
     )
-    return ranges.groupBy("peers").agg(
-        *(expr(f"max(IF(signal = {number}, norm, NULL)) AS {s.name}_norm") for number, s in enumerate(SIGNALS))
+    return norms.groupBy("peers").agg(
+        *(
+            expr(f"max(IF(signal = {number}, double(norm.{part}), NULL)) AS {signal.name}_{part}")
+            for number, signal in enumerate(SIGNALS)
+            for part in ("median", "below", "above")
+        )
     )
 
 
-def _score(signal: Signal, overall: tuple[int, float, float] | None) -> str:
-    """SQL for a signal's distance from normal. Too few peers leave the overall norm; no norm gives null."""
-    median, below, above = (
-        f"coalesce({signal.name}_norm.{part}, {'NULL' if overall is None else double(overall[index])})"
-        for index, part in enumerate(("median", "below", "above"))
-    )
-    offset = f"({signal.name} / {double(signal.min_spread * _STEP)} - {median})"
-    spread = f"greatest(IF({offset} < 0, {below}, {above}), {double(1 / _STEP)})"
-    return f"nvl2({offset}, least(abs({offset}) / {spread}, {double(MAX_SCORE)}), NULL)"
-
-
-def anomaly_scores(
-    raw_trips: DataFrame,
-    zones: DataFrame,
-    rules: quality.Rules = quality.TRIP_RULES,
-    threshold: float = 6,
-    min_peers: int = 200,
-) -> DataFrame:
-    """One row per raw row, with its rule ``outcome``, ``anomaly_score``, ``top_signal`` and ``is_anomaly``.
-
-    A row is an anomaly above ``threshold``, which is in standard deviations for a bell-shaped signal. A row
-    too incomplete for any signal scores 0. Training is one aggregation, and scoring shuffles nothing.
+def score(signals: DataFrame, norms: DataFrame, threshold: float = 6) -> DataFrame:
+    """Add ``anomaly_score``, the ``top_signal`` that gave it, and ``is_anomaly`` for scores above ``threshold``.
+
+    For a bell-shaped signal the score is in standard deviations. A row too incomplete for any signal scores 0.
     """
-    trips = _with_signals(raw_trips, zones, rules)
-    norms = checkpoint(_norms(trips.where("outcome = 'valid'"), min_peers))
-    overall = norms.where("peers IS NULL").first()
-    scores = [f"{_score(s, overall and overall[f'{s.name}_norm'])} AS {s.name}_score" for s in SIGNALS]
-    strangest = " ".join(f"WHEN {signal.name}_score THEN '{signal.name}'" for signal in SIGNALS)
+    names = [signal.name for signal in SIGNALS]
+    scores = [f"greatest(({s} - {s}_median) / {s}_above, ({s}_median - {s}) / {s}_below) AS {s}" for s in names]
+    strangest = " ".join(f"WHEN {name} THEN '{name}'" for name in names)
+    # This merges no partitions. It ends the generated method here, which would grow too long for the JVM to compile.
+    signals = signals.coalesce(2**31 - 1)
     return (
-        trips.join(broadcast_if_small(norms), "peers", "left")
-        .selectExpr("*", *scores)
+        signals.join(broadcast_if_small(norms), "peers", "left")
+        .selectExpr(*_SHOWN, *scores)
+        .selectExpr("*", f"greatest(0D, {', '.join(names)}) AS highest")
         .selectExpr(
-            "source_file",
-            "vendor_id",
-            "pickup_datetime",
-            "dropoff_datetime",
-            "pickup_location_id",
-            "dropoff_location_id",
-            "trip_distance",
-            "fare_amount",
-            "tip_amount",
-            "total_amount",
-            "outcome",
-            f"greatest(0D, {', '.join(f'{signal.name}_score' for signal in SIGNALS)}) AS anomaly_score",
-            f"CASE nullif(anomaly_score, 0) {strangest} END AS top_signal",
-            f"anomaly_score > {double(threshold)} AS is_anomaly",
+            *_SHOWN,
+            f"least(highest, {double(MAX_SCORE)}) AS anomaly_score",
+            f"IF(highest > 0, CASE highest {strangest} END, NULL) AS top_signal",
+            f"highest > {double(threshold)} AS is_anomaly",
         )
     )
+
+
+def anomaly_scores(raw_trips: DataFrame, zones: DataFrame, rules: quality.Rules = quality.TRIP_RULES) -> DataFrame:
+    """Learn the norms from the valid rows and score all rows. Only the histograms are shuffled."""
+    signals = with_signals(raw_trips, zones, rules)
+    return score(signals, checkpoint(learn_norms(signals)))

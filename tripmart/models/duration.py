@@ -14,7 +14,7 @@ from pyspark.sql.functions import expr
 
 from tripmart.functions.numbers import double
 from tripmart.models.tariff import PLAUSIBLE_TRIP
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.zones import with_borough_codes
 from tripmart.sources.inputs import literal_rows
 from tripmart.sources.tables import Table
 
@@ -28,9 +28,9 @@ EFFECTS = {
     "distance_band": f"floor({_LOG_MILES})",
     "hour_of_day": "bigint(pickup_hour)",
     "hour_of_day_type": "bigint(pickup_hour + IF(day_of_week_num IN (1, 7), 24, 0))",
-    "origin": "coalesce(pickup_area, 0L)",
-    "destination": "coalesce(dropoff_area, 0L)",
-    "corridor": "xxhash64(coalesce(pickup_area, 0L), coalesce(dropoff_area, 0L))",
+    "origin": "pickup_area",
+    "destination": "dropoff_area",
+    "corridor": "xxhash64(pickup_area, dropoff_area)",
 }
 
 _SCHEMA = "effect string, level bigint, weight double"
@@ -42,10 +42,8 @@ def usable_trips(trips: DataFrame) -> DataFrame:
 
 
 def _with_levels(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    areas = broadcast_if_small(zones.selectExpr("locationid", "xxhash64(borough)"))
-    for end in ("pickup", "dropoff"):
-        trips = trips.join(areas.toDF(f"{end}_location_id", f"{end}_area"), f"{end}_location_id", "left")
-    return trips.selectExpr("*", f"{_LOG_MILES} AS log_miles", *(f"{sql} AS {name}" for name, sql in EFFECTS.items()))
+    levels = [f"{formula} AS {effect}" for effect, formula in EFFECTS.items()]
+    return with_borough_codes(trips, zones).selectExpr("*", f"{_LOG_MILES} AS log_miles", *levels)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from tripmart import schemas
+from tripmart.functions.text import one_of
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.trips import delivery_names
 from tripmart.sources.scratch import checkpoint
 
 TRIP_COLUMNS = schemas.DELIVERED_TRIPS.names
@@ -37,8 +39,7 @@ def reissue_differences(raw_trips: DataFrame, reissued_trips: DataFrame) -> Data
 
     A corrected trip shows twice: once withdrawn and once added.
     """
-    reissued_names = broadcast_if_small(checkpoint(reissued_trips.select("source_file").distinct()))
-    old = raw_trips.join(reissued_names, "source_file", "left_semi").selectExpr("*", "true AS is_old")
+    old = raw_trips.where(one_of("source_file", delivery_names(reissued_trips))).selectExpr("*", "true AS is_old")
     return (
         old.unionByName(reissued_trips.selectExpr("*", "false AS is_old"))
         .groupBy(*TRIP_COLUMNS, "source_file")

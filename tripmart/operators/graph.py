@@ -17,6 +17,9 @@ from tripmart.sources.scratch import checkpoint
 
 STEPS_PER_CHECKPOINT = 8
 
+# Districts grown from the boroughs can't outnumber them. Below this they are also grown from single locations.
+WEAK_MODULARITY = 0.1
+
 
 def flow_rank(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """From the route mart, the PageRank ``score`` of every known ``zone``, weighted by trips. Scores sum to 1.
@@ -135,9 +138,15 @@ def communities(trips: DataFrame, zones: DataFrame, tolerance: float = 0.0005) -
     all_ends = nodes.selectExpr("coalesce(sum(trips), 1)").first()[0]
     weights = edges.selectExpr("node", "neighbour", f"trips / {all_ends} AS weight")
 
-    division = _Division(weights, nodes.selectExpr("node", "min(node) OVER (PARTITION BY borough) AS district"))
-    while better := division.improved(tolerance):
-        division = better
+    def settled(first_district: str) -> _Division:
+        division = _Division(weights, nodes.selectExpr("node", f"{first_district} AS district"))
+        while better := division.improved(tolerance):
+            division = better
+        return division
+
+    division = settled("min(node) OVER (PARTITION BY borough)")
+    if division.modularity < WEAK_MODULARITY:
+        division = max(division, settled("node"), key=lambda candidate: candidate.modularity)
 
     # One district for all has modularity 0, which beats any division that ends below that.
     district = "district" if division.modularity >= 0 else "node IS NULL"

@@ -36,6 +36,11 @@ def with_audit_columns(rows: DataFrame, batch_id: str, ingested_at: datetime) ->
     )
 
 
+def delivery_names(rows: DataFrame) -> set[str]:
+    """The deliveries that ``rows`` came in: one name per landed file, which as a filter lets scans skip the others."""
+    return {row["source_file"] for row in rows.select("source_file").distinct().collect()}
+
+
 def with_silver_names(rows: DataFrame) -> DataFrame:
     """Rename the source's columns, in whatever case it spells them."""
     return rows.withColumnsRenamed(SILVER_NAMES)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from tripmart.operators.joins import broadcast_if_small
+
 PLACE_COLUMNS = ("borough", "zone", "service_zone")
 TRIP_ENDS = ("pickup", "dropoff")
 
@@ -32,6 +34,15 @@ def with_places(rows: DataFrame, zones: DataFrame, *ends: str) -> DataFrame:
     return rows
 
 
+def with_borough_codes(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add ``pickup_area`` and ``dropoff_area``: a number for each end's borough as a model feature, 0 for none."""
+    areas = broadcast_if_small(zones.where("borough IS NOT NULL").selectExpr("locationid", "xxhash64(borough) AS area"))
+    for end in TRIP_ENDS:
+        joined = trips.join(areas, expr(f"{end}_location_id = locationid"), "left")
+        trips = joined.selectExpr("* EXCEPT (locationid, area)", f"coalesce(area, 0) AS {end}_area")
+    return trips
+
+
 def trip_ends(silver: DataFrame, *keys: str) -> DataFrame:
     """Silver's ``trips`` per ``keys``, ``trip_end`` ('pickup' or 'dropoff'), ``locationid`` and stored names."""
     pickups, dropoffs = (

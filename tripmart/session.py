@@ -12,8 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task writes to few partitions, so keeping their files open saves sorting every row.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -25,6 +23,16 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prefer_unsorted_writes(spark: SparkSession) -> None:
+    """Let a task keep a file open for each of its few partitions, unless the session says otherwise.
+
+    By default Spark sorts all of a task's rows by partition first, which for whole trips means spilling.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "20")
+
+
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with some SQL settings changed, leaving the caller's session as it is."""
     child = spark.newSession()

@@ -38,6 +38,8 @@ class Landing:
 
     def deliveries(self) -> list[str]:
         """The names of the finished deliveries, in code point order."""
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"there is no landing folder at {self.path}")
         return [name for name in files.find(self.spark, self.path, "*.parquet") if not name.startswith(".")]
 
     def scan(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
@@ -72,11 +74,11 @@ class Landing:
         Ids must be whole numbers. Names stay text even where all look like numbers; empty ones are null.
         """
         path = f"{self.path}/{name}"
-        text = self.spark.read.options(mode="FAILFAST", **CSV_FORMAT).csv(files.escape_glob(path))
-        header = {column.lower() for column in text.columns}
+        header = self.spark.read.options(**CSV_FORMAT).csv(files.escape_glob(path), multiLine=False).schema
         for column in schemas.ZONES.names:
-            if column not in header:
+            if column not in map(str.lower, header.names):
                 raise schemas.SchemaError(f"{path}: column '{column}' is missing")
+        text = self.spark.read.options(**CSV_FORMAT).csv(files.escape_glob(path), header, mode="FAILFAST")
         places = [f"nullif({column}, '') AS {column}" for column in schemas.ZONES.names[1:]]
         location = (
             "coalesce(try_cast(locationid AS BIGINT), "

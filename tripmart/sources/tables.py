@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.text import one_of
 from tripmart.schemas import SchemaError
+from tripmart.session import prefer_unsorted_writes
 from tripmart.sources import files
 from tripmart.sources.inputs import literal_rows
 
@@ -64,6 +65,11 @@ class Table:
         """Set the table's columns. Files that lack one of them read as null there."""
         files.write_text(self.spark, self._schema_file, schema.toNullable().json())
 
+    def create_if_missing(self, schema: StructType) -> None:
+        """Make the table readable, with no rows, unless it already exists."""
+        if not self.exists():
+            self.declare(schema)
+
     def read(self) -> DataFrame:
         """The current contents."""
         schema = self.schema()
@@ -206,6 +212,7 @@ class Table:
         return rows.to(schema)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> int:
+        prefer_unsorted_writes(rows.sparkSession)
         counter = Observation()
         writer = rows.observe(counter, expr("count(*) AS written")).write.mode(mode).options(**options)
         writer.parquet(self.path, partitionBy=list(self.partition_by) or None)

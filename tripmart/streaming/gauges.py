@@ -5,8 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.gauges import GAUGE_KEYS, latest_health
 from tripmart.sources.lake import Lake
-from tripmart.sources.tables import Table
-from tripmart.streaming.query import Upsert, start
+from tripmart.streaming.query import Upsert
 
 
 class StageHealthStream:
@@ -20,8 +19,7 @@ class StageHealthStream:
     def start(self, gauges: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume a stream of gauge pushes."""
         changes = latest_health(gauges).selectExpr("*", f"pmod(hash(site_id), {self._site_groups}) AS site_group")
-        sink = Upsert(self.table, GAUGE_KEYS, Table(self.table.spark, f"{self._progress}/staged"))
-        return start(changes.writeStream.outputMode("update").foreachBatch(sink), self._progress, interval)
+        return Upsert(self.table, GAUGE_KEYS, self._progress).start(changes, interval)
 
     def read(self) -> DataFrame:
         """The latest reading and status of each gauge."""

@@ -1,7 +1,6 @@
 """Starting streams, and the sink that keeps a table current from an aggregation."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,8 +9,6 @@ from tripmart.operators.joins import not_matching
 from tripmart.sources.scratch import checkpoint
 from tripmart.sources.tables import Table
 
-BatchHandler = Callable[[DataFrame, int], None]
-
 
 def start(writer: DataStreamWriter, progress_folder: str, interval: str | None) -> StreamingQuery:
     """Start or resume a stream. It polls every ``interval``, or without one stops once it has caught up."""
@@ -24,25 +21,27 @@ def partition_numbers(rows: DataFrame, formula: str) -> list[int]:
     return [row[0] for row in rows.selectExpr(formula).distinct().collect()]
 
 
-@dataclass(frozen=True)
 class Upsert:
     """Updates or inserts a micro-batch's rows by ``keys``, rewriting only the partitions that they fall in.
 
-    The new partitions are stored in ``staging`` first. If the stream stops while they are being swapped in,
-    the repeated micro-batch publishes that copy again instead of reading a half-replaced table.
+    The new partitions are first stored beside the stream's progress. If the stream stops while they are
+    being swapped in, the repeated micro-batch publishes that copy instead of reading a half-replaced table.
     """
 
-    table: Table
-    keys: Sequence[str]
-    staging: Table
-
-    def __call__(self, changes: DataFrame, micro_batch: int) -> None:
-        changes = checkpoint(changes)
-        if not self.table.exists():
-            self.table.overwrite(changes.hint("rebalance", *self.table.partition_by))
-            return
-        if str(micro_batch) not in self.staging.finished():
-            stored = self.table.read_partitions(partition_numbers(changes, self.table.partition_by[0]))
-            merged = not_matching(stored, changes, self.keys).unionByName(changes)
-            self.staging.write_batches(merged.hint("rebalance", *self.table.partition_by), "overwrite", [str(micro_batch)])
-        self.table.replace_partitions(self.staging.read())
+    def __init__(self, table: Table, keys: Sequence[str], progress_folder: str) -> None:
+        self._table, self._keys, self._progress = table, keys, progress_folder
+        self._staged = Table(table.spark, f"{progress_folder}/staged")
+
+    def start(self, aggregation: DataFrame, interval: str | None) -> StreamingQuery:
+        """Keep the table equal to a streaming aggregation."""
+        self._table.create_if_missing(aggregation.schema)
+        return start(aggregation.writeStream.outputMode("update").foreachBatch(self.store), self._progress, interval)
+
+    def store(self, changes: DataFrame, micro_batch: int) -> None:
+        """Store one micro-batch."""
+        changes, (partition,) = checkpoint(changes), self._table.partition_by
+        if str(micro_batch) not in self._staged.finished():
+            stored = self._table.read_partitions(partition_numbers(changes, partition))
+            merged = not_matching(stored, changes, self._keys).unionByName(changes)
+            self._staged.write_batches(merged.hint("rebalance", partition), "overwrite", [str(micro_batch)])
+        self._table.replace_partitions(self._staged.read())

@@ -34,16 +34,17 @@ class BronzeStream:
         self._progress = lake.progress_folder("bronze")
 
     def start(self, trips: DataFrame, run: Run, interval: str | None = None) -> StreamingQuery:
-        """Consume raw ``trips`` under the batch id of ``run``."""
+        """Consume raw ``trips`` under the batch id of ``run``, which must not have finished before."""
+        if run.batch_id in self.table.finished():
+            raise ValueError(f"batch {run.batch_id} is finished, so Silver would never see rows added to it")
         rows = run.stamp(trips)
-        if not self.table.exists():
-            self.table.declare(rows.schema)
+        self.table.create_if_missing(rows.schema)
         writer = rows.writeStream.format("parquet").partitionBy(*self.table.partition_by).option("path", self.table.path)
         return start(writer, self._progress, interval)
 
-    def catch_up(self, trips: DataFrame, run: Run) -> None:
-        """Consume what has landed, and then release all consumed batches to the Silver stage."""
-        self.start(trips, run).awaitTermination()
+    def consume(self, trips: DataFrame, run: Run, interval: str | None = None) -> None:
+        """Run the stream until it stops, and then release the batches that it has written to the Silver stage."""
+        self.start(trips, run, interval).awaitTermination()
         self.table.mark_finished(self.table.batches() - self.table.finished())
 
 
@@ -63,19 +64,27 @@ class SilverStream:
 
     def start(self, trips: DataFrame, zones: DataFrame, run: Run, interval: str | None = None) -> StreamingQuery:
         """Consume raw ``trips`` under the batch id of ``run``, naming them from ``zones``."""
+        valid, rejects = self._split(trips, 0, zones, run)
+        self.silver.create_if_missing(valid.schema)
+        self.quarantine.create_if_missing(rejects.schema)
         writer = trips.writeStream.foreachBatch(lambda rows, number: self.store(rows, number, zones, run))
         return start(writer, self._progress, interval)
 
+    def _split(self, trips: DataFrame, micro_batch: int, zones: DataFrame, run: Run) -> tuple[DataFrame, DataFrame]:
+        bronze, number = run.stamp(trips), f"{micro_batch}L AS micro_batch"
+        valid, rejects = to_silver(bronze, zones, self._rules), rejected_rows(bronze, self._rules, self._strict)
+        return valid.selectExpr("*", number), rejects.selectExpr("*", number)
+
     def store(self, trips: DataFrame, micro_batch: int, zones: DataFrame, run: Run) -> None:
         """Store one micro-batch."""
-        spark, bronze, number = trips.sparkSession, run.stamp(trips), f"{micro_batch}L AS micro_batch"
-        valid = to_silver(bronze, zones, self._rules).selectExpr("*", number)
-        rejects = rejected_rows(bronze, self._rules, self._strict).selectExpr("*", number)
+        spark = trips.sparkSession
+        valid, rejects = self._split(trips, micro_batch, zones, run)
         counts = in_parallel(
             spark, lambda: self.silver.replace_partitions(valid), lambda: self.quarantine.replace_partitions(rejects)
         )
         readings = dict(zip(("silver_valid_rows", "silver_invalid_rows"), counts, strict=True))
-        self.gauges.replace_partitions(run.gauges(spark, "silver_transform", run.clock(), readings).selectExpr("*", number))
+        gauges = run.gauges(spark, "silver_transform", run.clock(), readings)
+        self.gauges.replace_partitions(gauges.selectExpr("*", f"{micro_batch}L AS micro_batch"))
 
 
 class DailyRevenueStream:
@@ -94,9 +103,8 @@ class DailyRevenueStream:
         """Consume raw ``trips``, naming them from ``zones``."""
         named = with_places(valid_trips(trips, self._rules), broadcast_if_small(zones), "pickup")
         mart = marts.daily_revenue_by_zone(marts.as_totals(named))
-        sink = Upsert(self.table, marts.GRAINS["zone_day"], Table(self.table.spark, f"{self._progress}/staged"))
         changes = mart.selectExpr("*", "year(pickup_date) * 100 + month(pickup_date) AS month")
-        return start(changes.writeStream.outputMode("update").foreachBatch(sink), self._progress, interval)
+        return Upsert(self.table, marts.GRAINS["zone_day"], self._progress).start(changes, interval)
 
     def read(self) -> DataFrame:
         """The mart as it stands."""
@@ -109,12 +117,14 @@ class DistinctTripStream:
     def __init__(self, lake: Lake, period_seconds: int = WEEK_SECONDS) -> None:
         moment = f"coalesce(tpep_pickup_datetime, tpep_dropoff_datetime, {clock.EPOCH})"
         table = lake.table("silver", "streamed_distinct_trips", PERIOD_AND_BATCH)
-        self.trips = FirstArrivals(table, clock.period_number(moment, period_seconds))
+        self.trips = FirstArrivals(table, moment, period_seconds)
         self._progress = lake.progress_folder("distinct_trips")
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume raw ``trips``. Copies are equal in all delivered columns, whichever delivery holds them."""
-        return start(trips.drop("source_file").writeStream.foreachBatch(self.store), self._progress, interval)
+        trips = trips.drop("source_file")
+        self.trips.create_for(trips)
+        return start(trips.writeStream.foreachBatch(self.store), self._progress, interval)
 
     def store(self, trips: DataFrame, micro_batch: int) -> None:
         """Store one micro-batch."""
