@@ -55,6 +55,15 @@ def assert_same_rows(actual, expected):
         assert left == right or all(map(_close, left, right)), f"{left} differs from {right}"
 
 
+def assert_close_in_rank(median, p95, ordered):
+    """Both estimates lie within one percent of their true rank among the sorted values."""
+    count = len(ordered)
+    assert median <= p95
+    for estimate, quantile in ((median, 0.5), (p95, 0.95)):
+        low, high = math.floor((quantile - 0.01) * count), math.ceil((quantile + 0.01) * count) + 1
+        assert ordered[max(low, 1) - 1] <= estimate <= ordered[min(high, count) - 1]
+
+
 def assert_matches_sql(result, data_dir, statement):
     """The DataFrame has the columns, types and rows of the DuckDB statement."""
     actual, expected = result.toArrow(), duck(data_dir, statement)

@@ -66,7 +66,7 @@ def _spoiled(draw, row, schema, kept, chance):
     """``row`` with some values null and some numbers odd, except in the ``kept`` columns."""
     oddities = {schemas.DOUBLE: [None, None, 0.0, -0.0, -1.5], schemas.INT: [None, 0, -1]}
     return tuple(
-        draw.choice(oddities.get(field.dataType, [None])) if field.name not in kept and draw.random() < chance else value
+        value if field.name in kept or draw.random() >= chance else draw.choice(oddities.get(field.dataType, [None]))
         for field, value in zip(schema, row, strict=True)
     )
 

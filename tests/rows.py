@@ -12,6 +12,7 @@ from tripmart.operators.trips import valid_trips
 from tripmart.sources.inputs import literal_rows
 
 MONDAY = datetime(2024, 1, 15, 10)
+TUESDAY = datetime(2024, 1, 16, 10)
 
 ZONES = [
     (1, "North", "Airport", "Airports"),

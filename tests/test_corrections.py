@@ -1,6 +1,6 @@
 """Each correction leaves the lake as a clean load would, even if it is stopped halfway, and can be repeated."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 
@@ -13,9 +13,8 @@ from tripmart.operators import quality
 from tripmart.operators.zones import check_unique_locations
 from tripmart.sources.inputs import literal_rows
 
-TUESDAY = rows.MONDAY + timedelta(days=1)
 A = {"a.parquet": [rows.trip(), rows.trip(2, 1), rows.trip(fare=-1.0)]}
-B = {"b.parquet": [rows.trip(), rows.trip(3, 4, TUESDAY, fare=float("nan")), rows.trip(minutes=0)]}
+B = {"b.parquet": [rows.trip(), rows.trip(3, 4, rows.TUESDAY, fare=float("nan")), rows.trip(minutes=0)]}
 C = {"c.parquet": [rows.trip(fare=30.0)]}
 
 
@@ -59,8 +58,8 @@ def test_restating_replaces_a_delivery_even_in_a_layer_where_it_now_has_no_rows(
     def restate():
         return corrections.restate_deliveries(lake, reissued, rows.run(2))
 
-    stops = [("mark_finished", "silver_trips"), ("clear_partitions", "quarantine_trips"), ("overwrite", "route_summary")]
-    stop_at_each(stops, restate)
+    stops = [("mark_finished", "silver_trips"), ("clear_partitions", "quarantine_trips")]
+    stop_at_each([*stops, ("overwrite", "route_summary")], restate)
     assert restate() == set(reissue)
     lakes.assert_same_trips_and_marts(lake, expected)
     assert lakes.stored_files(lake, "source_file=a") == untouched
@@ -117,7 +116,8 @@ def test_zone_changes_reach_the_lookup_silver_and_the_marts(spark, lake):
     lakes.load(lake, 1, deliveries)
     untouched = lakes.stored_files(lake, "source_file=a")
     early, late = datetime(2024, 3, 1), datetime(2024, 4, 1)
-    changes = [(*new_zones[2], 2, late), (3, "x", "x", "x", 1, late), (3, "y", "y", "y", 9, early), (*new_zones[6], 3, early)]
+    superseded = [(3, "x", "x", "x", 1, late), (3, "y", "y", "y", 9, early)]
+    changes = [(*new_zones[2], 2, late), *superseded, (*new_zones[6], 3, early)]
     updates = literal_rows(spark, changes * 2, schemas.ZONE_UPDATES)
 
     def merge():

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructField, StructType
 
 from tests import lakes, rows
 from tests.comparison import assert_same_rows, tuples
@@ -14,12 +15,13 @@ from tripmart.jobs.daily import run_daily
 from tripmart.jobs.gold import run_gold
 from tripmart.jobs.run import Run, utc_now
 from tripmart.jobs.silver import run_silver
-from tripmart.schemas import SchemaError
+from tripmart.operators.quality import Rule
+from tripmart.schemas import DELIVERED_TRIPS, STRING, SchemaError
 from tripmart.sources.lake import Lake
 from tripmart.sources.tables import MissingTableError
 
 FIRST = {"a.parquet": [rows.trip(fare=10.0), rows.trip(3, 4), rows.trip(fare=-1.0), rows.trip(passenger_count=None)]}
-SECOND = {"b.parquet": [rows.trip(fare=20.0)] * 3 + [rows.trip(2, 1, rows.MONDAY + timedelta(days=1)), rows.trip(minutes=0)]}
+SECOND = {"b.parquet": [rows.trip(fare=20.0)] * 3 + [rows.trip(2, 1, rows.TUESDAY), rows.trip(minutes=0)]}
 
 
 @pytest.fixture(scope="module")
@@ -136,6 +138,21 @@ def test_a_plain_append_repeats_trips_but_two_lookups_do_not_multiply_them(lake)
     assert dict(tuples(pickups)) == {"Airport": 1, "Airfield": 1, "Quay": 2}
 
 
+def test_a_merge_notices_that_silver_was_rebuilt_under_other_rules(lake):
+    lakes.load(lake, 1, FIRST)
+    run_silver(lake, "overwrite", rules=[Rule("not_from_the_quay", "pulocationid = 3")])
+    run_gold(lake, "append")
+    assert tuples(lake.mart("route_summary").read().select("pickup_zone")) == [("Quay",)]
+
+
+def test_quarantine_keeps_a_column_that_later_deliveries_add(lake):
+    lakes.load(lake, 1, FIRST)
+    wider = StructType([*DELIVERED_TRIPS, StructField("note", STRING)])
+    rows.deliver(Path(lakes.landing_of(lake).path), "b.parquet", [rows.trip(minutes=0) | {"note": "v2"}], wider)
+    lakes.load(lake, 2, {}, evolve=True)
+    assert_same_rows(lake.quarantine_trips.read().select("note"), [(None,), ("v2",)])
+
+
 def test_silver_names_a_column_that_bronze_lacks(spark, lake):
     lakes.load(lake, 1, FIRST)
     lake.bronze_trips.overwrite(rows.run(2).stamp(rows.frame(spark, [rows.trip()])).drop("fare_amount"))

@@ -25,7 +25,8 @@ def solved_ranks(edges):
 
 
 def test_flow_rank_is_the_fixed_point(spark, any_dir):
-    edges = tuples(duck(any_dir, f"WITH {LAYERS} SELECT pickup_zone, dropoff_zone, total_trips FROM routes WHERE {KNOWN}"))
+    statement = f"WITH {LAYERS} SELECT pickup_zone, dropoff_zone, total_trips FROM routes WHERE {KNOWN}"
+    edges = tuples(duck(any_dir, statement))
     assert_same_rows(analytics.zone_flow_rank(spark, any_dir), solved_ranks(edges))
 
 
@@ -73,7 +74,7 @@ def test_fastest_paths_match_brute_force_on_a_denser_graph(spark, medium_dir):
 
 def test_fastest_paths_follow_long_chains_and_prefer_fewer_legs(spark):
     legs = [(stop, stop + 1, 1) for stop in range(1, 20)] + [(1, 3, 2), (1, 4, 9)]
-    trips = rows.valid(spark, [rows.trip(origin, destination, minutes=minutes) for origin, destination, minutes in legs])
+    trips = rows.valid(spark, [rows.trip(*ends, minutes=minutes) for *ends, minutes in legs])
     zones = rows.zones(spark, [(stop, None, str(stop), None) for stop in range(1, 21)])
     paths = tuples(graph.fastest_paths(trips, zones, min_trips=1))
     assert {("1", "3", 120, 1, 120), ("1", "4", 180, 2, 540), ("1", "20", 1140, 18, None)} <= set(paths)
@@ -107,7 +108,7 @@ def test_communities_cannot_be_improved(spark, any_dir):
     assert found >= max(0, modularity(numpy.array([boroughs[location] for location in ids]))) - 1e-12
     for district in set(labels):
         assert district == numpy.array(ids)[labels == district].min()
-        movers = [numpy.arange(len(ids)) == node for node in range(len(ids))] + [labels == other for other in set(labels)]
+        movers = [*numpy.eye(len(ids), dtype=bool), *(labels == other for other in set(labels))]
         assert max(modularity(numpy.where(mover, district, labels)) for mover in movers) <= found + 0.001
 
 

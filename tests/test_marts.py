@@ -57,12 +57,10 @@ def test_means_skip_the_nulls_that_relaxed_rules_let_in(spark):
 
 def test_quality_mart_repeats_valid_trips_for_each_reason_and_health_corrects_it(spark):
     earlier, later = DAY - timedelta(days=1), date(2024, 2, 1)
-    outcomes = literal_rows(
-        spark,
-        [(DAY, None, None, 6), (earlier, None, None, 2), (None, DAY, "x", 1), (None, DAY, "y", 2), (None, later, "x", 3)],
-        "pickup_date date, ingestion_date date, dq_fail_reason string, trips long",
-    )
-    mart = marts.data_quality_summary(outcomes)
+    valid = [(DAY, None, None, 6), (earlier, None, None, 2)]
+    rejected = [(None, DAY, "x", 1), (None, DAY, "y", 2), (None, later, "x", 3)]
+    columns = "pickup_date date, ingestion_date date, dq_fail_reason string, trips long"
+    mart = marts.data_quality_summary(literal_rows(spark, valid + rejected, columns))
     assert_same_rows(mart, [(DAY, "x", 1, 6), (DAY, "y", 2, 6), (earlier, None, None, 2), (later, "x", 3, None)])
     assert tuples(reports.dq_health(mart)) == [(14, 6, 30.0, 8, 42.86)]
 

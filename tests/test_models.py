@@ -96,7 +96,8 @@ def test_forecast_keeps_a_steady_pattern_and_never_sees_the_forecast_week(spark)
 
 
 def squared_error(profiles, labels):
-    return sum(((profiles[labels == label] - profiles[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
+    groups = (profiles[labels == label] for label in set(labels))
+    return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
 
 def least_error_found(profiles, count):
@@ -118,7 +119,8 @@ def test_clusters_are_stable_and_near_the_best(spark, any_dir):
     shares = ", ".join(f"avg((pickup_hour = {hour})::INT)" for hour in range(24))
     statement = f"""WITH {LAYERS} SELECT pickup_zone, count(*), [{shares}] FROM trips WHERE pickup_zone IS NOT NULL
                     GROUP BY ALL HAVING count(*) >= 20"""
-    zones, result = sorted(tuples(duck(any_dir, statement))), sorted(tuples(models.zone_profile_clusters(spark, any_dir)))
+    zones = sorted(tuples(duck(any_dir, statement)))
+    result = sorted(tuples(models.zone_profile_clusters(spark, any_dir)))
     assert [row[:2] for row in result] == [row[:2] for row in zones]
     if not zones:
         return
@@ -166,4 +168,5 @@ def test_planted_faults_are_flagged_with_their_signal(spark):
     }
     planted = [rows.trip(source_file=signal, **fault) for signal, fault in faults.items()]
     scored = anomalies.anomaly_scores(rows.frame(spark, normal + planted), rows.zones(spark))
-    assert dict(tuples(scored.where("is_anomaly").select("source_file", "top_signal"))) == {name: name for name in faults}
+    flagged = scored.where("is_anomaly").select("source_file", "top_signal")
+    assert dict(tuples(flagged)) == {name: name for name in faults}

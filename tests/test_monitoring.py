@@ -22,12 +22,14 @@ def after(seconds):
 
 def test_weighted_medians_equal_those_of_the_repeated_values(spark):
     draw = random.Random(3)
-    counts = [(key, draw.randrange(9), draw.randrange(1, 4)) for key in [*range(30), None] for _ in range(draw.randrange(1, 5))]
+    keys = [*range(30), None]
+    counts = [(key, draw.randrange(9), draw.randrange(1, 4)) for key in keys for _ in range(draw.randrange(1, 5))]
+    repeated = defaultdict(list)
+    for key, value, n in counts:
+        repeated[key] += [value] * n
     frame = literal_rows(spark, [*counts, (0, None, 50), (99, None, 2)], "key int, value int, n long")
-    expected = {
-        key: numpy.median([value for other, value, n in counts if other == key for _ in range(n)]) for key, _, _ in counts
-    }
-    assert dict(tuples(with_median(frame, ["key"], "value", "n", "median").select("key", "median"))) == expected | {99: None}
+    medians = with_median(frame, ["key"], "value", "n", "median").select("key", "median")
+    assert dict(tuples(medians)) == {key: numpy.median(repeated[key]) for key in keys} | {99: None}
 
 
 @pytest.mark.parametrize("max_sorted", [10_000, 60, 1], ids=["sorted", "narrowed", "narrowed to the end"])

@@ -1,13 +1,12 @@
 """Route estimates stay within their bounds, and clipping equals a brute-force version."""
 
-import math
 import statistics
 from fractions import Fraction
 
 import pytest
 
 from tests import rows
-from tests.comparison import assert_same_rows, duck, tuples
+from tests.comparison import assert_close_in_rank, assert_same_rows, duck, tuples
 from tripmart.operators import clipping, routes
 from tripmart.plans import analytics, common
 from tripmart.plans.sql import LAYERS
@@ -15,12 +14,6 @@ from tripmart.plans.sql import LAYERS
 ROUTED = f"WITH {LAYERS}, routed AS (FROM trips WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL)"
 
 
-def within_one_percent_of_rank(estimate, quantile, ordered):
-    count = len(ordered)
-    low, high = math.floor((quantile - 0.01) * count), math.ceil((quantile + 0.01) * count) + 1
-    return ordered[max(low, 1) - 1] <= estimate <= ordered[min(high, count) - 1]
-
-
 def test_travel_time_estimates_are_close_in_rank(spark, any_dir):
     statement = f"""WITH {LAYERS} SELECT pickup_zone, dropoff_zone, list_sort(list(trip_seconds / 60)) FROM trips
                     WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL GROUP BY ALL"""
@@ -29,8 +22,8 @@ def test_travel_time_estimates_are_close_in_rank(spark, any_dir):
     assert sorted(row[:2] for row in result) == sorted(durations)
     for origin, destination, trips, median, bad_case in result:
         ordered = durations[origin, destination]
-        assert trips == len(ordered) and median <= bad_case
-        assert within_one_percent_of_rank(median, 0.5, ordered) and within_one_percent_of_rank(bad_case, 0.95, ordered)
+        assert trips == len(ordered)
+        assert_close_in_rank(median, bad_case, ordered)
 
 
 def test_travel_time_estimates_hold_for_a_route_merged_from_many_tasks(spark):
@@ -38,8 +31,7 @@ def test_travel_time_estimates_hold_for_a_route_merged_from_many_tasks(spark):
         "1L AS pickup_location_id", "2L AS dropoff_location_id", "double(id * 7919 % 200000) AS trip_duration_minutes"
     )
     [(_, _, count, median, bad_case)] = tuples(routes.travel_time_estimates(trips, rows.zones(spark)))
-    assert within_one_percent_of_rank(median, 0.5, range(count))
-    assert within_one_percent_of_rank(bad_case, 0.95, range(count))
+    assert_close_in_rank(median, bad_case, range(count))
 
 
 def check_distinct_routes(spark, data_dir):
@@ -73,8 +65,8 @@ def clipped(seconds):
 
 
 def clipped_routes(data_dir):
-    durations = duck(data_dir, f"{ROUTED} SELECT pulocationid, dolocationid, list(trip_seconds) FROM routed GROUP BY ALL")
-    return [(origin, destination, *clipped(seconds)) for origin, destination, seconds in tuples(durations)]
+    statement = f"{ROUTED} SELECT pulocationid, dolocationid, list(trip_seconds) FROM routed GROUP BY ALL"
+    return [(*route, *clipped(seconds)) for *route, seconds in tuples(duck(data_dir, statement))]
 
 
 def test_clipping_matches_brute_force(spark, any_dir):

@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import lakes, rows
 from tests.comparison import assert_same_rows, tuples
@@ -63,6 +64,29 @@ def test_awkward_values_come_back_from_the_database_unchanged(spark, database):
     assert database.read("mart").where("zone = '007 '").count() == 2
 
 
+def test_rows_that_a_retried_task_inserts_twice_are_served_once(spark, database, monkeypatch):
+    save, repeats = DataFrameWriter.save, [True]
+
+    def save_and_repeat_once(writer):
+        save(writer)
+        if repeats and repeats.pop():
+            save(writer.mode("append"))
+
+    database.write(spark.range(2), "numbers")
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_repeat_once)
+    database.write(spark.range(2, 5), "numbers", "append")
+    assert_same_rows(database.read("numbers"), spark.range(5))
+
+
+def test_a_refused_append_leaves_the_served_table_as_it_was(spark, database):
+    database.write(spark.range(2), "numbers")
+    with pytest.raises(Exception, match="'other' is not a column"):
+        database.write(spark.range(3).toDF("other"), "numbers", "append")
+    with pytest.raises(ValueError, match="plain table name"):
+        database.write(spark.range(3), "numbers; DROP TABLE numbers")
+    assert database.row_count("numbers") == 2
+
+
 def test_publishing_skips_bad_marts_and_keeps_their_tables(spark, lake, database):
     assert set(publish_marts(lake, database).values()) == {"missing"}
     lakes.load(lake, 1, TRIPS, database=database)
@@ -102,7 +126,8 @@ def test_the_dashboard_documents_are_plain_json(lake, tmp_path):
     lakes.load(lake, 1, TRIPS)
     paths = reporting.export_dashboard(lake, str(tmp_path / "site"))
     overview, demand, locations = (json.loads(Path(path).read_text()) for path in paths.values())
-    assert overview["summary"] == {"total_trips": 3, "total_revenue": 30, "average_fare": 9, "average_duration_minutes": 20}
+    summary = {"total_trips": 3, "total_revenue": 30, "average_fare": 9, "average_duration_minutes": 20}
+    assert overview["summary"] == summary
     assert {"pickup_date": "2024-01-15", "total_revenue": 24, "total_trips": 2} in overview["daily_trend"]
     assert demand == [
         {"pickup_hour": 10, "hour_label": "10 AM", "total_trips": 3, "avg_duration_minutes": 20, "avg_speed_mph": 12}

@@ -7,9 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import rows
-from tests.comparison import assert_same_rows, duck, tuples
+from tests.comparison import assert_close_in_rank, assert_same_rows, duck, tuples
 from tests.lakes import failing_at, stored_files
-from tests.test_routes import within_one_percent_of_rank
 from tripmart import schemas
 from tripmart.jobs.bronze import load_zones
 from tripmart.jobs.gold import run_gold
@@ -69,8 +68,8 @@ def test_bronze_takes_each_finished_delivery_once_and_hands_it_to_the_batch_stag
 
 
 def test_a_repeated_micro_batch_reaches_silver_and_quarantine_once(spark, lake, feeding):
-    stream, days = trips.SilverStream(lake), iter(range(1, 9))
-    feed = feeding(schemas.DELIVERED_TRIPS, lambda landed: stream.start(landed, rows.zones(spark), rows.run(next(days))))
+    stream, runs = trips.SilverStream(lake), map(rows.run, range(1, 9))
+    feed = feeding(schemas.DELIVERED_TRIPS, lambda landed: stream.start(landed, rows.zones(spark), next(runs)))
     feed(rows.trip())
     feed.until_stopped_after("replace_partitions", "silver_trips", rows.trip(), rows.trip(), rows.trip(fare=-1.0))
     feed.until_stopped_after("replace_partitions", "stream_gauges")
@@ -164,7 +163,7 @@ def test_streamed_quantiles_are_close_in_rank(spark, any_dir):
     assert_same_rows([row[:3] for row in result], [(*window, len(held)) for window, held in durations.items()])
     for window_end, handler, _, median, tail in result:
         ordered = durations[window_end, handler]
-        assert within_one_percent_of_rank(median, 0.5, ordered) and within_one_percent_of_rank(tail, 0.95, ordered)
+        assert_close_in_rank(median, tail, ordered)
 
 
 def test_sketched_quantiles_hold_under_heavy_traffic(spark):
@@ -173,4 +172,4 @@ def test_sketched_quantiles_hold_under_heavy_traffic(spark):
     )
     sketches = request_metrics.slot_sketches(log, request_metrics.LAST_FIVE_MINUTES, distinct=False)
     for _, _, count, median, tail in tuples(request_metrics.estimated_latency_quantiles(sketches)):
-        assert within_one_percent_of_rank(median, 0.5, range(count)) and within_one_percent_of_rank(tail, 0.95, range(count))
+        assert_close_in_rank(median, tail, range(count))

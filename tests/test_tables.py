@@ -63,7 +63,8 @@ def test_a_batch_without_its_marker_is_not_finished(spark, table):
 
 
 def test_a_failed_write_is_not_a_table_and_a_failed_append_changes_nothing(spark, table):
-    failing = spark.range(4).selectExpr("'1' AS batch_id", "'a' AS part", "IF(id < 3, id, raise_error('lost')) AS amount")
+    amount = "IF(id < 3, id, raise_error('lost')) AS amount"
+    failing = spark.range(4).selectExpr("'1' AS batch_id", "'a' AS part", amount)
     with pytest.raises(Exception, match="lost"):
         table.overwrite(failing)
     with pytest.raises(MissingTableError):

@@ -210,7 +210,8 @@ def _rollback(call: Invocation) -> None:
 @command("restate", "--root", "--landing", *_VALIDATION, *_RUN)
 def _restate(call: Invocation) -> None:
     """Replace loaded deliveries by their reissues in a folder."""
-    names = corrections.restate_deliveries(call.lake, call.landing.read_trips(), call.run, call.rules, call.options.strict)
+    reissued = call.landing.read_trips()
+    names = corrections.restate_deliveries(call.lake, reissued, call.run, call.rules, call.options.strict)
     _report({"batch_id": call.run.batch_id, "restated": sorted(names)})
 
 

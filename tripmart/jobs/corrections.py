@@ -47,20 +47,20 @@ def restate_deliveries(
     deliveries taken out. Other deliveries are neither read nor written.
     """
     if run.batch_id not in lake.bronze_trips.finished():
-        load_trips(lake, reissued, run, "append")
+        load_trips(lake, reissued, run, "append", evolve=True)
     names = {name for batch_id, name in lake.bronze_trips.partitions() if batch_id == run.batch_id}
     append_batch(lake, reissued, stored_zones(lake), run, rules, strict)
 
     def retire(table: Table) -> bool:
-        replaced = {(batch_id, name) for batch_id, name in table.partitions() if name in names and batch_id != run.batch_id}
+        replaced = {(batch, name) for batch, name in table.partitions() if name in names and batch != run.batch_id}
         table.clear_partitions(replaced)
         return bool(replaced)
 
     layers = [lake.bronze_trips, lake.silver_trips, lake.quarantine_trips, lake.delivery_totals]
     retired = any(in_parallel(lake.spark, *(partial(retire, table) for table in layers)))
-    if lake.delivery_totals.exists() and (retired or run.batch_id not in lake.delivery_totals.finished()):
+    if lake.delivery_totals.exists() and (retired or run.batch_id not in gold.merged_batches(lake)):
         refresh_deliveries(lake, names)
-        lake.delivery_totals.mark_finished([run.batch_id])
+        gold.mark_merged(lake, [run.batch_id])
     return names
 
 

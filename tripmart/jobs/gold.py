@@ -4,6 +4,7 @@ Each delivery's additive totals are stored beside the marts. Adding, restating o
 only its own totals, and the marts are then summed from the totals, without reading any earlier trip.
 """
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,17 @@ def refresh_marts(lake: Lake, totals: DataFrame | None = None) -> dict[str, int]
     return dict(zip(built, written, strict=True))
 
 
+def merged_batches(lake: Lake) -> set[str]:
+    """The batches that the marts show. Overwriting Silver takes its markers along, and so unmerges them all."""
+    return lake.delivery_totals.finished() & lake.silver_trips.finished("merged")
+
+
+def mark_merged(lake: Lake, batch_ids: Collection[str]) -> None:
+    """Record that the marts show these batches."""
+    lake.silver_trips.mark_finished(batch_ids, "merged")
+    lake.delivery_totals.mark_finished(batch_ids)
+
+
 def run_gold(
     lake: Lake, mode: str = "overwrite", run: Run | None = None, database: ServingDatabase | None = None
 ) -> dict[str, float]:
@@ -42,21 +54,21 @@ def run_gold(
     """
     check_mode(mode)
     silver, quarantine = lake.silver_trips.read_finished(), lake.quarantine_trips.read_finished()
-    batch_ids = validated_batches(lake)
-    store = lake.delivery_totals.overwrite
-    if mode == "append":
-        batch_ids -= lake.delivery_totals.finished()
-        if not batch_ids:
-            return {}
-        silver, quarantine = (rows.where(one_of("batch_id", batch_ids)) for rows in (silver, quarantine))
-        store = lake.delivery_totals.replace_partitions
+    merged = merged_batches(lake) if mode == "append" else set()
+    pending = validated_batches(lake) - merged
+    if merged and not pending:
+        return {}
     with stage(lake, run or Run.new(), "gold_aggregation", "gold_duration_seconds") as readings:
-        store(delivery_totals(silver, quarantine))
+        if merged:
+            is_new = one_of("batch_id", pending)
+            lake.delivery_totals.replace_partitions(delivery_totals(silver.where(is_new), quarantine.where(is_new)))
+        else:
+            lake.delivery_totals.overwrite(delivery_totals(silver, quarantine))
         mart_rows = refresh_marts(lake)
         if database is not None:
-            writes = (partial(database.write, lake.mart(name).read(), table) for name, table in SERVING_TABLES.items())
-            in_parallel(lake.spark, *writes)
-        lake.delivery_totals.mark_finished(batch_ids)
+            for mart, table in SERVING_TABLES.items():
+                database.write(lake.mart(mart).read(), table)
+        mark_merged(lake, pending)
         readings["gold_daily_summary_rows"] = mart_rows["daily_revenue_by_zone"]
         readings["gold_hourly_demand_rows"] = mart_rows["hourly_performance"]
     return readings
@@ -64,14 +76,9 @@ def run_gold(
 
 def mart_sizes(lake: Lake) -> DataFrame:
     """Each stored mart's rows, and the trips or, for the quality mart, the rejects that they count."""
-    sizes = (
-        lake.mart(name)
-        .read()
-        .selectExpr(
-            f"'{name}' AS mart",
-            "count(*) AS row_count",
-            f"coalesce(sum({'invalid_records' if name == 'data_quality_summary' else 'total_trips'}), 0) AS record_total",
-        )
-        for name in MARTS
-    )
+    sizes = []
+    for name in MARTS:
+        counted = "invalid_records" if name == "data_quality_summary" else "total_trips"
+        figures = ("count(*) AS row_count", f"coalesce(sum({counted}), 0) AS record_total")
+        sizes.append(lake.mart(name).read().selectExpr(f"'{name}' AS mart", *figures))
     return reduce(DataFrame.union, sizes)

@@ -33,10 +33,12 @@ def store_validated(
     """Write the valid ``bronze`` rows to Silver and the rejects to Quarantine, and return the counts as gauges.
 
     ``bronze`` holds all rows of ``batch_ids``. It is scanned once for each table and never shuffled or cached.
-    Quarantine is written even without rejects, so it is never missing or stale.
+    Quarantine is written even without rejects, so it is never missing or stale, and gains the columns that Bronze has.
     """
     silver = to_silver(schemas.conform(bronze, schemas.BRONZE_TRIPS, "Bronze trips"), zones, rules)
     rejects = rejected_rows(bronze, rules, strict)
+    if mode == "append" and lake.quarantine_trips.exists():
+        rejects = lake.quarantine_trips.evolve_for(rejects)
     valid_rows, invalid_rows, all_rows = in_parallel(
         lake.spark,
         lambda: lake.silver_trips.write_batches(silver, mode, batch_ids),

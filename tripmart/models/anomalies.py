@@ -93,8 +93,8 @@ def learn_norms(signals: DataFrame, min_peers: int = 200) -> DataFrame:
     stacked = ", ".join(f"{number}, {signal.name}" for number, signal in enumerate(SIGNALS))
     step = f"int(rint(least(greatest(steps, -{_MAX_STEPS}), {_MAX_STEPS})))"
     histograms = (
-        signals.selectExpr("peers", "outcome = 'valid' AS valid", f"stack({len(SIGNALS)}, {stacked}) AS (signal, steps)")
-        .groupBy("peers", "signal", expr(f"IF(valid AND {is_finite('steps')}, {step}, NULL) AS step"))
+        signals.selectExpr("peers", "outcome", f"stack({len(SIGNALS)}, {stacked}) AS (signal, steps)")
+        .groupBy("peers", "signal", expr(f"IF(outcome = 'valid' AND {is_finite('steps')}, {step}, NULL) AS step"))
         .count()
         .selectExpr("explode(array(peers, NULL)) AS peers", "signal", "step", "count")
         .groupBy("peers", "signal", "step")

@@ -52,6 +52,7 @@ def profile_clusters(
 
 def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
     """Each zone once per ``start``, with the index of its ``nearest`` centre and its squared distance, ``error``."""
+    # One row per start, whatever the data, so always small enough to broadcast.
     table = literal_rows(profiles.sparkSession, centres.items(), "start int, centres array<array<double>>")
     squared = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
     return (

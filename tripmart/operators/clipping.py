@@ -21,7 +21,9 @@ MAX_DURATIONS_IN_MEMORY = 200_000
 _RESULT = (*ROUTE_IDS, "total_trips", "kept_trips", "rounds", "raw_mean_minutes", "clipped_mean_minutes")
 
 
-def clipped_route_durations(trips: DataFrame, sigmas: int = 3, max_in_memory: int = MAX_DURATIONS_IN_MEMORY) -> DataFrame:
+def clipped_route_durations(
+    trips: DataFrame, sigmas: int = 3, max_in_memory: int = MAX_DURATIONS_IN_MEMORY
+) -> DataFrame:
     """Per route of valid trips: its trips and mean minutes before and after clipping, and the passes it took."""
     counts = materialise(
         trips.where(HAS_ROUTE)
@@ -61,7 +63,8 @@ def _clipper(sigmas: int, *histogram: str) -> Column:
 
     @pandas_udf("total_trips long, kept_trips long, rounds int, raw_mean_minutes double, clipped_mean_minutes double")
     def clip_all(seconds: pandas.Series, trips: pandas.Series) -> pandas.DataFrame:
-        return pandas.DataFrame([clip(s.tolist(), n.tolist()) for s, n in zip(seconds, trips, strict=True)], columns=names)
+        routes = [clip(bins.tolist(), counts.tolist()) for bins, counts in zip(seconds, trips, strict=True)]
+        return pandas.DataFrame(routes, columns=names)
 
     return clip_all(*histogram)
 

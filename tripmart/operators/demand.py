@@ -11,6 +11,7 @@ from tripmart.operators import marts
 from tripmart.operators.days import Period, fill_days
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.zones import with_places
+from tripmart.sources.scratch import checkpoint
 
 
 def weekday_hour_demand(trips: DataFrame) -> DataFrame:
@@ -73,37 +74,39 @@ def demand_anomalies(
     )
 
 
-def trips_in_progress(trips: DataFrame, zones: DataFrame, slice_seconds: int = 600) -> DataFrame:
+def trips_in_progress(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per pickup borough and date, the most trips under way at a pickup instant, and the first such instant.
 
-    A trip adds one at its pickup and takes one away at its dropoff. The running count is a prefix sum in two
-    levels: within each slice of time, and then over the slices' net changes. So even the largest borough is
-    only ever sorted one slice at a time.
+    A trip adds one at its pickup and takes one away at its dropoff. Counting those changes per minute gives
+    the level at which each minute opens, and rules out most minutes as a day's peak. Only the changes of
+    the others are shuffled, and even the largest borough is sorted just one minute at a time.
     """
-    if 86400 % slice_seconds:
-        raise ValueError("slices must divide the day evenly")
     changes = (
         with_places(trips, broadcast_if_small(zones), "pickup")
         .selectExpr("pickup_borough", "stack(2, pickup_datetime, 1, dropoff_datetime, -1) AS (instant, change)")
-        .groupBy("pickup_borough", "instant")
-        .agg(expr("sum(change) AS change"), expr("max(change) > 0 AS has_pickup"))
-        .selectExpr("*", f"{clock.period_number('instant', slice_seconds)} AS slice")
-    )
-    slices = (
-        changes.selectExpr("*", "sum(change) OVER (PARTITION BY slice, pickup_borough ORDER BY instant) AS rise")
-        .groupBy("slice", "pickup_borough")
-        .agg(
-            expr("sum(change) AS change"),
-            expr("min(struct(-rise AS fall, instant)) FILTER (WHERE has_pickup) AS peak"),
-        )
-    )
-    peaks = slices.selectExpr(
-        "pickup_borough",
-        "peak.instant",
-        "sum(change) OVER (PARTITION BY pickup_borough ORDER BY slice) - change - peak.fall AS under_way",
+        .selectExpr("*", f"{clock.period_number('instant', 60)} AS minute")
     )
+    candidates = broadcast_if_small(checkpoint(_possible_peak_minutes(changes)))
     return (
-        peaks.where("instant IS NOT NULL")
+        changes.join(candidates, expr("minute = peak_minute AND pickup_borough <=> borough"))
+        .groupBy("minute", "pickup_borough", "opening", "instant")
+        .agg(expr("sum(change) AS change"), expr("max(change) > 0 AS has_pickup"))
+        .selectExpr("*", "opening + sum(change) OVER (PARTITION BY minute, pickup_borough ORDER BY instant) AS level")
+        .where("has_pickup")
         .groupBy("pickup_borough", expr("CAST(instant AS DATE) AS pickup_date"))
-        .agg(expr("max(under_way) AS peak_trips"), expr("min_by(instant, struct(-under_way, instant)) AS peak_at"))
+        .agg(expr("max(level) AS peak_trips"), expr("min_by(instant, struct(-level, instant)) AS peak_at"))
+    )
+
+
+def _possible_peak_minutes(changes: DataFrame) -> DataFrame:
+    """The minutes that could reach, if all their pickups came first, a level at which another of that day closes."""
+    minutes = (
+        changes.groupBy("pickup_borough", "minute")
+        .agg(expr("sum(change) AS change"), expr("count_if(change > 0) AS pickups"))
+        .selectExpr("*", "sum(change) OVER (PARTITION BY pickup_borough ORDER BY minute) AS closing")
+        .where("pickups > 0")
+        .selectExpr("*", "max(closing) OVER (PARTITION BY pickup_borough, floor(minute / 1440)) AS reached")
+    )
+    return minutes.where("closing - change + pickups >= reached").selectExpr(
+        "pickup_borough AS borough", "minute AS peak_minute", "closing - change AS opening"
     )

@@ -34,14 +34,19 @@ def first_arrivals(raw_trips: DataFrame, trip_files: DataFrame) -> DataFrame:
     return trips.join(arrivals, "arrival").selectExpr("* EXCEPT (arrival, copies)", "copies")
 
 
+def both_versions(raw_trips: DataFrame, reissued_trips: DataFrame) -> DataFrame:
+    """The earlier and the new rows of the reissued deliveries, told apart by ``is_old``."""
+    old = raw_trips.where(one_of("source_file", delivery_names(reissued_trips))).selectExpr("*", "true AS is_old")
+    return old.unionByName(reissued_trips.selectExpr("*", "false AS is_old"))
+
+
 def reissue_differences(raw_trips: DataFrame, reissued_trips: DataFrame) -> DataFrame:
     """The rows of reissued deliveries whose number of copies changed, with ``old_copies`` and ``new_copies``.
 
     A corrected trip shows twice: once withdrawn and once added.
     """
-    old = raw_trips.where(one_of("source_file", delivery_names(reissued_trips))).selectExpr("*", "true AS is_old")
     return (
-        old.unionByName(reissued_trips.selectExpr("*", "false AS is_old"))
+        both_versions(raw_trips, reissued_trips)
         .groupBy(*TRIP_COLUMNS, "source_file")
         .agg(expr("count_if(is_old) AS old_copies"), expr("count_if(NOT is_old) AS new_copies"))
         .where("old_copies != new_copies")

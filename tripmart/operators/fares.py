@@ -9,7 +9,8 @@ from tripmart.operators.audits import PICKUP_DATE
 from tripmart.operators.joins import broadcast_if_small, prefilter
 from tripmart.operators.quantiles import with_median
 from tripmart.operators.trips import HAS_ROUTE, ROUTE_IDS
-from tripmart.sources.scratch import checkpoint
+from tripmart.schemas import DELIVERED_TRIPS
+from tripmart.sources.scratch import checkpoint, materialise
 
 # The charges that make up ``total_amount``.
 CHARGES = (
@@ -53,12 +54,17 @@ def reversal_matches(raw_trips: DataFrame, rules: quality.Rules = quality.TRIP_R
     and the smaller count is the number of matches.
     """
     keys = [*_REFUND_KEYS, "amount"]
-    refunds = raw_trips.where("total_amount < 0").selectExpr(*_REFUND_KEYS, "-total_amount AS amount", "true AS refund")
-    paid = quality.valid_rows(raw_trips, rules).selectExpr(*_REFUND_KEYS, "total_amount AS amount", "false AS refund")
+    refunds = materialise(
+        raw_trips.where("total_amount < 0")
+        .groupBy(*_REFUND_KEYS, expr("-total_amount AS amount"))
+        .agg(expr("count(*) AS refunds"), expr("0L AS trips"))
+    )
+    paid = quality.valid_rows(raw_trips, rules).dropna(subset=_REFUND_KEYS)
+    paid = paid.selectExpr(*_REFUND_KEYS, "total_amount AS amount", "0L AS refunds", "1L AS trips")
     groups = (
-        refunds.union(prefilter(paid.dropna(subset=_REFUND_KEYS), refunds, keys))
+        refunds.union(prefilter(paid, refunds, keys))
         .groupBy(*keys)
-        .agg(expr("count_if(refund) AS reversals"), expr("least(count_if(refund), count_if(NOT refund)) AS matched"))
+        .agg(expr("sum(refunds) AS reversals"), expr("least(sum(refunds), sum(trips)) AS matched"))
     )
     return (
         groups.where("reversals > 0")
@@ -71,6 +77,29 @@ def reversal_matches(raw_trips: DataFrame, rules: quality.Rules = quality.TRIP_R
     )
 
 
+def net_daily_revenue(raw_trips: DataFrame, rules: quality.Rules = quality.TRIP_RULES) -> DataFrame:
+    """Per pickup date, the revenue of all valid rows, and what is left of it without resent and refunded trips.
+
+    Copies are merged first, so a resent refund cancels no second trip. Refunds then match as in
+    ``reversal_matches``.
+    """
+    columns = DELIVERED_TRIPS.names
+    relevant = raw_trips.selectExpr(*columns, f"{quality.meets_all(rules)} IS TRUE AS valid")
+    distinct = relevant.where("valid OR total_amount < 0").groupBy(*columns, "valid").agg(expr("count(*) AS copies"))
+    groups = distinct.groupBy(*_REFUND_KEYS, expr("IF(valid, total_amount, -total_amount) AS amount")).agg(
+        expr("sum(IF(valid, copies, 0)) AS gross"),
+        expr("sum(IF(valid, copies - 1, 0)) AS resent"),
+        expr(f"least(count_if(valid), count({', '.join(_REFUND_KEYS)}) FILTER (WHERE NOT valid)) AS refunded"),
+    )
+    figures = [
+        expr(figure)
+        for part in ("gross", "resent", "refunded", "net")
+        for figure in (f"sum({part}) AS {part}_trips", f"sum(IF({part} > 0, {part} * amount, 0)) AS {part}_revenue")
+    ]
+    netted = groups.where("gross > 0").selectExpr("*", "gross - resent - refunded AS net")
+    return netted.groupBy(expr(PICKUP_DATE)).agg(*figures)
+
+
 def route_outliers(
     trips: DataFrame, min_trips: int = 5, max_deviations: float = 6, min_distance_cents: int = 1000
 ) -> DataFrame:

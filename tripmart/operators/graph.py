@@ -17,6 +17,9 @@ from tripmart.sources.scratch import checkpoint
 
 STEPS_PER_CHECKPOINT = 8
 
+# The node number of a cab between two zones, on its way to a random one.
+_JUMP = "-1L"
+
 # Districts grown from the boroughs can't outnumber them. Below this they are also grown from single locations.
 WEAK_MODULARITY = 0.1
 
@@ -29,43 +32,42 @@ def flow_rank(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     edges = for_iteration(between_known_zones(routes).select("pickup_zone", "dropoff_zone", "total_trips"))
-    moves = checkpoint(_transitions(edges, damping))
-    scores = moves.where("node = '' AND next != ''").selectExpr("next AS node", "2 * share AS score")
-    while True:
-        walked = scores.selectExpr("*", "score AS earlier")
+    ends = edges.selectExpr("stack(2, pickup_zone, true, dropoff_zone, false) AS (zone, departs)")
+    numbered = "monotonically_increasing_id() AS node"
+    zones = checkpoint(ends.groupBy("zone").agg(expr("any(departs) AS departs")).selectExpr("*", numbered))
+    even_share = 1 / max(zones.count(), 1)
+    moves = checkpoint(_moves(edges, zones, damping, even_share).repartition("node").sortWithinPartitions("node"))
+
+    scores, change, in_zones = zones.selectExpr("node", f"{double(even_share)} AS score"), 1.0, 1.0
+    while change >= tolerance:
+        walked = scores
         for _ in range(STEPS_PER_CHECKPOINT):
             walked = moves.join(walked, "node").groupBy("next").agg(expr("sum(share * score)")).toDF("node", "score")
         walked = checkpoint(walked.join(scores.toDF("node", "earlier"), "node", "left"))
-        change, in_zones = walked.where("node != ''").selectExpr("sum(abs(score - earlier))", "sum(score)").first()
-        scores = walked.select("node", "score")
-        if change is None or change < tolerance:
-            break
-    zones = scores.where("node != ''").selectExpr("substring(node, 2) AS zone", f"score / {double(in_zones or 1)} AS score")
-    return in_session(zones, routes.sparkSession)
+        totals = walked.where(f"node != {_JUMP}").selectExpr("nvl(sum(abs(score - earlier)), 0)", "nvl(sum(score), 1)")
+        scores, (change, in_zones) = walked.drop("earlier"), totals.first()
+    ranked = zones.join(scores, "node").selectExpr("zone", f"score / {double(in_zones)} AS score")
+    return in_session(ranked, routes.sparkSession)
 
 
-def _transitions(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of each ``node``'s score that passes to ``next``; zones are named '>' and their name.
+def _moves(edges: DataFrame, zones: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """The ``share`` of each ``node``'s score that passes to ``next``.
 
-    Random jumps, and all of the score of a zone without departures, pass through one extra node with an
-    empty name. That takes two rows per zone instead of one per pair, and leaves the zones' ratios as they
-    are. The extra node keeps half of its score each step, so that the walk can't oscillate.
+    Random jumps, and the whole score of a zone without departures, pass through one extra node. That takes
+    a few rows per zone instead of one per pair, and leaves the ratios of the zones' scores as they are. The
+    extra node keeps a third of its score at each step, so that the walk can't oscillate.
     """
-    return edges.sparkSession.sql(
-        f"""
-        WITH links AS (SELECT '>' || pickup_zone AS node, '>' || dropoff_zone AS next, total_trips FROM {{edges}}),
-        nodes AS (
-            SELECT name, any(departs) AS departs
-            FROM (SELECT stack(2, node, true, next, false) AS (name, departs) FROM links) GROUP BY name
-        )
-        SELECT node, next, {double(damping)} * total_trips / sum(total_trips) OVER (PARTITION BY node) AS share
-        FROM links
-        UNION ALL SELECT name, '', IF(departs, 1 - {double(damping)}, 1) FROM nodes
-        UNION ALL SELECT '', name, 0.5D / (SELECT count(*) FROM nodes) FROM nodes
-        UNION ALL SELECT '', '', 0.5D
-        """,
-        edges=edges,
-    ).repartition("node")
+    along_routes = (
+        edges.join(zones.selectExpr("zone AS pickup_zone", "node"), "pickup_zone")
+        .join(zones.selectExpr("zone AS dropoff_zone", "node AS next"), "dropoff_zone")
+        .selectExpr("node", "next", f"{double(damping)} * total_trips / sum(total_trips) OVER (PARTITION BY node)")
+    )
+    jumps = zones.selectExpr(
+        f"""stack(3, node, {_JUMP}, IF(departs, 1 - {double(damping)}, 1),
+                     {_JUMP}, node, {double(even_share)} * 2 / 3,
+                     {_JUMP}, {_JUMP}, {double(even_share)} / 3) AS (node, next, share)"""
+    )
+    return jumps.union(along_routes)
 
 
 def _legs(trips: DataFrame, places: DataFrame, min_trips: int) -> DataFrame:

@@ -24,7 +24,8 @@ def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
 def for_iteration(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Checkpoint ``rows`` and hand them to a session whose shuffles are sized for them, not for all trips.
 
-    Adaptive planning and automatic broadcasts are off there, since each adds a job to every step.
+    Adaptive planning and automatic broadcasts are off there, since each adds a job to every step. So is
+    constraint inference, which is slow on chains of joins, and equal steps share their compiled code.
     """
     stored = checkpoint(rows)
     tasks = max(1, math.ceil(stored.count() / rows_per_task))
@@ -32,5 +33,7 @@ def for_iteration(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFr
         "spark.sql.shuffle.partitions": str(tasks),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
     }
     return in_session(stored, child_session(rows.sparkSession, settings)).coalesce(tasks)

@@ -5,9 +5,9 @@ is the last such addition, followed by the divisions that make its means. The sa
 serves a query over raw trips, a full rebuild, and a merge of one new batch into stored totals.
 """
 
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
 from tripmart.functions.numbers import speed_mph
@@ -39,9 +39,13 @@ def as_totals(trips: DataFrame) -> DataFrame:
     return trips.selectExpr("*", *(f"{formula} AS {name}" for name, formula in MEASURES.items()))
 
 
+def _sums() -> list[Column]:
+    return [expr(f"sum({formula}) AS {name}") for name, formula in MEASURES.items()]
+
+
 def totals(trips: DataFrame, *keys: str) -> DataFrame:
     """All ``MEASURES`` of valid trips per ``keys``. Spark computes only those that are used later."""
-    return trips.groupBy(*keys).agg(*(expr(f"sum({formula}) AS {name}") for name, formula in MEASURES.items()))
+    return trips.groupBy(*keys).agg(*_sums())
 
 
 def pickup_totals(trips: DataFrame, zones: DataFrame, *keys: str) -> DataFrame:
@@ -128,23 +132,41 @@ GRAINS = {
 }
 
 
+def totals_at_grains(trips: DataFrame, grains: Mapping[str, Sequence[str]], *keys: str) -> DataFrame:
+    """From one scan, totals per ``keys`` and the columns of each named ``grain``. Other grains' columns are null."""
+    columns = list(dict.fromkeys(column for grain in grains.values() for column in grain))
+    cases = " ".join(
+        f"WHEN {' AND '.join(f'grouping({column}) = {int(column not in grain)}' for column in columns)} THEN '{name}'"
+        for name, grain in grains.items()
+    )
+    grouped = trips.groupingSets([[*keys, *grain] for grain in grains.values()], *keys, *columns)
+    return grouped.agg(expr(f"CASE {cases} END AS grain"), *_sums())
+
+
+def named_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Totals at all ``GRAINS`` of valid trips that have no place names yet."""
+    by_id = {"zone_day": ("pickup_date", "pickup_location_id"), "hour": ("pickup_hour",), "route": ROUTE_IDS}
+    return with_places(totals_at_grains(trips, by_id), zones)
+
+
 def mart_totals(silver: DataFrame, quarantine: DataFrame, *keys: str) -> DataFrame:
     """Everything that the four marts need to know of Silver and Quarantine, kept apart by ``keys``."""
-    parts = {grain: totals(silver, *keys, *columns) for grain, columns in GRAINS.items()}
-    parts["reject"] = quarantine.groupBy(
-        *keys, expr("CAST(ingested_at AS DATE) AS ingestion_date"), "dq_fail_reason"
-    ).agg(expr("count(*) AS trips"))
-    return reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (part.selectExpr(f"'{grain}' AS grain", "*") for grain, part in parts.items()),
+    rejects = quarantine.groupBy(*keys, expr("CAST(ingested_at AS DATE) AS ingestion_date"), "dq_fail_reason").agg(
+        expr("'reject' AS grain"), expr("count(*) AS trips")
     )
+    return totals_at_grains(silver, GRAINS, *keys).unionByName(rejects, allowMissingColumns=True)
 
 
-def all_marts(stored_totals: DataFrame) -> dict[str, DataFrame]:
-    """The four marts by name, from the output of ``mart_totals``."""
+def trip_marts(grain_totals: DataFrame) -> dict[str, DataFrame]:
+    """The three marts of valid trips by name, from totals at all ``GRAINS``."""
     return {
-        "daily_revenue_by_zone": daily_revenue_by_zone(stored_totals.where("grain = 'zone_day'")),
-        "hourly_performance": hourly_performance(stored_totals.where("grain = 'hour'")),
-        "route_summary": route_summary(stored_totals.where("grain = 'route'")),
-        "data_quality_summary": data_quality_summary(stored_totals.where("grain IN ('zone_day', 'reject')")),
+        "daily_revenue_by_zone": daily_revenue_by_zone(grain_totals.where("grain = 'zone_day'")),
+        "hourly_performance": hourly_performance(grain_totals.where("grain = 'hour'")),
+        "route_summary": route_summary(grain_totals.where("grain = 'route'")),
     }
+
+
+def all_marts(stored_totals: DataFrame) -> dict[str, DataFrame]:
+    """The four marts by name, from the output of ``mart_totals``."""
+    outcomes = stored_totals.where("grain IN ('zone_day', 'reject')")
+    return {**trip_marts(stored_totals), "data_quality_summary": data_quality_summary(outcomes)}

@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from tripmart.operators import audits, fares, quality
 from tripmart.operators.zones import coverage_audit
 from tripmart.plans.common import bronze_trips, new_lake, raw_trips, trips, zones
-from tripmart.plans.sql import CHECKS, LAYERS
+from tripmart.plans.sql import CHECKS, LAYERS, trip_layers
 from tripmart.schemas import DELIVERED_TRIPS, STRING, WALL_CLOCK
 from tripmart.sources.inputs import read_input
 
@@ -61,9 +61,10 @@ def dq_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rule_overlap(raw_trips(spark, data_dir))
 
 
+_BROKEN = ", ".join(f"if(NOT ({check}), '{reason}', NULL)" for reason, check in CHECKS.items())
+
 DQ_RULE_OVERLAP_SQL = f"""
-SELECT concat_ws('+', {", ".join(f"if(NOT ({check}), '{reason}', NULL)" for reason, check in CHECKS.items())}) AS reasons,
-       len(split(reasons, '+'))::INT AS rule_count, count(*) AS row_count
+SELECT concat_ws('+', {_BROKEN}) AS reasons, len(split(reasons, '+'))::INT AS rule_count, count(*) AS row_count
 FROM raw_trips WHERE reasons != '' GROUP BY reasons
 """
 
@@ -75,7 +76,9 @@ def dq_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DQ_DAILY_RATES_SQL = f"""
 WITH {LAYERS},
-dates AS (SELECT pickup_date AS d, count(*) FILTER (valid) AS valid_records, count(*) AS day_records FROM judged GROUP BY 1)
+dates AS (
+    SELECT pickup_date AS d, count(*) FILTER (valid) AS valid_records, count(*) AS day_records FROM judged GROUP BY 1
+)
 SELECT pickup_date, reason AS dq_fail_reason, count(*) AS invalid_records, valid_records, day_records,
        100 * count(*) / day_records AS invalid_rate_pct
 FROM judged JOIN dates ON d IS NOT DISTINCT FROM pickup_date WHERE NOT valid
@@ -90,8 +93,9 @@ def dq_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DQ_DELIVERY_SCORECARD_SQL = f"""
 WITH {LAYERS}
-SELECT source_file, vendorid, count(*) AS row_count, count(*) FILTER (valid) AS valid_rows, count(reason) AS rejected_rows,
-       count(*) FILTER (valid IS NULL) AS unclassified_rows, 100 * rejected_rows / row_count AS invalid_rate_pct,
+SELECT source_file, vendorid, count(*) AS row_count, count(*) FILTER (valid) AS valid_rows,
+       count(reason) AS rejected_rows, count(*) FILTER (valid IS NULL) AS unclassified_rows,
+       100 * rejected_rows / row_count AS invalid_rate_pct,
        CASE WHEN 10 * rejected_rows >= row_count THEN 'red' WHEN 20 * rejected_rows >= row_count THEN 'yellow'
             ELSE 'green' END AS status,
        10 * rejected_rows > row_count AS alert
@@ -169,7 +173,8 @@ gaps AS (
     FROM trips
 )
 SELECT vendorid AS vendor_id, payment_type, count(*) AS trips, count(*) FILTER (gap > 0) AS over_trips,
-       count(*) FILTER (gap < 0) AS under_trips, sum(gap)::BIGINT AS gap_cents, max(abs(gap))::BIGINT AS max_abs_gap_cents
+       count(*) FILTER (gap < 0) AS under_trips, sum(gap)::BIGINT AS gap_cents,
+       max(abs(gap))::BIGINT AS max_abs_gap_cents
 FROM gaps WHERE isfinite(gap) GROUP BY ALL
 """
 
@@ -180,13 +185,14 @@ def reversed_trip_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _REFUND_KEYS = "vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, amount"
-
-REVERSED_TRIP_MATCHES_SQL = f"""
-WITH {LAYERS},
+_NUMBERED = f"""
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY {_REFUND_KEYS}, total_amount < 0) AS copy_no
     FROM (SELECT *, abs(total_amount) AS amount FROM judged WHERE valid OR total_amount < 0)
-)
+)"""
+
+REVERSED_TRIP_MATCHES_SQL = f"""
+WITH {LAYERS}, {_NUMBERED}
 SELECT refund.pickup_date, count(*) AS reversals, count(paid.valid) AS matched,
        coalesce(sum(paid.total_amount), 0) AS overstated_revenue
 FROM (FROM numbered WHERE total_amount < 0) refund
@@ -195,6 +201,27 @@ GROUP BY refund.pickup_date
 """
 
 
+def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's revenue in Silver, and what remains once resent and refunded trips are taken out."""
+    return fares.net_daily_revenue(raw_trips(spark, data_dir))
+
+
+NET_DAILY_REVENUE_SQL = f"""
+WITH once AS (SELECT * EXCLUDE (source_file), count(*) AS copies FROM raw_trips GROUP BY ALL), {trip_layers("once")},
+{_NUMBERED},
+paid AS (
+    SELECT trip.*, refund.copies IS NOT NULL AS refunded
+    FROM (FROM numbered WHERE valid) trip
+    LEFT JOIN (FROM numbered WHERE total_amount < 0) refund USING ({_REFUND_KEYS}, copy_no)
+)
+SELECT pickup_date, sum(copies)::BIGINT AS gross_trips, sum(copies * amount) AS gross_revenue,
+       sum(copies - 1)::BIGINT AS resent_trips, sum(if(copies > 1, (copies - 1) * amount, 0)) AS resent_revenue,
+       count(*) FILTER (refunded) AS refunded_trips, sum(if(refunded, amount, 0)) AS refunded_revenue,
+       count(*) FILTER (NOT refunded) AS net_trips, sum(if(refunded, 0, amount)) AS net_revenue
+FROM paid GROUP BY pickup_date
+"""
+
+
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trips whose fare is far from what their route usually costs."""
     return fares.route_outliers(trips(spark, data_dir))
@@ -209,6 +236,7 @@ fares AS (
     FROM trips WHERE isfinite(fare_amount) AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL
     WINDOW route AS (PARTITION BY pulocationid, dolocationid) QUALIFY count(*) OVER route >= 5
 )
-SELECT *, median(abs(fare_cents - median_cents)) OVER (PARTITION BY pickup_location_id, dropoff_location_id) AS mad_cents
+SELECT *,
+       median(abs(fare_cents - median_cents)) OVER (PARTITION BY pickup_location_id, dropoff_location_id) AS mad_cents
 FROM fares QUALIFY abs(fare_cents - median_cents) > greatest(6 * mad_cents, 1000)
 """

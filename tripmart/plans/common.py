@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from tripmart.jobs.silver import store_validated
 from tripmart.operators import marts
 from tripmart.operators.days import Period
 from tripmart.operators.joins import broadcast_if_small
-from tripmart.operators.trips import valid_trips
+from tripmart.operators.trips import delivery_names, valid_trips
 from tripmart.session import in_parallel
 from tripmart.sources import scratch
 from tripmart.sources.inputs import read_input
@@ -49,7 +50,8 @@ def bronze_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue mart, unsorted."""
-    return marts.daily_revenue_by_zone(marts.pickup_totals(trips(spark, data_dir), zones(spark, data_dir), "pickup_date"))
+    totals = marts.pickup_totals(trips(spark, data_dir), zones(spark, data_dir), "pickup_date")
+    return marts.daily_revenue_by_zone(totals)
 
 
 def hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,15 +64,10 @@ def route_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.route_summary(marts.route_totals(trips(spark, data_dir), zones(spark, data_dir)))
 
 
-def _nightly_quality_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    outcomes = marts.outcome_totals(bronze_trips(spark, data_dir), "CAST(ingested_at AS DATE) AS ingestion_date")
-    return marts.data_quality_summary(outcomes)
-
-
-def landed_before(spark: SparkSession, data_dir: str, moment: datetime) -> list[str]:
-    """The names of the listed deliveries that had landed by ``moment``."""
-    early = read_input(spark, data_dir, "trip_files").where(f"landed_at < {timestamp_literal(moment)}")
-    return [row["source_file"] for row in early.select("source_file").collect()]
+def early_deliveries(spark: SparkSession, data_dir: str) -> set[str]:
+    """The names of the listed deliveries that landed before the quarter's last month."""
+    early = read_input(spark, data_dir, "trip_files").where(f"landed_at < {timestamp_literal(LAST_MONTH_START)}")
+    return delivery_names(early)
 
 
 def monthly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,14 +129,12 @@ def loaded_lake(spark: SparkSession, data_dir: str, *layers: str, bronze: DataFr
     return lake
 
 
-def lake_with_marts(spark: SparkSession, data_dir: str, *names: str) -> Lake:
-    """A new lake that holds only the named marts of the nightly run."""
+def lake_with_marts(spark: SparkSession, data_dir: str, quality: bool = False) -> Lake:
+    """A new lake that holds only the three marts of valid trips and, if asked for, the quality mart."""
     lake = new_lake(spark)
-    builders = {
-        "daily_revenue_by_zone": daily_mart,
-        "hourly_performance": hourly_mart,
-        "route_summary": route_mart,
-        "data_quality_summary": _nightly_quality_mart,
-    }
-    in_parallel(spark, *(lambda name=name: lake.mart(name).overwrite(builders[name](spark, data_dir)) for name in names))
+    built = marts.trip_marts(scratch.checkpoint(marts.named_totals(trips(spark, data_dir), zones(spark, data_dir))))
+    if quality:
+        outcomes = marts.outcome_totals(bronze_trips(spark, data_dir), "date(ingested_at) AS ingestion_date")
+        built["data_quality_summary"] = marts.data_quality_summary(outcomes)
+    in_parallel(spark, *(partial(lake.mart(name).overwrite, rows) for name, rows in built.items()))
     return lake

@@ -25,7 +25,6 @@ from tripmart.plans.sql import AUDIT_COLUMNS, IS_VALID, LAYERS, REASON
 from tripmart.plans.steps import AUDIT_COLUMNS_SQL, SILVER_PROJECTION_SQL
 from tripmart.sources import scratch
 from tripmart.sources.inputs import read_input
-from tripmart.sources.lake import MARTS
 from tripmart.sources.landing import Landing
 from tripmart.sources.replay import land_zones, replay
 from tripmart.sources.serving import ServingDatabase
@@ -154,10 +153,11 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns, for each delivery in Bronze, the load that took it in. A reissue under a known name is not loaded.
     """
-    runs = [Run.named(f"batch_{day}_020000_00000{number}") for number, day in enumerate((20240301, 20240410, 20240411), 1)]
+    batch_ids = ("batch_20240301_020000_000001", "batch_20240410_020000_000002", "batch_20240411_020000_000003")
+    runs = [Run.named(batch_id) for batch_id in batch_ids]
     lake = common.new_lake(spark)
     with replay(common.raw_trips(spark, data_dir)) as feed:
-        bronze.ingest_new_files(lake, feed.land(common.landed_before(spark, data_dir, common.LAST_MONTH_START)), runs[0])
+        bronze.ingest_new_files(lake, feed.land(common.early_deliveries(spark, data_dir)), runs[0])
         bronze.ingest_new_files(lake, feed.land(), runs[1])
         feed.add(read_input(spark, data_dir, "reissued_trips"))
         bronze.ingest_new_files(lake, feed.land(), runs[2])
@@ -197,7 +197,7 @@ PUBLISH_SERVING_TABLE_SQL = f"WITH {LAYERS} FROM routes UNION ALL FROM routes"
 
 def gold_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the four check reports from stored marts, and return the key figure of each of their lines."""
-    reports = reporting.validate_gold(common.lake_with_marts(spark, data_dir, *MARTS))
+    reports = reporting.validate_gold(common.lake_with_marts(spark, data_dir, quality=True))
     key_figures = [
         ("revenue", "top_revenue_zone_days", "total_revenue_usd", "DESC"),
         ("speed", "slowest_hours", "avg_speed_mph", "ASC"),
@@ -206,7 +206,9 @@ def gold_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     lines = (
         reports[name].selectExpr(
-            f"'{label}' AS report", f"row_number() OVER (ORDER BY {figure} {order}) AS line_no", f"double({figure}) AS figure"
+            f"'{label}' AS report",
+            f"row_number() OVER (ORDER BY {figure} {order}) AS line_no",
+            f"double({figure}) AS figure",
         )
         for label, name, figure, order in key_figures
     )
@@ -225,7 +227,7 @@ UNION ALL SELECT 'quality', 1, nullif(count(*), 0) FROM raw_trips WHERE NOT {IS_
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's JSON documents from stored marts, and count the records and trips of each member."""
-    lake = common.lake_with_marts(spark, data_dir, *MARTS[:3])
+    lake = common.lake_with_marts(spark, data_dir)
     paths = reporting.export_dashboard(lake, f"{lake.root}/dashboard")
     members = [
         ("overview", "summary", "summary STRUCT<total_trips BIGINT>", "summary.total_trips"),
@@ -237,10 +239,10 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (
         spark.read.json(paths[document], schema, multiLine=True, mode="FAILFAST")
         .selectExpr(f"{records} AS trips")
-        .selectExpr(f"'{document}' AS document", f"'{member}' AS member", "count(*) AS entries", "nvl(sum(trips), 0) AS trips")
+        .selectExpr(f"'{document}'", f"'{member}'", "count(*)", "coalesce(sum(trips), 0)")
         for document, member, schema, records in members
     )
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, counts).toDF("document", "member", "entries", "trips")
 
 
 DASHBOARD_EXPORT_SQL = f"""

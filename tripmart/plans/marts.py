@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import desc
 
 from tripmart.operators import marts, reports
-from tripmart.plans.common import daily_mart, hourly_mart, raw_trips, route_mart
+from tripmart.operators.zones import with_places
+from tripmart.plans.common import daily_mart, hourly_mart, raw_trips, route_mart, trips, zones
 from tripmart.plans.sql import LAYERS
 from tripmart.sources.inputs import read_input
+from tripmart.sources.scratch import checkpoint
 
 
 def daily_revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +111,11 @@ FROM routes ORDER BY total_trips DESC, pickup_zone, dropoff_zone LIMIT 5
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures, with true per-trip means beside its means of means."""
-    return reports.overview_kpis(daily_mart(spark, data_dir), hourly_mart(spark, data_dir))
+    grains = {"zone_day": ("pickup_date", "pickup_location_id"), "hour": ("pickup_hour",)}
+    totals = checkpoint(marts.totals_at_grains(trips(spark, data_dir), grains))
+    zone_days = with_places(totals.where("grain = 'zone_day'"), zones(spark, data_dir), "pickup")
+    hours = totals.where("grain = 'hour'")
+    return reports.overview_kpis(marts.daily_revenue_by_zone(zone_days), marts.hourly_performance(hours))
 
 
 OVERVIEW_KPIS_SQL = f"""

@@ -79,7 +79,8 @@ def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 ERRORS_OF_WINDOWED = """
 SELECT window_end, handler, count(*) AS requests, count(*) FILTER (status_code BETWEEN 500 AND 599) AS errors,
        100 * errors / requests AS error_rate_pct,
-       CASE WHEN 20 * errors >= requests THEN 'red' WHEN 100 * errors >= requests THEN 'yellow' ELSE 'green' END AS status
+       CASE WHEN 20 * errors >= requests THEN 'red' WHEN 100 * errors >= requests THEN 'yellow'
+            ELSE 'green' END AS status
 FROM windowed GROUP BY window_end, handler
 """
 ERROR_RATE_SQL = f"WITH {request_windows(300)} {ERRORS_OF_WINDOWED}"

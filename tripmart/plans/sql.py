@@ -16,11 +16,12 @@ CHECKS = {
 IS_VALID = "(" + " AND ".join(CHECKS.values()) + ")"
 REASON = "CASE " + " ".join(f"WHEN NOT ({check}) THEN '{reason}'" for reason, check in CHECKS.items()) + " END"
 
-AUDIT_COLUMNS = "TIMESTAMP '2024-04-10 02:00:00' AS ingested_at, source_file, 'batch_20240410_020000_a1b2c3' AS batch_id"
+AUDIT_COLUMNS = """
+TIMESTAMP '2024-04-10 02:00:00' AS ingested_at, source_file, 'batch_20240410_020000_a1b2c3' AS batch_id"""
 
 
 def trip_layers(source: str) -> str:
-    """``judged`` rows, valid ``trips`` and the ``daily``, ``hourly`` and ``routes`` marts of the raw rows in ``source``."""
+    """``judged`` rows, valid ``trips`` and the ``daily``, ``hourly`` and ``routes`` marts of ``source``."""
     return f"""
 judged AS (
     SELECT *, {IS_VALID} AS valid, {REASON} AS reason, tpep_pickup_datetime::DATE AS pickup_date,

@@ -80,7 +80,8 @@ FROM trips
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid trip's pickup time with its date, hour and weekday."""
-    return trips(spark, data_dir).select("pickup_datetime", "pickup_date", "pickup_hour", "day_of_week", "day_of_week_num")
+    features = ("pickup_date", "pickup_hour", "day_of_week", "day_of_week_num")
+    return trips(spark, data_dir).select("pickup_datetime", *features)
 
 
 CALENDAR_FEATURES_SQL = f"""

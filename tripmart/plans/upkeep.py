@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from tripmart.functions.text import one_of
 from tripmart.jobs import corrections, gold, lookup, reporting, silver
 from tripmart.jobs.run import Run
-from tripmart.operators import duplicates, quality, reconciliation
+from tripmart.operators import duplicates, previews, quality, reconciliation
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.zones import PLACE_COLUMNS, trip_ends, with_places
 from tripmart.plans import common
@@ -14,6 +14,7 @@ from tripmart.plans.sql import IS_VALID, LAYERS, REASON, UPDATED_ZONES, trip_lay
 from tripmart.sources.inputs import read_input
 
 CORRECTION_RUN = Run.named("batch_20240411_020000_d4e5f6")
+ZERO_MILES_ALLOWED = quality.with_condition(quality.TRIP_RULES, "zero_or_negative_distance", "trip_distance >= 0")
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +53,31 @@ FROM judged GROUP BY ALL
 """
 
 
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before restating: how the reissued deliveries would change each pickup date's valid trips and revenue."""
+    return previews.restatement_impact(common.raw_trips(spark, data_dir), read_input(spark, data_dir, "reissued_trips"))
+
+
+RESTATEMENT_IMPACT_SQL = f"""
+WITH versions AS (
+    SELECT *, true AS is_old FROM raw_trips SEMI JOIN reissued_trips USING (source_file)
+    UNION ALL SELECT *, false FROM reissued_trips
+), {trip_layers("versions")}
+SELECT source_file, pickup_date, count(*) FILTER (is_old) AS old_trips, count(*) FILTER (NOT is_old) AS new_trips,
+       coalesce(sum(total_amount) FILTER (is_old), 0) AS old_revenue,
+       coalesce(sum(total_amount) FILTER (NOT is_old), 0) AS new_revenue,
+       round(new_revenue - old_revenue, 2) AS revenue_change
+FROM trips GROUP BY source_file, pickup_date
+"""
+
+
 def batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one batch per month of landing, undo February's, and count what is left of each pickup date."""
-    lake = common.loaded_lake(spark, data_dir, "bronze", "silver", "gold", bronze=common.monthly_batches(spark, data_dir))
+    batches = common.monthly_batches(spark, data_dir)
+    lake = common.loaded_lake(spark, data_dir, "bronze", "silver", "gold", bronze=batches)
     corrections.rollback_batch(lake, "landed_2024-02")
-    return reporting.reconcile_layers(lake).select("pickup_date", "bronze_rows", "silver_rows", "quarantine_rows", "mart_trips")
+    remaining = reporting.reconcile_layers(lake)
+    return remaining.select("pickup_date", "bronze_rows", "silver_rows", "quarantine_rows", "mart_trips")
 
 
 BATCH_ROLLBACK_SQL = f"""
@@ -89,23 +110,49 @@ FROM judged LEFT JOIN zone_lookup ON locationid = pulocationid GROUP BY pickup_d
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recheck stored Quarantine once trips of zero miles are allowed, and return what became of each reject."""
     lake = common.loaded_lake(spark, data_dir, "zones", "silver")
-    relaxed = quality.with_condition(quality.TRIP_RULES, "zero_or_negative_distance", "trip_distance >= 0")
-    verdicts = corrections.replay_quarantine(lake, relaxed)
+    verdicts = corrections.replay_quarantine(lake, ZERO_MILES_ALLOWED)
     verdicts = verdicts.selectExpr("*", "IF(recovered, pulocationid, NULL) AS pickup_location_id")
     return with_places(verdicts, broadcast_if_small(common.zones(spark, data_dir)), "pickup").select(
         "source_file", "tpep_pickup_datetime", "trip_distance", "old_reason", "recovered", "new_reason", "pickup_zone"
     )
 
 
+_RELAXED_VALID, _RELAXED_REASON = (sql.replace("distance > 0", "distance >= 0") for sql in (IS_VALID, REASON))
+
 QUARANTINE_REPLAY_SQL = f"""
 SELECT source_file, tpep_pickup_datetime, trip_distance, {REASON} AS old_reason,
-       {IS_VALID.replace("distance > 0", "distance >= 0")} IS TRUE AS recovered,
-       if(recovered, NULL, coalesce({REASON.replace("distance > 0", "distance >= 0")}, 'unclassified')) AS new_reason,
+       {_RELAXED_VALID} IS TRUE AS recovered,
+       if(recovered, NULL, coalesce({_RELAXED_REASON}, 'unclassified')) AS new_reason,
        if(recovered, zone, NULL) AS pickup_zone
 FROM raw_trips LEFT JOIN zone_lookup ON locationid = pulocationid WHERE NOT {IS_VALID}
 """
 
 
+# A change under consideration: accept trips of zero miles, but add upper limits.
+PROPOSED_RULES = (
+    *ZERO_MILES_ALLOWED,
+    quality.Rule("over_200_miles", "trip_distance <= 200"),
+    quality.Rule("over_12_hours", "tpep_dropoff_datetime <= tpep_pickup_datetime + INTERVAL 12 HOURS"),
+)
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str, proposed: quality.Rules = PROPOSED_RULES) -> DataFrame:
+    """Before changing the rules: how many rows, and how much money, would move from each outcome to each other."""
+    return previews.rule_change_impact(common.raw_trips(spark, data_dir), quality.TRIP_RULES, proposed)
+
+
+RULE_CHANGE_IMPACT_SQL = f"""
+WITH {LAYERS}
+SELECT if(valid, 'valid', coalesce(reason, 'unclassified')) AS old_outcome,
+       coalesce({_RELAXED_REASON}, CASE
+           WHEN trip_distance > 200 THEN 'over_200_miles'
+           WHEN tpep_dropoff_datetime - tpep_pickup_datetime > INTERVAL 12 HOUR THEN 'over_12_hours'
+           WHEN {_RELAXED_VALID} THEN 'valid' ELSE 'unclassified' END) AS new_outcome,
+       count(*) AS row_count, coalesce(sum(total_amount) FILTER (isfinite(total_amount)), 0) AS billed_amount
+FROM judged GROUP BY ALL
+"""
+
+
 def zone_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the published changes into the stored lookup, and return it with what happened to each location."""
     lake = common.loaded_lake(spark, data_dir, "zones")
@@ -147,7 +194,8 @@ FROM ends LEFT JOIN zone_lookup o ON o.locationid = id LEFT JOIN updated_zones n
 
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly which trip rows the reissued deliveries add or withdraw."""
-    return duplicates.reissue_differences(common.raw_trips(spark, data_dir), read_input(spark, data_dir, "reissued_trips"))
+    reissued = read_input(spark, data_dir, "reissued_trips")
+    return duplicates.reissue_differences(common.raw_trips(spark, data_dir), reissued)
 
 
 REISSUE_DIFF_SQL = """
@@ -162,8 +210,8 @@ FROM versions GROUP BY ALL HAVING old_copies != new_copies
 
 def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each distinct trip once, with its number of copies and its first delivery, and return that table."""
-    table = common.new_lake(spark).distinct_trips
-    table.overwrite(duplicates.first_arrivals(common.raw_trips(spark, data_dir), read_input(spark, data_dir, "trip_files")))
+    table, trip_files = common.new_lake(spark).distinct_trips, read_input(spark, data_dir, "trip_files")
+    table.overwrite(duplicates.first_arrivals(common.raw_trips(spark, data_dir), trip_files))
     return table.read()
 
 

@@ -1,7 +1,8 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Plans here have several small hash tables per task, and each takes at least one page.
+    "spark.buffer.pageSize": "4m",
+    # Recording the Python call site of every Column costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets streams and iterations, which run in sessions of their own, reuse compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -33,6 +41,17 @@ def prefer_unsorted_writes(spark: SparkSession) -> None:
         spark.conf.set(setting, "20")
 
 
+@contextmanager
+def setting_changed(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one SQL setting of the session for the length of the block."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with some SQL settings changed, leaving the caller's session as it is."""
     child = spark.newSession()

@@ -64,6 +64,7 @@ def _value(field: T.StructField | None, kind: T.DataType, delivery: str) -> str:
     if not any(isinstance(field.dataType, family) and isinstance(kind, family) for family in _CONVERTIBLE_FAMILIES):
         raise schemas.SchemaError(f"{delivery}{complaint}, being {delivered}")
     converted = f"try_cast({column} AS {declared})"
-    survives = f"{converted} IS NOT NULL" if delivered == "string" else f"try_cast({converted} AS {delivered}) = {column}"
+    converts_back = f"try_cast({converted} AS {delivered}) = {column}"
+    survives = f"{converted} IS NOT NULL" if delivered == "string" else converts_back
     failure = f"raise_error(concat(source_file, {literal(complaint)}, ': ', CAST({column} AS STRING)))"
     return f"IF({column} IS NULL OR {survives}, {converted}, {failure})"

@@ -1,10 +1,14 @@
-"""The relational database from which the dashboard is served, reached over JDBC."""
+"""The relational database from which the dashboard is served: PostgreSQL or Derby, reached over JDBC."""
 
 import os
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,6 +21,10 @@ URL_VARIABLE = "TRIPMART_JDBC_URL"
 USER_VARIABLE = "TRIPMART_JDBC_USER"
 PASSWORD_VARIABLE = "TRIPMART_JDBC_PASSWORD"
 
+# The SQL states with which PostgreSQL and Derby report a table or schema that doesn't exist.
+_NO_SUCH_TABLE = ("42P01", "42X05", "42Y07")
+_STAGING_ATTEMPTS = 3
+
 
 def to_serving_types(rows: DataFrame) -> DataFrame:
     """Convert columns by their declared type, never by their values.
@@ -82,17 +90,23 @@ class ServingDatabase:
     def write(self, rows: DataFrame, table: str, mode: str = "overwrite") -> int:
         """Store ``rows`` in serving types and return their number. Overwriting drops and recreates the table.
 
-        The rows are computed first, so unreadable input leaves the table as it was. A task that is retried
-        after its commit would insert its rows twice, so the table's growth is checked afterwards.
+        Executors fill a staging table, and one transaction then swaps it in or copies it over. So unreadable
+        input or a lost executor never leaves the served table half filled or with doubled rows.
         """
         check_mode(mode)
+        existing = self.row_count(table) is not None
         rows = scratch.checkpoint(to_serving_types(rows))
-        written = rows.count()
-        expected = written + (self.row_count(table) or 0 if mode == "append" else 0)
-        options = self._options(dbtable=table, numPartitions=self.max_connections, batchsize=self.rows_per_insert)
-        self._storable(rows).write.format("jdbc").options(**options).mode(mode).save()
-        if (stored := self.row_count(table)) != expected:
-            raise RuntimeError(f"{table} holds {stored} rows instead of {expected}; publish it again by overwriting")
+        staging = f"{table}_staged"
+        written = self._stage(self._storable(rows), staging)
+        if existing and mode == "append":
+            columns = ", ".join(f'"{name}"' for name in rows.columns)
+            statements = [f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}", f"DROP TABLE {staging}"]
+        else:
+            rename = f"RENAME TABLE {staging} TO" if self._is_derby else f"ALTER TABLE {staging} RENAME TO"
+            statements = [f"DROP TABLE {table}"] * existing + [f"{rename} {table.rpartition('.')[2]}"]
+        with self._transaction() as cursor:
+            for statement in statements:
+                cursor.execute(statement)
         return written
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -105,19 +119,40 @@ class ServingDatabase:
 
     def row_count(self, table: str) -> int | None:
         """A table's number of rows, counted by the database; None if there is no such table."""
-        if not self._has_table(table):
-            return None
-        options = self._options(query=f"SELECT COUNT(*) AS row_count FROM {table}")
-        return int(self.spark.read.format("jdbc").options(**options).load().first()[0])
-
-    def _has_table(self, table: str) -> bool:
+        if not re.fullmatch(r"\w+(\.\w+)?", table):
+            raise ValueError(f"{table!r} is not a plain table name")
         try:
-            self.read(table)
-        except Exception as error:
-            if "does not exist" not in str(error) and "doesn't exist" not in str(error):
+            with self._transaction() as cursor:
+                result = cursor.executeQuery(f"SELECT COUNT(*) FROM {table}")
+                result.next()
+                return result.getLong(1)
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() not in _NO_SUCH_TABLE:
                 raise
-            return False
-        return True
+            return None
+
+    def _stage(self, rows: DataFrame, staging: str) -> int:
+        """Fill the staging table. A task retried after its commit inserts its rows twice, so they are counted."""
+        expected = rows.count()
+        options = self._options(dbtable=staging, numPartitions=self.max_connections, batchsize=self.rows_per_insert)
+        for _ in range(_STAGING_ATTEMPTS):
+            rows.write.format("jdbc").options(**options).mode("overwrite").save()
+            if self.row_count(staging) == expected:
+                return expected
+        raise RuntimeError(f"{staging} never came to hold exactly {expected} rows")
+
+    @contextmanager
+    def _transaction(self) -> Iterator[Any]:
+        """A JDBC statement whose work is committed only if the block succeeds."""
+        manager = files.java_class(self.spark, "java.sql.DriverManager")
+        with closing(manager.getConnection(self.url, self.user, self.password)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as cursor:
+                    yield cursor
+                connection.commit()
+            finally:
+                connection.rollback()
 
     @property
     def _is_derby(self) -> bool:

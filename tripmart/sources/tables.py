@@ -105,14 +105,14 @@ class Table:
         log.warning("leaving out unfinished batches of %s: %s", self.path, sorted(unfinished))
         return self.read().where(f"NOT {one_of('batch_id', unfinished)}")
 
-    def finished(self) -> set[str]:
-        """The batches marked as completely written."""
-        return {unquote(name) for name in files.find(self.spark, f"{self.path}/_finished", "*")}
+    def finished(self, step: str = "written") -> set[str]:
+        """The batches for which ``step`` is marked as done."""
+        return {unquote(name) for name in files.find(self.spark, f"{self.path}/_finished/{step}", "*")}
 
-    def mark_finished(self, batch_ids: Iterable[str]) -> None:
-        """Record that these batches need not be written again."""
+    def mark_finished(self, batch_ids: Iterable[str], step: str = "written") -> None:
+        """Record that ``step`` need not be done again for these batches."""
         for batch_id in batch_ids:
-            files.write_text(self.spark, f"{self.path}/_finished/{quote(batch_id, safe='')}", "")
+            files.write_text(self.spark, f"{self.path}/_finished/{step}/{quote(batch_id, safe='')}", "")
 
     def write(self, rows: DataFrame, mode: str) -> int:
         """``overwrite`` or ``append``, as ``mode`` says."""
@@ -130,7 +130,8 @@ class Table:
         """Add the new columns of ``rows`` to the table, and return them with nulls for the columns they lack."""
         stored = self.schema()
         known = {name.lower() for name in stored.names}
-        self.declare(StructType([*stored, *(field for field in rows.schema if field.name.lower() not in known)]))
+        if added := [field for field in rows.schema if field.name.lower() not in known]:
+            self.declare(StructType([*stored, *added]))
         offered = {name.lower() for name in rows.columns}
         absent = [field for field in stored if field.name.lower() not in offered]
         return rows.withColumns({field.name: lit(None).cast(field.dataType) for field in absent})

@@ -9,7 +9,11 @@ from tripmart.streaming.query import Upsert
 
 
 class StageHealthStream:
-    """The state is one push per gauge. A micro-batch rewrites only the ``site_groups`` that it touches."""
+    """The state is one push per gauge.
+
+    State and table are both split into ``site_groups``, and a micro-batch rewrites only the groups that it
+    touches. Allow one per 100,000 sites or so; their number can't change once the stream has run.
+    """
 
     def __init__(self, lake: Lake, site_groups: int = 8) -> None:
         self.table = lake.table("metrics", "stage_health", ("site_group",))
@@ -19,7 +23,7 @@ class StageHealthStream:
     def start(self, gauges: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume a stream of gauge pushes."""
         changes = latest_health(gauges).selectExpr("*", f"pmod(hash(site_id), {self._site_groups}) AS site_group")
-        return Upsert(self.table, GAUGE_KEYS, self._progress).start(changes, interval)
+        return Upsert(self.table, GAUGE_KEYS, self._progress).start(changes, self._site_groups, interval)
 
     def read(self) -> DataFrame:
         """The latest reading and status of each gauge."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmart.operators.joins import not_matching
+from tripmart.session import setting_changed
 from tripmart.sources.scratch import checkpoint
 from tripmart.sources.tables import Table
 
@@ -32,10 +33,16 @@ class Upsert:
         self._table, self._keys, self._progress = table, keys, progress_folder
         self._staged = Table(table.spark, f"{progress_folder}/staged")
 
-    def start(self, aggregation: DataFrame, interval: str | None) -> StreamingQuery:
-        """Keep the table equal to a streaming aggregation."""
+    def start(self, aggregation: DataFrame, state_partitions: int, interval: str | None) -> StreamingQuery:
+        """Keep the table equal to a streaming aggregation.
+
+        Its state is split into ``state_partitions`` on the first start, for good. Each is committed in every
+        micro-batch, so they should suit the size of the table rather than that of the input.
+        """
         self._table.create_if_missing(aggregation.schema)
-        return start(aggregation.writeStream.outputMode("update").foreachBatch(self.store), self._progress, interval)
+        writer = aggregation.writeStream.outputMode("update").foreachBatch(self.store)
+        with setting_changed(aggregation.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)):
+            return start(writer, self._progress, interval)
 
     def store(self, changes: DataFrame, micro_batch: int) -> None:
         """Store one micro-batch."""

@@ -39,8 +39,8 @@ class BronzeStream:
             raise ValueError(f"batch {run.batch_id} is finished, so Silver would never see rows added to it")
         rows = run.stamp(trips)
         self.table.create_if_missing(rows.schema)
-        writer = rows.writeStream.format("parquet").partitionBy(*self.table.partition_by).option("path", self.table.path)
-        return start(writer, self._progress, interval)
+        writer = rows.writeStream.format("parquet").partitionBy(*self.table.partition_by)
+        return start(writer.option("path", self.table.path), self._progress, interval)
 
     def consume(self, trips: DataFrame, run: Run, interval: str | None = None) -> None:
         """Run the stream until it stops, and then release the batches that it has written to the Silver stage."""
@@ -94,9 +94,9 @@ class DailyRevenueStream:
     state stays small all the same: one row per row of the mart.
     """
 
-    def __init__(self, lake: Lake, rules: Rules = TRIP_RULES) -> None:
+    def __init__(self, lake: Lake, rules: Rules = TRIP_RULES, state_partitions: int = 4) -> None:
         self.table = Table(lake.spark, lake.mart("daily_revenue_by_zone").path, ("month",))
-        self._rules = rules
+        self._rules, self._state_partitions = rules, state_partitions
         self._progress = lake.progress_folder("daily_revenue")
 
     def start(self, trips: DataFrame, zones: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -104,7 +104,8 @@ class DailyRevenueStream:
         named = with_places(valid_trips(trips, self._rules), broadcast_if_small(zones), "pickup")
         mart = marts.daily_revenue_by_zone(marts.as_totals(named))
         changes = mart.selectExpr("*", "year(pickup_date) * 100 + month(pickup_date) AS month")
-        return Upsert(self.table, marts.GRAINS["zone_day"], self._progress).start(changes, interval)
+        sink = Upsert(self.table, marts.GRAINS["zone_day"], self._progress)
+        return sink.start(changes, self._state_partitions, interval)
 
     def read(self) -> DataFrame:
         """The mart as it stands."""
