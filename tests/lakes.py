@@ -1,5 +1,6 @@
 """Helpers for tests that load a small lake, stop a job halfway, or compare two lakes."""
 
+import shutil
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -48,6 +49,13 @@ def load(lake, day, deliveries, zones=rows.ZONES, **options):
     return run_daily(lake, landing, "append", rows.run(day), only_new=True, retry_delay_seconds=0, **options)
 
 
+def copy(original, lake):
+    """Fill ``lake`` and its landing folder from another, which is far quicker than loading it again."""
+    shutil.copytree(original.root, lake.root)
+    shutil.copytree(landing_of(original).path, landing_of(lake).path)
+    return lake
+
+
 def sibling(lake):
     """Another empty lake."""
     return Lake(lake.spark, f"{lake.root}-sibling")

@@ -25,9 +25,20 @@ SECOND = {"b.parquet": [rows.trip(fare=20.0)] * 3 + [rows.trip(2, 1, rows.TUESDA
 
 
 @pytest.fixture(scope="module")
-def undisturbed(spark, tmp_path_factory):
-    lake = Lake(spark, str(tmp_path_factory.mktemp("undisturbed") / "lake"))
+def loaded_once(spark, tmp_path_factory):
+    lake = Lake(spark, str(tmp_path_factory.mktemp("loaded") / "lake"))
     lakes.load(lake, 1, FIRST)
+    return lake
+
+
+@pytest.fixture
+def first_load(loaded_once, lake):
+    lakes.copy(loaded_once, lake)
+
+
+@pytest.fixture(scope="module")
+def undisturbed(spark, loaded_once, tmp_path_factory):
+    lake = lakes.copy(loaded_once, Lake(spark, str(tmp_path_factory.mktemp("undisturbed") / "lake")))
     lakes.load(lake, 2, SECOND)
     return lake
 
@@ -58,8 +69,8 @@ def test_each_run_records_nine_gauges_about_its_own_batch(undisturbed):
     }
 
 
+@pytest.mark.usefixtures("first_load")
 def test_an_increment_reads_no_earlier_trip(lake, undisturbed):
-    lakes.load(lake, 1, FIRST)
     for path in Path(lake.root).glob("*/*_trips/*/*/*.parquet"):
         # Made-up contents, so that any read of these files fails.
         path.write_text("not Parquet")
@@ -67,8 +78,8 @@ def test_an_increment_reads_no_earlier_trip(lake, undisturbed):
     assert_same_rows(lake.mart("daily_revenue_by_zone").read(), undisturbed.mart("daily_revenue_by_zone").read())
 
 
+@pytest.mark.usefixtures("first_load")
 def test_a_run_stopped_at_every_step_in_turn_ends_like_one_that_never_stopped(lake, undisturbed):
-    lakes.load(lake, 1, FIRST)
     stops = [
         ("mark_finished", "bronze_zones"),
         ("replace_partitions", "silver_trips"),
@@ -95,8 +106,8 @@ def test_deliveries_of_an_abandoned_batch_are_loaded_by_the_next(lake):
     assert lake.bronze_trips.read_finished().count() == 4
 
 
+@pytest.mark.usefixtures("first_load")
 def test_a_run_with_nothing_new_succeeds_and_a_changed_file_is_not_reloaded(lake):
-    lakes.load(lake, 1, FIRST)
     readings = lakes.load(lake, 2, {"a.parquet": [rows.trip()] * 9})
     assert (readings["bronze_rows_written"], lake.silver_trips.read().count()) == (0, 2)
 
@@ -119,8 +130,8 @@ def test_a_failure_to_record_gauges_fails_no_stage(lake):
     assert lake.mart("route_summary").read().count() == 2
 
 
+@pytest.mark.usefixtures("first_load")
 def test_a_clean_overwrite_leaves_no_stale_rejects(lake):
-    lakes.load(lake, 1, FIRST)
     landing = lakes.landing_of(lake)
     rows.deliver(Path(landing.path), "a.parquet", [rows.trip()])
     run_daily(lake, landing, "overwrite")
@@ -128,8 +139,8 @@ def test_a_clean_overwrite_leaves_no_stale_rejects(lake):
     assert tuples(lake.mart("data_quality_summary").read()) == [(rows.MONDAY.date(), None, None, 1)]
 
 
+@pytest.mark.usefixtures("first_load")
 def test_a_plain_append_repeats_trips_but_two_lookups_do_not_multiply_them(lake):
-    lakes.load(lake, 1, FIRST)
     landing = lakes.landing_of(lake)
     rows.deliver_zones(Path(landing.path), [(1, "North", "Airfield", "Airports")])
     run_bronze(lake, landing, "append", rows.run(2))
@@ -138,23 +149,23 @@ def test_a_plain_append_repeats_trips_but_two_lookups_do_not_multiply_them(lake)
     assert dict(tuples(pickups)) == {"Airport": 1, "Airfield": 1, "Quay": 2}
 
 
+@pytest.mark.usefixtures("first_load")
 def test_a_merge_notices_that_silver_was_rebuilt_under_other_rules(lake):
-    lakes.load(lake, 1, FIRST)
     run_silver(lake, "overwrite", rules=[Rule("not_from_the_quay", "pulocationid = 3")])
     run_gold(lake, "append")
     assert tuples(lake.mart("route_summary").read().select("pickup_zone")) == [("Quay",)]
 
 
+@pytest.mark.usefixtures("first_load")
 def test_quarantine_keeps_a_column_that_later_deliveries_add(lake):
-    lakes.load(lake, 1, FIRST)
     wider = StructType([*DELIVERED_TRIPS, StructField("note", STRING)])
     rows.deliver(Path(lakes.landing_of(lake).path), "b.parquet", [rows.trip(minutes=0) | {"note": "v2"}], wider)
     lakes.load(lake, 2, {}, evolve=True)
     assert_same_rows(lake.quarantine_trips.read().select("note"), [(None,), ("v2",)])
 
 
+@pytest.mark.usefixtures("first_load")
 def test_silver_names_a_column_that_bronze_lacks(spark, lake):
-    lakes.load(lake, 1, FIRST)
     lake.bronze_trips.overwrite(rows.run(2).stamp(rows.frame(spark, [rows.trip()])).drop("fare_amount"))
     with pytest.raises(SchemaError, match="'fare_amount' is missing"):
         run_silver(lake)

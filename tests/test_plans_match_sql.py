@@ -5,14 +5,25 @@ import pytest
 from tests.comparison import assert_matches_sql
 from tripmart.plans import analytics, audits, loads, marts, monitoring, steps, streams, upkeep
 
-QUERIES = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (steps, marts, audits, analytics, monitoring, loads, upkeep, streams)
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
-]
 
+def queries_with_sql(*modules):
+    return [
+        pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
+        for module in modules
+        for name, query in vars(module).items()
+        if getattr(query, "__module__", None) == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
+    ]
 
-@pytest.mark.parametrize(("query", "statement"), QUERIES)
+
+@pytest.mark.parametrize(("query", "statement"), queries_with_sql(steps, marts, audits, analytics, monitoring))
 def test_query_matches_its_sql(spark, any_dir, query, statement):
     assert_matches_sql(query(spark, any_dir), any_dir, statement)
+
+
+@pytest.mark.parametrize(("query", "statement"), queries_with_sql(loads, upkeep, streams))
+@pytest.mark.parametrize(
+    "data", ["odd_dir", *(pytest.param(name, marks=pytest.mark.slow) for name in ("small_dir", "empty_dir"))]
+)
+def test_job_matches_its_sql(spark, request, data, query, statement):
+    data_dir = request.getfixturevalue(data)
+    assert_matches_sql(query(spark, data_dir), data_dir, statement)

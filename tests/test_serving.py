@@ -14,12 +14,25 @@ from tripmart.jobs import reporting
 from tripmart.jobs.publish import SERVING_TABLES, publish_marts
 from tripmart.sources.documents import Member, write_document
 from tripmart.sources.inputs import literal_rows
+from tripmart.sources.lake import Lake
 from tripmart.sources.serving import ServingDatabase, to_serving_types
 from tripmart.sources.tables import MissingTableError
 
 TRIPS = {"a.parquet": [rows.trip(), rows.trip(), rows.trip(5, 3, fare=6.0), rows.trip(fare=-1.0)]}
 
 
+@pytest.fixture(scope="module")
+def loaded_once(spark, tmp_path_factory):
+    lake = Lake(spark, str(tmp_path_factory.mktemp("loaded") / "lake"))
+    lakes.load(lake, 1, TRIPS)
+    return lake
+
+
+@pytest.fixture
+def first_load(loaded_once, lake):
+    lakes.copy(loaded_once, lake)
+
+
 @pytest.fixture
 def database(spark):
     return ServingDatabase.embedded(spark)
@@ -122,8 +135,8 @@ def test_validation_reports_on_every_mart_and_fails_on_a_bad_one(lake):
         reporting.validate_gold(lake)
 
 
+@pytest.mark.usefixtures("first_load")
 def test_the_dashboard_documents_are_plain_json(lake, tmp_path):
-    lakes.load(lake, 1, TRIPS)
     paths = reporting.export_dashboard(lake, str(tmp_path / "site"))
     overview, demand, locations = (json.loads(Path(path).read_text()) for path in paths.values())
     summary = {"total_trips": 3, "total_revenue": 30, "average_fare": 9, "average_duration_minutes": 20}
@@ -146,7 +159,7 @@ def test_a_document_keeps_the_order_of_many_partitions_some_of_them_empty(spark,
     assert json.loads(path.read_bytes()) == {"numbers": expected, "none": []}
 
 
+@pytest.mark.usefixtures("first_load")
 def test_analysts_see_all_eight_tables(lake):
-    lakes.load(lake, 1, TRIPS)
     counts = " UNION ALL ".join(f"SELECT count(*) FROM {name}" for name in lake.layer_tables())
     assert [count for (count,) in tuples(reporting.run_sql(lake, counts))] == [4, 6, 3, 1, 2, 1, 2, 2]

@@ -215,10 +215,10 @@ def _restate(call: Invocation) -> None:
     _report({"batch_id": call.run.batch_id, "restated": sorted(names)})
 
 
-@command("replay-quarantine", "--root", "--rules", "--output")
+@command("replay-quarantine", "--root", *_VALIDATION, "--output")
 def _replay_quarantine(call: Invocation) -> None:
     """Recheck rejects under relaxed rules, and move those that pass into Silver."""
-    verdicts = corrections.replay_quarantine(call.lake, call.rules)
+    verdicts = corrections.replay_quarantine(call.lake, call.rules, call.options.strict)
     call.deliver(verdicts.groupBy("old_reason", "recovered", "new_reason").count())
 
 

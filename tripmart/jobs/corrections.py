@@ -74,17 +74,17 @@ def refresh_deliveries(lake: Lake, names: Collection[str], silver: DataFrame | N
         gold.refresh_marts(lake)
 
 
-def recheck(quarantine: DataFrame, rules: Rules) -> DataFrame:
+def recheck(quarantine: DataFrame, rules: Rules, strict: bool = False) -> DataFrame:
     """Each reject with its ``old_reason``, whether ``rules`` now accept it (``recovered``), and its ``new_reason``."""
     return quarantine.selectExpr(
         "* EXCEPT (dq_fail_reason)",
         "dq_fail_reason AS old_reason",
         f"{meets_all(rules)} IS TRUE AS recovered",
-        f"IF(recovered, NULL, coalesce({fail_reason(rules)}, 'unclassified')) AS new_reason",
+        f"IF(recovered, NULL, coalesce({fail_reason(rules, strict)}, 'unclassified')) AS new_reason",
     )
 
 
-def replay_quarantine(lake: Lake, rules: Rules) -> DataFrame:
+def replay_quarantine(lake: Lake, rules: Rules, strict: bool = False) -> DataFrame:
     """After rules were relaxed, move the rejects that now pass into Silver and relabel the others.
 
     Recovered trips keep their audit values. Bronze is not read. Returns the stored verdicts of ``recheck``.
@@ -92,7 +92,7 @@ def replay_quarantine(lake: Lake, rules: Rules) -> DataFrame:
     """
     journal = lake.table("quarantine", "last_replay")
     interrupted = files.exists(lake.spark, journal.path) and _APPLIED not in journal.finished()
-    journal.overwrite(recheck(lake.quarantine_trips.read(), rules))
+    journal.overwrite(recheck(lake.quarantine_trips.read(), rules, strict))
     verdicts = journal.read()
 
     names = delivery_names(verdicts.where("old_reason IS DISTINCT FROM new_reason"))

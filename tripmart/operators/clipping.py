@@ -25,15 +25,14 @@ def clipped_route_durations(
     trips: DataFrame, sigmas: int = 3, max_in_memory: int = MAX_DURATIONS_IN_MEMORY
 ) -> DataFrame:
     """Per route of valid trips: its trips and mean minutes before and after clipping, and the passes it took."""
-    counts = materialise(
-        trips.where(HAS_ROUTE)
-        .groupBy(*ROUTE_IDS, expr(f"{DURATION_SECONDS} AS seconds"))
-        .agg(expr("count(*) AS trips"))
-        .selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(ROUTE_IDS)}) > {max_in_memory} AS oversized")
-    )
-    clipped = _clip_in_memory(counts.where("NOT oversized"), sigmas)
-    oversized = counts.where("oversized")
-    return clipped if oversized.isEmpty() else clipped.union(_clip_by_joins(oversized, sigmas))
+    durations = trips.where(HAS_ROUTE).groupBy(*ROUTE_IDS, expr(f"{DURATION_SECONDS} AS seconds"))
+    counts = materialise(durations.agg(expr("count(*) AS trips")))
+    oversized = checkpoint(counts.groupBy(*ROUTE_IDS).count().where(f"count > {max_in_memory}"))
+    if oversized.isEmpty():
+        return _clip_in_memory(counts, sigmas)
+    oversized = broadcast_if_small(oversized)
+    small, large = (counts.join(oversized, list(ROUTE_IDS), kind) for kind in ("left_anti", "left_semi"))
+    return _clip_in_memory(small, sigmas).union(_clip_by_joins(materialise(large), sigmas))
 
 
 def _clipper(sigmas: int, *histogram: str) -> Column:
@@ -90,7 +89,7 @@ def _clip_by_joins(counts: DataFrame, sigmas: int) -> DataFrame:
     while True:
         # Measured from a whole second near the mean, the sums stay small enough to be exact.
         remaining = (
-            counts.join(routes, list(ROUTE_IDS))
+            counts.join(broadcast_if_small(routes), list(ROUTE_IDS))
             .where("seconds BETWEEN shortest AND longest")
             .selectExpr("*", "rint(mean) AS centre", "seconds - rint(mean) AS offset")
             .groupBy(*ROUTE_IDS, "total_trips", "raw_mean_minutes", "rounds", "centre")

@@ -10,11 +10,10 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether flat ``rows`` are few and small enough for every executor. Reads no more than that many."""
+    """Whether flat ``rows`` are few and small enough for every executor to hold. Measuring computes them once."""
     lengths = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    width = " + ".join([str(8 * len(rows.columns)), *lengths])
-    sizes = rows.selectExpr(f"{width} AS bytes").limit(max_rows + 1)
-    count, size = sizes.selectExpr("count(*)", "coalesce(sum(bytes), 0)").first()
+    width = " + ".join([f"{8 * len(rows.columns)}L", *lengths])
+    count, size = rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)").first()
     return count <= max_rows and size <= MAX_BROADCAST_BYTES
 
 

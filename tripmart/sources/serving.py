@@ -52,6 +52,12 @@ def _served(column: T.StructField) -> str:
             return f"CAST({name} AS STRING)"
 
 
+def _checked_name(table: str) -> str:
+    if not re.fullmatch(r"\w+(\.\w+)?", table):
+        raise ValueError(f"{table!r} is not a plain table name")
+    return table
+
+
 @dataclass(frozen=True)
 class ServingDatabase:
     """Address and credentials of a database. Creating one without a user or password fails."""
@@ -94,10 +100,10 @@ class ServingDatabase:
         input or a lost executor never leaves the served table half filled or with doubled rows.
         """
         check_mode(mode)
-        existing = self.row_count(table) is not None
+        staging = f"{_checked_name(table)}_staged"
         rows = scratch.checkpoint(to_serving_types(rows))
-        staging = f"{table}_staged"
         written = self._stage(self._storable(rows), staging)
+        existing = self.row_count(table) is not None
         if existing and mode == "append":
             columns = ", ".join(f'"{name}"' for name in rows.columns)
             statements = [f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}", f"DROP TABLE {staging}"]
@@ -119,11 +125,9 @@ class ServingDatabase:
 
     def row_count(self, table: str) -> int | None:
         """A table's number of rows, counted by the database; None if there is no such table."""
-        if not re.fullmatch(r"\w+(\.\w+)?", table):
-            raise ValueError(f"{table!r} is not a plain table name")
         try:
             with self._transaction() as cursor:
-                result = cursor.executeQuery(f"SELECT COUNT(*) FROM {table}")
+                result = cursor.executeQuery(f"SELECT COUNT(*) FROM {_checked_name(table)}")
                 result.next()
                 return result.getLong(1)
         except Py4JJavaError as error:
@@ -160,7 +164,7 @@ class ServingDatabase:
 
     def _options(self, **options: object) -> dict[str, object]:
         if self.url.startswith("jdbc:postgresql:"):
-            options["stringtype"] = "unspecified"
+            options.update(driver="org.postgresql.Driver", stringtype="unspecified")
         if self._is_derby:
             # Derby stores text as CLOB, which it can neither compare nor sort.
             options["pushDownPredicate"] = "false"
