@@ -10,11 +10,11 @@ from tripmart.sources.lake import Lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session that retries a failed task, in a zone with daylight saving, which no result may depend on."""
     session = build_session(
         "tripmart-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

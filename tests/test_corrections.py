@@ -135,6 +135,9 @@ def test_zone_changes_reach_the_lookup_silver_and_the_marts(spark, lake):
     assert merge().isEmpty() and lookup.backfill_zone_names(lake).isEmpty()
     assert lakes.stored_files(lake) == finished
 
+    lakes.load(lake, 3, {"e.parquet": [rows.trip(3, 3)]})
+    assert lake.silver_trips.read().where("pickup_zone = 'Quay'").isEmpty()
+
 
 def test_a_repeated_location_is_reported(spark):
     with pytest.raises(ValueError, match="locationid 1 2 times"):

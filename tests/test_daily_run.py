@@ -18,6 +18,7 @@ from tripmart.jobs.silver import run_silver
 from tripmart.operators.quality import Rule
 from tripmart.schemas import DELIVERED_TRIPS, STRING, SchemaError
 from tripmart.sources.lake import Lake
+from tripmart.sources.landing import Landing
 from tripmart.sources.tables import MissingTableError
 
 FIRST = {"a.parquet": [rows.trip(fare=10.0), rows.trip(3, 4), rows.trip(fare=-1.0), rows.trip(passenger_count=None)]}
@@ -81,7 +82,7 @@ def test_an_increment_reads_no_earlier_trip(lake, undisturbed):
 @pytest.mark.usefixtures("first_load")
 def test_a_run_stopped_at_every_step_in_turn_ends_like_one_that_never_stopped(lake, undisturbed):
     stops = [
-        ("mark_finished", "bronze_zones"),
+        ("mark_finished", "bronze_trips"),
         ("replace_partitions", "silver_trips"),
         ("mark_finished", "silver_trips"),
         ("overwrite", "route_summary"),
@@ -98,6 +99,21 @@ def test_a_run_stopped_at_every_step_in_turn_ends_like_one_that_never_stopped(la
     assert lakes.stored_files(lake) == finished
 
 
+def test_a_first_run_that_stopped_before_its_lookup_was_stored_is_finished(lake, loaded_once):
+    with failing_at("mark_finished", "bronze_zones"), pytest.raises(Killed):
+        lakes.load(lake, 1, FIRST)
+    lakes.load(lake, 1, FIRST)
+    lakes.assert_same_trips_and_marts(lake, loaded_once)
+
+
+@pytest.mark.usefixtures("first_load")
+def test_an_empty_landing_folder_does_not_wipe_the_lake(spark, lake, tmp_path):
+    rows.deliver_zones(tmp_path / "empty")
+    with pytest.raises(FileNotFoundError, match="no deliveries"):
+        run_bronze(lake, Landing(spark, str(tmp_path / "empty")), "overwrite")
+    assert lake.bronze_trips.read().count() == 4
+
+
 def test_deliveries_of_an_abandoned_batch_are_loaded_by_the_next(lake):
     with failing_at("mark_finished", "bronze_trips"), pytest.raises(Killed):
         lakes.load(lake, 1, FIRST)

@@ -8,7 +8,7 @@ from tests import rows
 from tests.comparison import assert_same_rows, tuples
 from tripmart.operators import joins
 from tripmart.operators.zones import with_places
-from tripmart.plans import analytics, audits, marts, models, monitoring, steps, upkeep
+from tripmart.plans import analytics, audits, loads, marts, models, monitoring, steps, streams, upkeep
 from tripmart.session import child_session, in_parallel
 
 
@@ -96,6 +96,13 @@ def test_a_prefilter_keeps_everything_once_its_keys_are_too_many(spark):
     assert joins.prefilter(numbers, wanted, ["id"], max_rows=1) is numbers
 
 
+@pytest.mark.parametrize("query", [loads.silver_job, streams.stream_stage_health, models.zone_profile_clusters])
+def test_a_query_leaves_the_settings_of_the_session_as_they_were(spark, odd_dir, query):
+    before = spark.conf.getAll
+    assert query(spark, odd_dir).sparkSession is spark
+    assert spark.conf.getAll == before
+
+
 def test_parallel_actions_keep_the_job_group_of_their_caller(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")

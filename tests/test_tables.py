@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from tests.comparison import tuples
 from tripmart.schemas import SchemaError
@@ -75,6 +76,19 @@ def test_a_failed_write_is_not_a_table_and_a_failed_append_changes_nothing(spark
     assert tuples(table.read()) == [("1", "a", 5)]
 
 
+def test_tasks_that_die_halfway_through_a_write_neither_lose_nor_double_rows(spark, table):
+    def dying_on_the_first_attempt(batches):
+        for number, records in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor was lost")
+            yield records
+
+    rows = spark.range(100_000, numPartitions=2).selectExpr("'2' AS batch_id", "string(id % 3) AS part", "id AS amount")
+    table.overwrite(batch(spark, ("1", "a", -1)))
+    assert table.replace_partitions(rows.mapInArrow(dying_on_the_first_attempt, rows.schema)) == 100_000
+    assert tuples(table.read().selectExpr("count(*)", "count(DISTINCT amount)")) == [(100_001, 100_001)]
+
+
 def test_partition_values_are_never_taken_as_paths_or_patterns(spark, table):
     names = ["*", "..", "../x", "{a}'%20"]
     table.overwrite(batch(spark, *((name, name, 1) for name in names)))

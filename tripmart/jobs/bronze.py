@@ -1,5 +1,7 @@
 """Bronze: an audited copy of everything that lands, bad and repeated rows included."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tripmart.jobs.run import Run, stage
@@ -43,25 +45,29 @@ def run_bronze(
 ) -> dict[str, float]:
     """Load the landed deliveries and the zone lookup under one batch id, and return the stage's gauges.
 
-    With ``only_new``, an append skips deliveries whose name Bronze already holds, even if their contents
-    have changed. With ``evolve``, deliveries may differ in the spelling, types and set of their columns.
-    Appending a batch that has already finished does nothing.
+    With ``only_new``, an append skips files whose name Bronze already holds, even if their contents have
+    changed. That includes the lookup, so changes merged into it stay. With ``evolve``, deliveries may differ
+    in the spelling, types and set of their columns. Appending a batch that has finished does nothing.
     """
     check_mode(mode)
     if only_new and mode != "append":
         raise ValueError("loading only new deliveries needs append mode")
     run = run or Run.new()
-    if mode == "append" and run.batch_id in lake.bronze_trips.finished() & lake.bronze_zones.finished():
+    lookups = lake.bronze_zones.finished()
+    has_zones = mode == "append" and (run.batch_id in lookups or (only_new and bool(lookups)))
+    if has_zones and run.batch_id in lake.bronze_trips.finished():
         return {}
     with stage(lake, run, "bronze_ingestion", "bronze_duration_seconds") as readings:
         names = new_deliveries(lake, landing) if only_new else landing.deliveries()
-        trips = read_drifting_trips(landing, names) if evolve else landing.read_trips(names)
-        zones = landing.read_zones()
-        readings["bronze_rows_written"], _ = in_parallel(
-            lake.spark,
-            lambda: load_trips(lake, trips, run, mode, evolve),
-            lambda: load_zones(lake, zones, run, mode),
-        )
+        if mode == "overwrite" and not names and lake.bronze_trips.batches():
+            raise FileNotFoundError(f"{landing.path} holds no deliveries to replace the loaded trips with")
+        read_trips = partial(read_drifting_trips, landing, names) if evolve else partial(landing.read_trips, names)
+        if has_zones:
+            writes = [partial(load_trips, lake, read_trips(), run, mode, evolve)]
+        else:
+            trips, zones = in_parallel(lake.spark, read_trips, landing.read_zones)
+            writes = [partial(load_trips, lake, trips, run, mode, evolve), partial(load_zones, lake, zones, run, mode)]
+        readings["bronze_rows_written"] = in_parallel(lake.spark, *writes)[0]
     return readings
 
 

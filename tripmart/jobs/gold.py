@@ -9,7 +9,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.text import one_of
 from tripmart.jobs.publish import SERVING_TABLES
 from tripmart.jobs.run import Run, stage
 from tripmart.jobs.silver import validated_batches
@@ -53,17 +52,16 @@ def run_gold(
     the database show it, and merging it again replaces its totals, so a stop neither loses nor doubles it.
     """
     check_mode(mode)
-    silver, quarantine = lake.silver_trips.read_finished(), lake.quarantine_trips.read_finished()
+    layers = (lake.silver_trips, lake.quarantine_trips)
     merged = merged_batches(lake) if mode == "append" else set()
     pending = validated_batches(lake) - merged
     if merged and not pending:
         return {}
     with stage(lake, run or Run.new(), "gold_aggregation", "gold_duration_seconds") as readings:
         if merged:
-            is_new = one_of("batch_id", pending)
-            lake.delivery_totals.replace_partitions(delivery_totals(silver.where(is_new), quarantine.where(is_new)))
+            lake.delivery_totals.replace_partitions(delivery_totals(*(table.read_batches(pending) for table in layers)))
         else:
-            lake.delivery_totals.overwrite(delivery_totals(silver, quarantine))
+            lake.delivery_totals.overwrite(delivery_totals(*(table.read_finished() for table in layers)))
         mart_rows = refresh_marts(lake)
         if database is not None:
             for mart, table in SERVING_TABLES.items():

@@ -30,7 +30,7 @@ def validate_gold(lake: Lake) -> dict[str, DataFrame]:
 def reconcile_layers(lake: Lake) -> DataFrame:
     """Account for every Bronze row by pickup date, taking each layer's figures from its own table."""
     tables = (lake.bronze_trips, lake.silver_trips, lake.quarantine_trips, lake.mart("daily_revenue_by_zone"))
-    return reconciliation.by_pickup_date(*(table.read() for table in tables))
+    return reconciliation.by_pickup_date(*(table.read_finished() for table in tables))
 
 
 def export_dashboard(lake: Lake, folder: str) -> dict[str, str]:

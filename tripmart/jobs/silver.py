@@ -5,7 +5,6 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tripmart import schemas
-from tripmart.functions.text import one_of
 from tripmart.jobs.run import Run, stage
 from tripmart.operators.quality import TRIP_RULES, Rules, rejected_rows
 from tripmart.operators.trips import to_silver
@@ -74,13 +73,14 @@ def run_silver(
     lacks, and does nothing if there are none. If ``strict``, unclassified rows are quarantined too.
     """
     check_mode(mode)
-    bronze = lake.bronze_trips.read_finished()
     batch_ids = lake.bronze_trips.finished()
-    if mode == "append":
+    if mode == "overwrite":
+        bronze = lake.bronze_trips.read_finished()
+    else:
         batch_ids -= validated_batches(lake)
+        bronze = lake.bronze_trips.read_batches(batch_ids)
         if not batch_ids:
             return {}
-        bronze = bronze.where(one_of("batch_id", batch_ids))
     with stage(lake, run or Run.new(), "silver_transform", "silver_duration_seconds") as readings:
         readings.update(store_validated(lake, bronze, stored_zones(lake), mode, batch_ids, rules, strict))
     return readings

@@ -56,8 +56,8 @@ def distinct_routes(sketches: DataFrame) -> DataFrame:
 def heavy_routes(trips: DataFrame, min_share: float = 0.0002) -> DataFrame:
     """The combinations of route and pickup hour that carry at least ``min_share`` of all trips with a route.
 
-    The counts are exact: there are only so many zones and hours, so counting them all takes one scan and
-    shuffles no more than a sketch of the same accuracy would.
+    The counts are exact. There are only so many zones and hours, so counting them all takes one scan, and a
+    task shuffles at most one row for each, however many trips it read.
     """
     items = trips.where(HAS_ROUTE).groupBy(*ROUTE_IDS, "pickup_hour").agg(expr("count(*) AS estimated_trips"))
     all_trips = items.selectExpr("sum(estimated_trips)").scalar()

@@ -16,6 +16,7 @@ def _columns(*bases: T.StructType, **types: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in types.items()])
 
 
+# The 19 columns of a delivered file, in its order and in lower case.
 DELIVERED_TRIPS = _columns(
     vendorid=BIGINT,
     tpep_pickup_datetime=WALL_CLOCK,
@@ -47,6 +48,7 @@ AUDIT = _columns(ingested_at=WALL_CLOCK, source_file=STRING, batch_id=STRING)
 BRONZE_TRIPS = _columns(DELIVERED_TRIPS, AUDIT)
 BRONZE_ZONES = _columns(ZONES, AUDIT)
 
+# The 33 columns of Silver, in the order that its readers expect.
 SILVER_TRIPS = _columns(
     vendor_id=BIGINT,
     rate_code_id=INT,

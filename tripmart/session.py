@@ -1,5 +1,6 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,31 +26,50 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_open_writes: list[SparkSession] = []
+_open_writes_lock = threading.Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Master and sizing come from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def prefer_unsorted_writes(spark: SparkSession) -> None:
-    """Let a task keep a file open for each of its few partitions, unless the session says otherwise.
-
-    By default Spark sorts all of a task's rows by partition first, which for whole trips means spilling.
-    """
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "20")
-
-
 @contextmanager
 def setting_changed(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one SQL setting of the session for the length of the block."""
-    previous = spark.conf.get(key)
+    previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """In the block, a task keeps a file open for each of its few partitions, unless the session says otherwise.
+
+    By default Spark sorts all of a task's rows by partition first, which for whole trips means spilling.
+    Blocks may overlap in several threads; the last to end puts the session back as it was.
+    """
+    with _open_writes_lock:
+        ours = spark in _open_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if ours:
+            _open_writes.append(spark)
+            spark.conf.set(_OPEN_FILES_SETTING, "20")
+    try:
+        yield
+    finally:
+        with _open_writes_lock:
+            if ours:
+                _open_writes.remove(spark)
+                if spark not in _open_writes:
+                    spark.conf.unset(_OPEN_FILES_SETTING)
 
 
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.session import prefer_unsorted_writes
+from tripmart.session import unsorted_writes
 from tripmart.sources import files, scratch
 from tripmart.sources.landing import CSV_FORMAT, ZONE_FILE, Landing
 
@@ -25,8 +25,8 @@ class Replay:
     def add(self, rows: DataFrame) -> None:
         """Write one Parquet delivery per ``source_file``, holding the other columns. No row is shuffled."""
         staged = f"{self._folder}/{uuid.uuid4().hex}"
-        prefer_unsorted_writes(self._spark)
-        rows.write.partitionBy("source_file").parquet(staged)
+        with unsorted_writes(self._spark):
+            rows.write.partitionBy("source_file").parquet(staged)
         for partition in files.find(self._spark, staged, "source_file=*"):
             name = unquote(partition.partition("=")[2])
             if "/" in name or not name.endswith(".parquet"):

@@ -7,7 +7,7 @@ under ``_finished/`` for each batch that was written completely. An overwrite st
 
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.text import one_of
 from tripmart.schemas import SchemaError
-from tripmart.session import prefer_unsorted_writes
+from tripmart.session import unsorted_writes
 from tripmart.sources import files
 from tripmart.sources.inputs import literal_rows
 
@@ -36,6 +36,10 @@ def check_mode(mode: str) -> None:
         raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
 
 
+def _value_of(partition_folder: str) -> str:
+    return unquote(partition_folder.partition("=")[2])
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table at ``path``. Every write returns the number of rows it wrote."""
@@ -75,27 +79,29 @@ class Table:
         schema = self.schema()
         return self.spark.read.schema(schema).parquet(files.escape_glob(self.path)).to(schema)
 
-    def read_partitions(self, values: Iterable[int]) -> DataFrame:
-        """The rows with one of these numbers in the first partition column. No other folder is listed."""
-        schema = self.schema()
-        wanted = {f"{self.partition_by[0]}={value}" for value in values}
-        present = wanted.intersection(files.find(self.spark, self.path, "*=*"))
-        if not present:
+    def read_partitions(self, values: Iterable[int | str]) -> DataFrame:
+        """The rows with one of these values in the first partition column. No other folder's files are listed."""
+        schema, wanted = self.schema(), set(map(str, values))
+        names = [name for name in files.find(self.spark, self.path, "*=*") if _value_of(name) in wanted]
+        if not names:
             return literal_rows(self.spark, [], schema)
-        folders = [files.escape_glob(f"{self.path}/{name}") for name in sorted(present)]
+        folders = [files.escape_glob(f"{self.path}/{name}") for name in names]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).to(schema)
 
+    def read_batches(self, batch_ids: Collection[str]) -> DataFrame:
+        """The rows of these batches, found without listing the rest of a table that batch jobs wrote."""
+        if self._is_streamed():
+            return self.read().where(one_of("batch_id", batch_ids))
+        return self.read_partitions(batch_ids)
+
     def partitions(self) -> set[tuple[str, ...]]:
         """The values of the partition columns, as text, of every stored partition. No row is read."""
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
-        return {
-            tuple(unquote(level.partition("=")[2]) for level in folder.split("/"))
-            for folder in files.find(self.spark, self.path, pattern)
-        }
+        return {tuple(map(_value_of, folder.split("/"))) for folder in files.find(self.spark, self.path, pattern)}
 
     def batches(self) -> set[str]:
         """The batches that have rows here, finished or not, if the table is partitioned by ``batch_id``."""
-        return {unquote(name.partition("=")[2]) for name in files.find(self.spark, self.path, "batch_id=*")}
+        return {_value_of(name) for name in files.find(self.spark, self.path, "batch_id=*")}
 
     def read_finished(self) -> DataFrame:
         """The current contents, without the rows of batches whose write was cut short."""
@@ -188,9 +194,13 @@ class Table:
                 nothing=literal_rows(self.spark, [], target.drop(*fixed).schema),
             )
 
+    def _is_streamed(self) -> bool:
+        """Whether a file sink writes this table, so that only its log says which files count."""
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def _writable_schema(self) -> StructType:
         """The stored schema, if a partial write would leave the table consistent."""
-        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+        if self._is_streamed():
             raise ValueError(f"{self.path} is written by a stream, whose readers would not see this change")
         stored_by = {name.partition("=")[0] for name in files.find(self.spark, self.path, "*=*")}
         unpartitioned = bool(files.find(self.spark, self.path, "*.parquet"))
@@ -213,8 +223,8 @@ class Table:
         return rows.to(schema)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> int:
-        prefer_unsorted_writes(rows.sparkSession)
         counter = Observation()
         writer = rows.observe(counter, expr("count(*) AS written")).write.mode(mode).options(**options)
-        writer.parquet(self.path, partitionBy=list(self.partition_by) or None)
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(self.path, partitionBy=list(self.partition_by) or None)
         return counter.get["written"]

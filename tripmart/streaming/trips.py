@@ -11,7 +11,7 @@ from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.quality import TRIP_RULES, Rules, rejected_rows
 from tripmart.operators.trips import to_silver, valid_trips
 from tripmart.operators.zones import with_places
-from tripmart.session import in_parallel
+from tripmart.session import in_parallel, unsorted_writes
 from tripmart.sources.lake import Lake
 from tripmart.sources.landing import Landing
 from tripmart.sources.tables import Table
@@ -40,7 +40,8 @@ class BronzeStream:
         rows = run.stamp(trips)
         self.table.create_if_missing(rows.schema)
         writer = rows.writeStream.format("parquet").partitionBy(*self.table.partition_by)
-        return start(writer.option("path", self.table.path), self._progress, interval)
+        with unsorted_writes(rows.sparkSession):
+            return start(writer.option("path", self.table.path), self._progress, interval)
 
     def consume(self, trips: DataFrame, run: Run, interval: str | None = None) -> None:
         """Run the stream until it stops, and then release the batches that it has written to the Silver stage."""
