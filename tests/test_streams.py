@@ -19,6 +19,7 @@ from tripmart.plans.sql import request_windows
 from tripmart.sources.landing import Landing
 from tripmart.streaming import requests, trips
 from tripmart.streaming.gauges import StageHealthStream
+from tripmart.streaming.shipping import LogLagStream
 
 
 class Feed:
@@ -32,7 +33,9 @@ class Feed:
         if landed:
             self.files += 1
             rows.deliver(self.folder, f"{self.files}.parquet", list(landed), self.schema)
-        self.start(self.landing.stream(self.schema)).awaitTermination()
+        query = self.start(self.landing.stream(self.schema))
+        query.awaitTermination()
+        return query
 
     def until_stopped_after(self, method, table, *landed):
         with failing_at(method, table, OSError, after=True), pytest.raises(StreamingQueryException):
@@ -155,6 +158,32 @@ def test_fast_requests_that_are_logged_late_withdraw_an_alert(lake, feeding):
     assert stream.read().count() == 0
 
 
+def test_log_lag_windows_grow_across_restarts_and_leave_the_state_once_closed(lake, feeding):
+    stream = LogLagStream(lake, disorder="10 minutes")
+    feed = feeding(schemas.API_REQUESTS, stream.start)
+    feed(rows.request(1, 0, delay=2))
+    feed(rows.request(2, -900, delay=1000), rows.request(3, 0) | {"ts": None})
+    query = feed(rows.request(4, 7200))
+    assert sorted(tuples(stream.read())) == [(after(300), 3, 1, 1, 501, 1000), (after(7500), 1, 0, 0, 1, 1)]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
+def test_a_polling_stream_picks_up_files_as_they_land(spark, lake, tmp_path):
+    folder, stream = tmp_path / "log", requests.ErrorRateStream(lake)
+    folder.mkdir()
+    query = stream.start(Landing(spark, str(folder)).stream(schemas.API_REQUESTS), interval="100 milliseconds")
+    try:
+        for number, status in enumerate([200, 500]):
+            rows.deliver(folder, "next.tmp", [rows.request(number, 0, status=status)], schemas.API_REQUESTS)
+            (folder / "next.tmp").rename(folder / f"{number}.parquet")
+            # The first call may be answered by a poll that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert set(tuples(stream.read().select("requests", "errors"))) == {(number + 1, number)}
+    finally:
+        query.stop()
+
+
 def test_streamed_quantiles_are_close_in_rank(spark, any_dir):
     statement = f"""WITH {request_windows(300, "logged_at <= ts + INTERVAL 10 MINUTE AND isfinite(duration_seconds)")}
                     SELECT window_end, handler, list_sort(list(duration_seconds)) FROM windowed GROUP BY ALL"""

@@ -23,6 +23,7 @@ from tripmart.sources.serving import URL_VARIABLE, ServingDatabase
 from tripmart.sources.tables import WRITE_MODES
 from tripmart.streaming import requests, trips
 from tripmart.streaming.gauges import StageHealthStream
+from tripmart.streaming.shipping import LogLagStream
 
 QUERIES = {
     name: query
@@ -31,7 +32,7 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 REQUEST_STREAMS = {kind.name: kind for kind in requests.RequestStream.__subclasses__()}
-STREAMS = ["bronze", "silver", "daily_revenue", "distinct_trips", "stage_health", *REQUEST_STREAMS]
+STREAMS = ["bronze", "silver", "daily_revenue", "distinct_trips", "stage_health", "log_lag", *REQUEST_STREAMS]
 
 OPTIONS = {
     "--root": {"required": True, "help": "storage root of the lake: a folder, or an hdfs:// or s3a:// URI"},
@@ -252,6 +253,8 @@ def _stream(call: Invocation) -> None:
             query = trips.DistinctTripStream(lake).start(trips.delivered_trips(landing), interval)
         case "stage_health":
             query = StageHealthStream(lake).start(landing.stream(schemas.STAGE_GAUGES), interval)
+        case "log_lag":
+            query = LogLagStream(lake).start(landing.stream(schemas.API_REQUESTS), interval)
         case name:
             query = REQUEST_STREAMS[name](lake).start(landing.stream(schemas.API_REQUESTS), interval)
     query.awaitTermination()
