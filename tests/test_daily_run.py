@@ -114,13 +114,16 @@ def test_an_empty_landing_folder_does_not_wipe_the_lake(spark, lake, tmp_path):
     assert lake.bronze_trips.read().count() == 4
 
 
-def test_deliveries_of_an_abandoned_batch_are_loaded_by_the_next(lake):
+def test_deliveries_of_an_abandoned_batch_are_loaded_by_the_next_and_not_again_if_it_resumes(lake):
     with failing_at("mark_finished", "bronze_trips"), pytest.raises(Killed):
         lakes.load(lake, 1, FIRST)
     lakes.load(lake, 2, {})
     assert tuples(lake.silver_trips.read().groupBy("batch_id").count()) == [(rows.run(2).batch_id, 2)]
     assert lake.bronze_trips.read_finished().count() == 4
 
+    lakes.load(lake, 1, {})
+    assert (lake.bronze_trips.read().count(), lake.silver_trips.read().count()) == (4, 2)
+
 
 @pytest.mark.usefixtures("first_load")
 def test_a_run_with_nothing_new_succeeds_and_a_changed_file_is_not_reloaded(lake):

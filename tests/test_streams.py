@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -113,6 +114,17 @@ def test_a_trip_is_passed_on_once_however_late_its_copy_comes(spark, lake, feedi
     assert_same_rows(stream.read(), rows.frame(spark, early + later + latest).drop("source_file"))
 
 
+def test_a_stream_that_lost_its_progress_does_not_write_over_its_earlier_batches(lake, feeding):
+    stream = trips.DistinctTripStream(lake)
+    feed = feeding(schemas.DELIVERED_TRIPS, stream.start)
+    feed(rows.trip())
+    progress = Path(lake.progress_folder("distinct_trips"))
+    progress.rename(progress.with_name("mislaid"))
+    with pytest.raises(FileNotFoundError, match="progress"):
+        feed(rows.trip(3))
+    assert stream.read().count() == 1
+
+
 def test_an_older_push_never_replaces_a_newer_one(lake, feeding):
     def push(site, second, value):
         values = ("run", site, after(second), "silver_transform", "silver_invalid_rate_pct", value)

@@ -61,6 +61,7 @@ class DurationModel:
             .groupBy(*EFFECTS)
             .agg(expr("array(count(*), sum(x), sum(x * x)) AS moments"), expr("array(sum(y), sum(x * y)) AS targets"))
         )
+        # Every term of the model is x to the power 0 or 1, so a product of two terms is one of the moments.
         levels = ", ".join(f"'{name}', {name}, 0" for name in EFFECTS)
         terms = f"stack({len(EFFECTS) + 2}, 'intercept', 0L, 0, 'log_miles', 0L, 1, {levels})"
         equations = (
@@ -101,6 +102,7 @@ class DurationModel:
 
 
 def _solve(equations: DataFrame, penalty: float) -> dict[tuple[str, int], float]:
+    """Solve the normal equations, given as one row per non-zero entry of their matrix."""
     entries = equations.limit(MAX_LEVELS**2 + 1).toArrow().to_pylist()
     terms = sorted({(entry["effect"], entry["level"]) for entry in entries})
     if len(terms) > MAX_LEVELS or len(entries) > MAX_LEVELS**2:
@@ -111,5 +113,6 @@ def _solve(equations: DataFrame, penalty: float) -> dict[tuple[str, int], float]
     for entry in entries:
         row = position[entry["effect"], entry["level"]]
         gram[row, position[entry["other_effect"], entry["other_level"]]] += entry["product"]
-        targets[row] = entry["target"] if entry["other_effect"] == "intercept" else targets[row]
+        if entry["other_effect"] == "intercept":
+            targets[row] = entry["target"]
     return dict(zip(terms, numpy.linalg.solve(gram, targets).tolist(), strict=True))

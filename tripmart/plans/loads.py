@@ -1,8 +1,10 @@
 """The loading, publishing and reporting jobs, each run on a new lake and read back from what it stored."""
 
+from collections.abc import Collection
+from contextlib import suppress
 from dataclasses import replace
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
@@ -25,9 +27,11 @@ from tripmart.plans.sql import AUDIT_COLUMNS, IS_VALID, LAYERS, REASON
 from tripmart.plans.steps import AUDIT_COLUMNS_SQL, SILVER_PROJECTION_SQL
 from tripmart.sources import scratch
 from tripmart.sources.inputs import read_input
+from tripmart.sources.lake import Lake
 from tripmart.sources.landing import Landing
 from tripmart.sources.replay import land_zones, replay
 from tripmart.sources.serving import ServingDatabase
+from tripmart.sources.tables import Table
 
 
 def bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +122,49 @@ UNION ALL SELECT 'quarantine_trips', count(*) FROM raw_trips WHERE NOT {IS_VALID
 """
 
 
+class _Stopped(BaseException):
+    """Ends a run as the death of its process would: no retry catches it."""
+
+
+class _StoppingTable(Table):
+    def write_batches(self, rows: DataFrame, mode: str, batch_ids: Collection[str]) -> int:
+        raise _Stopped
+
+
+class _LakeThatStopsInSilver(Lake):
+    """A view of a lake in which a run writes Quarantine, but stops instead of writing Silver."""
+
+    @property
+    def silver_trips(self) -> Table:
+        table = super().silver_trips
+        return _StoppingTable(table.spark, table.path, table.partition_by)
+
+
+def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a recovery: stop an appending run inside the Silver stage, and start it again twice.
+
+    Returns what each layer then holds of each delivery, which is what an undisturbed run would leave.
+    """
+    lake = common.new_lake(spark)
+    with common.full_landing(spark, data_dir) as landing:
+        attempt = partial(run_daily, landing=landing, mode="append", run=NIGHTLY_RUN, retry_delay_seconds=0)
+        with suppress(_Stopped):
+            attempt(_LakeThatStopsInSilver(spark, lake.root))
+        if lake.silver_trips.exists() or not lake.quarantine_trips.exists():
+            raise RuntimeError("the first attempt did not stop between the Silver stage's two writes")
+        attempt(lake)
+        attempt(lake)
+    return reconciliation.by_delivery(lake.bronze_trips.read(), lake.silver_trips.read(), lake.quarantine_trips.read())
+
+
+DAILY_RUN_RESTART_SQL = f"""
+WITH {LAYERS}
+SELECT source_file, count(*) AS bronze_rows, count(*) FILTER (valid) AS silver_rows, count(reason) AS quarantine_rows,
+       coalesce(sum(total_amount) FILTER (valid), 0) AS silver_revenue
+FROM judged GROUP BY source_file
+"""
+
+
 def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine gauges that a daily run records, on a clock by which its stages take 120, 600 and 240 seconds."""
     starts_and_ends = iter([0, 120, 120, 720, 720, 960])

@@ -59,14 +59,18 @@ class Landing:
         return schemas.conform(trips, StructType([*schemas.RAW_TRIPS, *extras]), f"deliveries in {self.path}")
 
     def stream(self, schema: StructType, max_batch_bytes: int = MAX_MICRO_BATCH_BYTES) -> DataFrame:
-        """The deliveries as a stream with ``source_file``. A backlog is consumed in batches of bounded size."""
+        """The deliveries as a stream, which consumes a backlog in batches of bounded size.
+
+        Rows get the ``source_file`` that they were read from, unless they carry one of their own.
+        """
         reader = self.spark.readStream.schema(schema).options(
             recursiveFileLookup="true",
             maxBytesPerTrigger=max_batch_bytes,
             # By default Spark skips files a week older than the newest, as a copied late delivery may be.
             maxFileAge="36500d",
         )
-        return self._with_source_file(reader.parquet(f"{files.escape_glob(self.path)}/*.parquet"))
+        rows = reader.parquet(f"{files.escape_glob(self.path)}/*.parquet")
+        return rows if "source_file" in schema.names else self._with_source_file(rows)
 
     def read_zones(self, name: str = ZONE_FILE) -> DataFrame:
         """The lookup CSV, with ``source_file``. Columns are found by the header, in any order and case.

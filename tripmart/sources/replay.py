@@ -22,12 +22,12 @@ class Replay:
         self._landed: set[str] = set()
         files.make_folder(spark, self.landing.path)
 
-    def add(self, rows: DataFrame) -> None:
-        """Write one Parquet delivery per ``source_file``, holding the other columns. No row is shuffled."""
+    def add(self, rows: DataFrame, name_column: str = "source_file") -> None:
+        """Write one Parquet delivery per value of ``name_column``, holding the other columns. No row is shuffled."""
         staged = f"{self._folder}/{uuid.uuid4().hex}"
         with unsorted_writes(self._spark):
-            rows.write.partitionBy("source_file").parquet(staged)
-        for partition in files.find(self._spark, staged, "source_file=*"):
+            rows.write.partitionBy(name_column).parquet(staged)
+        for partition in files.find(self._spark, staged, f"{name_column}=*"):
             name = unquote(partition.partition("=")[2])
             if "/" in name or not name.endswith(".parquet"):
                 raise ValueError(f"{name!r} is not the base name of a Parquet delivery")
@@ -46,19 +46,13 @@ class Replay:
             self._landed.add(name)
         return self.landing
 
-    def waves(self, count: int) -> Iterator[Landing]:
-        """Land the waiting deliveries in name order, in ``count`` even groups, pausing after each."""
-        names = sorted(self._waiting)
-        for wave in range(count):
-            yield self.land(names[wave * len(names) // count : (wave + 1) * len(names) // count])
-
 
 @contextmanager
-def replay(rows: DataFrame) -> Iterator[Replay]:
+def replay(rows: DataFrame, name_column: str = "source_file") -> Iterator[Replay]:
     """A replay in which the deliveries of ``rows`` are waiting. Its folder is gone when the block ends."""
     with scratch.temporary_folder(rows.sparkSession, "replay") as folder:
         feed = Replay(rows.sparkSession, folder)
-        feed.add(rows)
+        feed.add(rows, name_column)
         yield feed
 
 

@@ -125,10 +125,15 @@ class Table:
         check_mode(mode)
         return self.overwrite(rows) if mode == "overwrite" else self.append(rows)
 
-    def write_batches(self, rows: DataFrame, mode: str, batch_ids: Iterable[str]) -> int:
-        """Write all rows of these batches and mark them finished. Appending a batch again replaces it."""
+    def write_batches(self, rows: DataFrame, mode: str, batch_ids: Collection[str]) -> int:
+        """Write all rows of these batches and mark them finished. Nothing that a stopped attempt wrote remains."""
         check_mode(mode)
-        written = self.overwrite(rows) if mode == "overwrite" else self.replace_partitions(rows)
+        if mode == "append" and self.exists():
+            stopped = self.batches().intersection(batch_ids) - self.finished()
+            self.clear_partitions((batch_id,) for batch_id in stopped)
+            written = self.replace_partitions(rows)
+        else:
+            written = self.overwrite(rows)
         self.mark_finished(batch_ids)
         return written
 

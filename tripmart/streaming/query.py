@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmart.operators.joins import not_matching
 from tripmart.session import setting_changed
+from tripmart.sources import files
 from tripmart.sources.scratch import checkpoint
 from tripmart.sources.tables import Table
 
@@ -17,6 +18,13 @@ def start(writer: DataStreamWriter, progress_folder: str, interval: str | None)
     return writer.option("checkpointLocation", progress_folder).start()
 
 
+def check_resumable(progress_folder: str, *tables: Table) -> None:
+    """Refuse to start afresh on tables that hold micro-batches, whose numbers would be used again."""
+    for table in tables:
+        if not files.exists(table.spark, progress_folder) and table.partitions():
+            raise FileNotFoundError(f"{table.path} holds streamed rows, but there is no progress at {progress_folder}")
+
+
 def partition_numbers(rows: DataFrame, formula: str) -> list[int]:
     """The partitions that ``rows`` fall in, where ``formula`` gives a row's partition number or numbers."""
     return [row[0] for row in rows.selectExpr(formula).distinct().collect()]

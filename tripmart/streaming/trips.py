@@ -16,7 +16,7 @@ from tripmart.sources.lake import Lake
 from tripmart.sources.landing import Landing
 from tripmart.sources.tables import Table
 from tripmart.streaming.arrivals import PERIOD_AND_BATCH, FirstArrivals
-from tripmart.streaming.query import Upsert, start
+from tripmart.streaming.query import Upsert, check_resumable, start
 
 WEEK_SECONDS = 7 * 86400
 
@@ -65,6 +65,7 @@ class SilverStream:
 
     def start(self, trips: DataFrame, zones: DataFrame, run: Run, interval: str | None = None) -> StreamingQuery:
         """Consume raw ``trips`` under the batch id of ``run``, naming them from ``zones``."""
+        check_resumable(self._progress, self.silver, self.quarantine)
         valid, rejects = self._split(trips, 0, zones, run)
         self.silver.create_if_missing(valid.schema)
         self.quarantine.create_if_missing(rejects.schema)
@@ -124,6 +125,7 @@ class DistinctTripStream:
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume raw ``trips``. Copies are equal in all delivered columns, whichever delivery holds them."""
+        check_resumable(self._progress, self.trips.table)
         trips = trips.drop("source_file")
         self.trips.create_for(trips)
         return start(trips.writeStream.foreachBatch(self.store), self._progress, interval)
