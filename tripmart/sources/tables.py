@@ -155,8 +155,11 @@ class Table:
         for name in files.find(self.spark, self.path, "*"):
             if not name.startswith(("_", ".", "part-")) and "=" not in name:
                 raise FileExistsError(f"{self.path} holds '{name}', which is not part of a table")
-        written = self._save(rows, "overwrite", partitionOverwriteMode="static")
+        # The success marker waits for the schema, so that a stop between the two leaves no table without one.
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        written = self._save(rows, "overwrite", **options)
         self.declare(rows.schema)
+        files.write_text(self.spark, f"{self.path}/_SUCCESS", "")
         return written
 
     def append(self, rows: DataFrame) -> int:
