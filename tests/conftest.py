@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         "tripmart-tests",
         {
             "spark.master": "local[*,2]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
