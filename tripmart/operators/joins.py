@@ -10,8 +10,12 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether flat ``rows`` are few and small enough for every executor to hold. Measuring computes them once."""
+    """Whether ``rows`` are few and small enough for every executor to hold. Measuring computes them once.
+
+    Columns must be single values or arrays of numbers.
+    """
     lengths = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lengths += [f"coalesce(8L * array_size({name}), 0)" for name, kind in rows.dtypes if kind.startswith("array<")]
     width = " + ".join([f"{8 * len(rows.columns)}L", *lengths])
     count, size = rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)").first()
     return count <= max_rows and size <= MAX_BROADCAST_BYTES
