@@ -4,16 +4,21 @@ Expectation-maximisation (Dawid and Skene, 1979) estimates how often each rule i
 documents, from the agreement between rules and without labels. A document is then judged by its posterior
 probability of being good, so it survives the objection of a rule that is often wrong.
 
+Bad documents are modelled as several kinds. With a single kind the fit settles on one sort of junk, and the rules
+that have nothing against another sort then outvote those that do.
+
 Texts are read once, by Spark's built-in functions alone.
 """
 
-import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.numbers import double
 from tripmart.llm.corpus import stored
 
 MAX_RULES = 10
@@ -115,58 +120,75 @@ def text_signals(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and for each rule the shares of its votes on good and on bad ones that are right."""
-
-    prior: float
-    accuracies: tuple[tuple[float, float], ...]
-
-    def _evidence(self) -> list[tuple[float, float, float]]:
-        """What each rule's votes -1, 0 and +1 add to the log odds of being good."""
-        return [(math.log((1 - good) / bad), 0.0, math.log(good / (1 - bad))) for good, bad in self.accuracies]
-
-    def posteriors(self, patterns: Sequence[Sequence[int]]) -> list[float]:
-        """The probability of being good, for each pattern of votes."""
-        evidence, prior_odds = self._evidence(), self.prior / (1 - self.prior)
-        added = (sum(adds[vote + 1] for adds, vote in zip(evidence, votes)) for votes in patterns)
-        return [1 / (1 + math.exp(-total) / prior_odds) for total in added]
-
-    def posterior_column(self, votes: Column) -> Column:
-        """The same for an array column of votes."""
-        added = (F.lit(list(adds))[votes[rule] + 1] for rule, adds in enumerate(self._evidence()))
-        return 1 / (1 + F.exp(-sum(added, F.lit(math.log(self.prior / (1 - self.prior))))))
-
-
-def _maximise(patterns: list[list[int]], counts: list[int], posteriors: list[float], n_rules: int) -> LabelModel:
-    """The likeliest model, given who is how likely good. Two right votes and one wrong are assumed beforehand."""
-    good = [count * posterior for count, posterior in zip(counts, posteriors)]
-    bad = [count - weight for count, weight in zip(counts, good)]
-
-    def accuracy(rule: int, weights: list[float], right_vote: int) -> float:
-        right = sum(weight for votes, weight in zip(patterns, weights) if votes[rule] == right_vote)
-        cast = sum(weight for votes, weight in zip(patterns, weights) if votes[rule])
-        return (right + 2) / (cast + 3)
-
-    on_good = [accuracy(rule, good, 1) for rule in range(n_rules)]
-    # A rule may turn out useless, but its objection never counts in a document's favour.
-    on_bad = [max(accuracy(rule, bad, -1), 1 - on_good[rule]) for rule in range(n_rules)]
-    return LabelModel((sum(good) + 2) / (sum(counts) + 3), tuple(zip(on_good, on_bad)))
+    """Each class's share of the corpus, and by class and rule the share of votes that are objections.
 
+    Class 0 is the good documents, and the others are kinds of bad ones.
+    """
 
-def fit_label_model(voted: DataFrame, n_rules: int, max_iterations: int = 200, tolerance: float = 1e-7) -> LabelModel:
-    """Fit the model to the ``votes`` of all rows, starting from the verdict that any objection makes a row bad.
+    priors: np.ndarray
+    objection_rates: np.ndarray
+
+    @classmethod
+    def likeliest(cls, patterns: np.ndarray, members: np.ndarray) -> "LabelModel":
+        """The model for these documents per pattern of votes and class, with half a vote each way assumed."""
+        sizes = members.sum(axis=0) + 0.5
+        return cls(sizes / sizes.sum(), (members.T @ (patterns < 0) + 0.5) / (members.T @ (patterns != 0) + 1))
+
+    def accuracies(self) -> np.ndarray:
+        """For each rule, the shares of its votes that are right on good and on bad documents."""
+        on_bad = self.priors[1:] @ self.objection_rates[1:] / (self.priors[1:].sum() or 1)
+        return np.column_stack((1 - self.objection_rates[0], on_bad))
+
+    def _log_likelihoods(self) -> np.ndarray:
+        """By class, rule and vote: -1, 0 and +1. An abstention is no evidence."""
+        rates = self.objection_rates
+        return np.stack((np.log(rates), np.zeros_like(rates), np.log1p(-rates)), axis=2)
+
+    def posteriors(self, patterns: np.ndarray) -> np.ndarray:
+        """The probability of each class, for each pattern of votes."""
+        votes = self._log_likelihoods()[:, np.arange(patterns.shape[1]), patterns + 1]
+        joint = self.priors * np.exp(votes.sum(axis=2).T)
+        return joint / joint.sum(axis=1, keepdims=True)
+
+    def probability_good(self, votes: str) -> Column:
+        """The probability of class 0, for an array column of votes."""
+        joint = []
+        for prior, by_rule in zip(self.priors, self._log_likelihoods()):
+            terms = (f"array({', '.join(map(double, logs))})[{votes}[{rule}] + 1]" for rule, logs in enumerate(by_rule))
+            joint.append(f"{double(prior)} * exp({' + '.join(terms)})")
+        return F.expr(f"{joint[0]} / ({' + '.join(joint)})")
+
+
+def _first_guess(patterns: np.ndarray, counts: np.ndarray, max_kinds: int) -> np.ndarray:
+    """Take a pattern as bad if two rules object, and as the nearest of the commonest such sets of objections."""
+    objections, frequency = [frozenset(np.flatnonzero(votes < 0).tolist()) for votes in patterns], Counter()
+    for objecting, count in zip(objections, counts):
+        frequency[objecting] += count
+    kinds: list[frozenset[int]] = []
+    for objecting, _ in frequency.most_common():
+        if len(objecting) > 1 and len(kinds) < max_kinds and all(len(objecting ^ kind) > 1 for kind in kinds):
+            kinds.append(objecting)
+    classes = [1 + np.argmin([len(own ^ kind) for kind in kinds]) if len(own) > 1 else 0 for own in objections]
+    return np.eye(1 + len(kinds))[classes]
+
+
+def fit_label_model(
+    voted: DataFrame, n_rules: int, max_kinds: int = 4, max_iterations: int = 500, tolerance: float = 1e-7
+) -> LabelModel:
+    """Fit the model to the ``votes`` of all rows, with up to ``max_kinds`` of bad documents.
 
     Spark counts the rows per pattern of votes, which is all that the fit needs: at most ``3 ** MAX_RULES`` numbers.
     """
-    if not 0 < n_rules <= MAX_RULES:
-        raise ValueError(f"there must be between 1 and {MAX_RULES} rules")
-    tally = sorted(voted.groupBy("votes").count().collect())
-    patterns, counts = [votes for votes, _ in tally], [count for _, count in tally]
-    posteriors = [float(-1 not in votes) for votes in patterns]
-    model = _maximise(patterns, counts, posteriors, n_rules)
+    if not 1 < n_rules <= MAX_RULES:
+        raise ValueError(f"there must be between 2 and {MAX_RULES} rules")
+    tally = sorted([*votes, count] for votes, count in voted.groupBy("votes").count().collect())
+    patterns, counts = np.hsplit(np.array(tally, np.int64).reshape(-1, n_rules + 1), [n_rules])
+    posteriors = _first_guess(patterns, counts.ravel(), max_kinds)
+    model = LabelModel.likeliest(patterns, counts * posteriors)
     for _ in range(max_iterations):
         previous, posteriors = posteriors, model.posteriors(patterns)
-        model = _maximise(patterns, counts, posteriors, n_rules)
-        if all(abs(new - old) < tolerance for new, old in zip(posteriors, previous)):
+        model = LabelModel.likeliest(patterns, counts * posteriors)
+        if np.allclose(posteriors, previous, rtol=0, atol=tolerance):
             break
     return model
 
@@ -181,7 +203,7 @@ def judge_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabili
     model, names = fit_label_model(voted, len(rules)), F.lit([rule.name for rule in rules])
     return (
         voted.withColumn("objections", F.filter(names, lambda _, rule: F.get("votes", rule) < 0))
-        .withColumn("quality_probability", model.posterior_column(F.col("votes")))
+        .withColumn("quality_probability", model.probability_good("votes"))
         .withColumn("passed", (F.col("n_words") > 0) & (F.col("quality_probability") >= min_probability))
         .drop("votes")
     )
