@@ -76,6 +76,24 @@ def test_a_failed_write_is_not_a_table_and_a_failed_append_changes_nothing(spark
     assert tuples(table.read()) == [("1", "a", 5)]
 
 
+@pytest.mark.parametrize("partition_by", [("batch_id", "part"), (), ("part",)])
+def test_a_failed_overwrite_leaves_the_old_table_and_its_markers(spark, table, partition_by):
+    table.write_batches(batch(spark, ("1", "a", 5), ("2", "a", 6), ("2", "b", 7)), "overwrite", ["1", "2"])
+    successor = Table(spark, table.path, partition_by)
+    failing = spark.range(4).selectExpr("'2' AS batch_id", "'a' AS part", "IF(id < 3, id, raise_error('lost')) AS note")
+    with pytest.raises(Exception, match="lost"):
+        successor.overwrite(failing)
+    assert sorted(tuples(table.read_finished())) == [("1", "a", 5), ("2", "a", 6), ("2", "b", 7)]
+    assert successor.overwrite(batch(spark, ("2", "a", 8), ("3", None, 9))) == 2
+    assert (sorted(tuples(successor.read())), successor.finished()) == ([("2", "a", 8), ("3", None, 9)], set())
+
+
+def test_a_table_is_not_extended_in_another_format(spark, table):
+    table.overwrite(batch(spark, ("1", "a", 5)))
+    with pytest.raises(ValueError, match="orc files"):
+        Table(spark, table.path, table.partition_by, "orc").append(batch(spark, ("2", "a", 5)))
+
+
 def test_tasks_that_die_halfway_through_a_write_neither_lose_nor_double_rows(spark, table):
     def dying_on_the_first_attempt(batches):
         for number, records in enumerate(batches):

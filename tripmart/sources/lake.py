@@ -15,14 +15,15 @@ DELIVERY = ("batch_id", "source_file")
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables under one storage root, which may be any URI that Spark can write to."""
+    """The tables under one storage root, which may be any URI that Spark can write to, all in one format."""
 
     spark: SparkSession
     root: str
+    table_format: str = "parquet"
 
     def table(self, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> Table:
         """Any table of the lake."""
-        return Table(self.spark, f"{self.root.rstrip('/')}/{layer}/{name}", partition_by)
+        return Table(self.spark, f"{self.root.rstrip('/')}/{layer}/{name}", partition_by, self.table_format)
 
     @property
     def bronze_trips(self) -> Table:

@@ -1,29 +1,35 @@
-"""Stored Parquet tables with checked appends and repeatable partition writes.
+"""Stored tables with checked appends and repeatable partition writes.
 
-A table is an ordinary Parquet folder that any engine can read. Two kinds of small file lie beside the
-data: ``_schema.json``, which keeps an empty table readable and lets appends be checked, and one marker
-under ``_finished/`` for each batch that was written completely. An overwrite starts both afresh.
+A table is an ordinary Parquet or ORC folder that any engine can read. Small files lie beside the data:
+``_schema.json``, which keeps an empty table readable and lets appends be checked, and one marker under
+``_finished/`` for each batch that was written completely. An overwrite starts both afresh.
 """
 
 import json
 import logging
+import uuid
 from collections.abc import Collection, Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql.functions import expr, lit
 from pyspark.sql.types import StructType
 
 from tripmart.functions.text import one_of
 from tripmart.schemas import SchemaError
 from tripmart.session import unsorted_writes
-from tripmart.sources import files
+from tripmart.sources import files, scratch
 from tripmart.sources.inputs import literal_rows
 
 log = logging.getLogger(__name__)
 
 WRITE_MODES = ("overwrite", "append")
+TABLE_FORMATS = ("parquet", "orc")
+
+# How Spark names the partition of null and empty values.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(FileNotFoundError):
@@ -42,11 +48,24 @@ def _value_of(partition_folder: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table at ``path``. Every write returns the number of rows it wrote."""
+    """A table at ``path``. Every write returns the number of rows it wrote.
+
+    With ``max_file_rows``, rows that come sorted by partition are cut into files in the order that they have.
+    """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
+    table_format: str = "parquet"
+    max_file_rows: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.table_format not in TABLE_FORMATS:
+            raise ValueError(f"table format must be one of {TABLE_FORMATS}, not {self.table_format!r}")
+
+    @property
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.table_format)
 
     @property
     def _schema_file(self) -> str:
@@ -63,7 +82,7 @@ class Table:
             return StructType.fromJson(json.loads(stored))
         if not self.exists():
             raise MissingTableError(f"no finished table at {self.path}")
-        return self.spark.read.parquet(files.escape_glob(self.path)).schema
+        return self._reader.load(files.escape_glob(self.path)).schema
 
     def declare(self, schema: StructType) -> None:
         """Set the table's columns. Files that lack one of them read as null there."""
@@ -77,7 +96,7 @@ class Table:
     def read(self) -> DataFrame:
         """The current contents."""
         schema = self.schema()
-        return self.spark.read.schema(schema).parquet(files.escape_glob(self.path)).to(schema)
+        return self._reader.schema(schema).load(files.escape_glob(self.path)).to(schema)
 
     def read_partitions(self, values: Iterable[int | str]) -> DataFrame:
         """The rows with one of these values in the first partition column. No other folder's files are listed."""
@@ -86,7 +105,7 @@ class Table:
         if not names:
             return literal_rows(self.spark, [], schema)
         folders = [files.escape_glob(f"{self.path}/{name}") for name in names]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).to(schema)
+        return self._reader.schema(schema).option("basePath", self.path).load(folders).to(schema)
 
     def read_batches(self, batch_ids: Collection[str]) -> DataFrame:
         """The rows of these batches, found without listing the rest of a table that batch jobs wrote."""
@@ -113,12 +132,26 @@ class Table:
 
     def finished(self, step: str = "written") -> set[str]:
         """The batches for which ``step`` is marked as done."""
-        return {unquote(name) for name in files.find(self.spark, f"{self.path}/_finished/{step}", "*")}
+        return {unquote(name) for name in files.find(self.spark, self._marker_folder(step), "*")}
 
     def mark_finished(self, batch_ids: Iterable[str], step: str = "written") -> None:
         """Record that ``step`` need not be done again for these batches."""
+        folder = self._marker_folder(step)
         for batch_id in batch_ids:
-            files.write_text(self.spark, f"{self.path}/_finished/{step}/{quote(batch_id, safe='')}", "")
+            files.write_text(self.spark, f"{folder}/{quote(batch_id, safe='')}", "")
+
+    def steps(self) -> set[str]:
+        """The steps that have ever been marked."""
+        folders = files.find(self.spark, f"{self.path}/_finished", "*/*")
+        return {folder.partition("/")[0].partition("-")[0] for folder in folders}
+
+    def _marker_folder(self, step: str) -> str:
+        """Markers count for one generation of the table, and an overwrite begins another."""
+        return f"{self.path}/_finished/{step}{files.read_text(self.spark, self._generation_file)}"
+
+    @property
+    def _generation_file(self) -> str:
+        return f"{self.path}/_finished/generation"
 
     def write(self, rows: DataFrame, mode: str) -> int:
         """``overwrite`` or ``append``, as ``mode`` says."""
@@ -148,13 +181,41 @@ class Table:
         return rows.withColumns({field.name: lit(None).cast(field.dataType) for field in absent})
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace contents and schema. ``rows`` must not read this table.
+        """Replace contents and schema. All new rows are written before an old one is touched.
 
-        A folder that holds anything but a table is refused, so a mistyped path destroys nothing.
+        So input that can't be read, or a job that fails, leaves the table as it was. A folder that holds
+        anything but a table is refused, so a mistyped path destroys nothing.
         """
+        self._check_folder()
+        if not self.exists():
+            return self.recreate(rows)
+        if self.partition_by and self.has_own_layout() and not self._is_streamed():
+            return self._swap_all_partitions(rows)
+        with scratch.temporary_folder(self.spark, "overwrite") as folder:
+            staged = Table(rows.sparkSession, f"{folder}/rows")
+            staged.recreate(rows)
+            return self.recreate(staged.read())
+
+    def _swap_all_partitions(self, rows: DataFrame) -> int:
+        filled = Observation()
+        values = ", ".join(f"coalesce(nullif(string({name}), ''), '{_NO_VALUE}')" for name in self.partition_by)
+        observed = rows.observe(filled, expr(f"collect_set(array({values})) AS partitions"))
+        written = self._save(observed, "overwrite", partitionOverwriteMode="dynamic")
+        files.write_text(self.spark, self._generation_file, f"-{uuid.uuid4().hex}")
+        self.declare(rows.schema)
+        kept = set(map(tuple, filled.get["partitions"]))
+        leading = {partition[0] for partition in kept}
+        self.clear_partitions({old if old[0] in leading else old[:1] for old in self.partitions() - kept})
+        return written
+
+    def _check_folder(self) -> None:
         for name in files.find(self.spark, self.path, "*"):
             if not name.startswith(("_", ".", "part-")) and "=" not in name:
                 raise FileExistsError(f"{self.path} holds '{name}', which is not part of a table")
+
+    def recreate(self, rows: DataFrame) -> int:
+        """Like ``overwrite`` for a table whose old rows aren't worth keeping: they go first. ``rows`` can't read it."""
+        self._check_folder()
         # The success marker waits for the schema, so that a stop between the two leaves no table without one.
         options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
         written = self._save(rows, "overwrite", **options)
@@ -192,8 +253,8 @@ class Table:
         """Overwrite partitions with no rows. Leading values alone stand for all partitions under them."""
         for values in partitions:
             fixed = dict(zip(self.partition_by, values, strict=False))
-            reader = self.spark.read.schema(self._writable_schema()).option("partitionOverwriteMode", "static")
-            target = reader.parquet(files.escape_glob(self.path))
+            reader = self._reader.schema(self._writable_schema()).option("partitionOverwriteMode", "static")
+            target = reader.load(files.escape_glob(self.path))
             spec = ", ".join(f"{column} = :{column}" if column in fixed else column for column in self.partition_by)
             self.spark.sql(
                 f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
@@ -210,12 +271,21 @@ class Table:
         """The stored schema, if a partial write would leave the table consistent."""
         if self._is_streamed():
             raise ValueError(f"{self.path} is written by a stream, whose readers would not see this change")
-        stored_by = {name.partition("=")[0] for name in files.find(self.spark, self.path, "*=*")}
-        unpartitioned = bool(files.find(self.spark, self.path, "*.parquet"))
-        if stored_by - set(self.partition_by[:1]) or (unpartitioned and self.partition_by):
-            raise ValueError(f"{self.path} is not partitioned by {self.partition_by}; overwrite it first")
+        if not self.has_own_layout():
+            layout = f"partitioned by {self.partition_by} in {self.table_format} files"
+            raise ValueError(f"{self.path} is not {layout}; overwrite it first")
         return self.schema()
 
+    def has_own_layout(self) -> bool:
+        """Whether what is stored has this table's partition columns and format, going by its first partition."""
+        folder = self.path
+        for column in self.partition_by:
+            names = files.find(self.spark, folder, "[!_.]*")
+            if not names or not all(name.startswith(f"{column}=") for name in names):
+                return not names
+            folder = f"{folder}/{names[0]}"
+        return all(name.endswith(f".{self.table_format}") for name in files.find(self.spark, folder, "[!_.]*"))
+
     def _matched(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the stored column order, or a ``SchemaError`` naming the column that differs."""
         schema = self._writable_schema()
@@ -233,6 +303,8 @@ class Table:
     def _save(self, rows: DataFrame, mode: str, **options: str) -> int:
         counter = Observation()
         writer = rows.observe(counter, expr("count(*) AS written")).write.mode(mode).options(**options)
-        with unsorted_writes(rows.sparkSession):
-            writer.parquet(self.path, partitionBy=list(self.partition_by) or None)
+        if self.max_file_rows:
+            writer = writer.option("maxRecordsPerFile", self.max_file_rows)
+        with nullcontext() if self.max_file_rows else unsorted_writes(rows.sparkSession):
+            writer.save(self.path, self.table_format, partitionBy=list(self.partition_by) or None)
         return counter.get["written"]
