@@ -61,6 +61,30 @@ def test_a_missing_or_mistyped_column_fails_before_any_row_is_read(folder, landi
         landing.read_trips()
 
 
+@pytest.mark.parametrize("change", [{"fare_amount": None}, {"fare_amount": None, "fare": (schemas.DOUBLE, 12.0)}])
+def test_a_later_delivery_with_a_missing_or_renamed_column_is_named(folder, landing, lake, change):
+    rows.deliver_zones(folder)
+    deliver_variant(folder, "a.parquet")
+    deliver_variant(folder, "b.parquet", **change)
+    with pytest.raises(schemas.SchemaError, match="b.parquet.*'fare_amount' is missing"):
+        run_bronze(lake, landing)
+    assert not lake.bronze_trips.exists() and not lake.bronze_zones.exists()
+
+
+def test_a_column_that_only_a_later_delivery_has_is_kept(folder, landing):
+    deliver_variant(folder, "a.parquet")
+    deliver_variant(folder, "b.parquet", note=(schemas.STRING, "new"))
+    assert dict(tuples(landing.read_trips().select("source_file", "note"))) == {"a.parquet": None, "b.parquet": "new"}
+
+
+def test_a_delivery_that_spark_would_pass_over_is_named(folder, landing):
+    deliver_variant(folder, "a.parquet")
+    deliver_variant(folder, "_b.parquet")
+    for read in (landing.read_trips, lambda: landing.stream(schemas.DELIVERED_TRIPS)):
+        with pytest.raises(ValueError, match="_b.parquet"):
+            read()
+
+
 def test_drifting_deliveries_share_one_schema(folder, landing):
     deliver_variant(folder, "a.parquet")
     deliver_variant(folder, "b.parquet", str.upper, passenger_count=(schemas.DOUBLE, 2.0), note=(schemas.STRING, "x"))

@@ -9,8 +9,11 @@ from tripmart.session import in_parallel
 from tripmart.sources.drift import read_drifting_trips
 from tripmart.sources.lake import Lake
 from tripmart.sources.landing import Landing
+from tripmart.sources.scratch import checkpoint
 from tripmart.sources.tables import check_mode
 
+ROLLED_BACK = "rolled_back"
+
 
 def load_zones(lake: Lake, zones: DataFrame, run: Run, mode: str = "overwrite") -> int:
     """Store a landed lookup as this run's batch of Bronze zones, and return its number of rows."""
@@ -28,6 +31,12 @@ def load_trips(lake: Lake, trips: DataFrame, run: Run, mode: str = "overwrite",
     return lake.bronze_trips.write_batches(rows, mode, [run.batch_id])
 
 
+def has_lookup(lake: Lake) -> bool:
+    """Whether Bronze holds a whole zone lookup. After a rollback, only a later or earlier load's counts."""
+    stored, undone = lake.bronze_zones.finished(), lake.bronze_zones.finished(ROLLED_BACK)
+    return bool((stored & lake.bronze_trips.finished()) - undone if undone else stored)
+
+
 def new_deliveries(lake: Lake, landing: Landing) -> list[str]:
     """The landed deliveries that no finished batch of Bronze holds. Only folder names are compared."""
     finished = lake.bronze_trips.finished()
@@ -48,13 +57,14 @@ def run_bronze(
     With ``only_new``, an append skips files whose name Bronze already holds, even if their contents have
     changed. That includes the lookup, so changes merged into it stay. With ``evolve``, deliveries may differ
     in the spelling, types and set of their columns. Appending a batch that has finished does nothing.
+    A delivery or lookup that can't be read whole fails the stage before either table changes.
     """
     check_mode(mode)
     if only_new and mode != "append":
         raise ValueError("loading only new deliveries needs append mode")
     run = run or Run.new()
-    lookups = lake.bronze_zones.finished()
-    has_zones = mode == "append" and (run.batch_id in lookups or (only_new and bool(lookups)))
+    stored_by_this_run = run.batch_id in lake.bronze_zones.finished()
+    has_zones = mode == "append" and (stored_by_this_run or (only_new and has_lookup(lake)))
     if has_zones and run.batch_id in lake.bronze_trips.finished():
         return {}
     with stage(lake, run, "bronze_ingestion", "bronze_duration_seconds") as readings:
@@ -62,12 +72,12 @@ def run_bronze(
         if mode == "overwrite" and not names and lake.bronze_trips.batches():
             raise FileNotFoundError(f"{landing.path} holds no deliveries to replace the loaded trips with")
         read_trips = partial(read_drifting_trips, landing, names) if evolve else partial(landing.read_trips, names)
-        if has_zones:
-            writes = [partial(load_trips, lake, read_trips(), run, mode, evolve)]
-        else:
-            trips, zones = in_parallel(lake.spark, read_trips, landing.read_zones)
-            writes = [partial(load_trips, lake, trips, run, mode, evolve), partial(load_zones, lake, zones, run, mode)]
-        readings["bronze_rows_written"] = in_parallel(lake.spark, *writes)[0]
+        trips, zones = in_parallel(
+            lake.spark, read_trips, lambda: None if has_zones else checkpoint(landing.read_zones())
+        )
+        readings["bronze_rows_written"] = load_trips(lake, trips, run, mode, evolve)
+        if zones is not None:
+            load_zones(lake, zones, run, mode)
     return readings
 
 

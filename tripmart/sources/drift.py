@@ -1,16 +1,13 @@
 """Reads deliveries whose column spelling, types and column sets have changed over time."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tripmart import schemas
 from tripmart.functions.text import identifier, literal
-from tripmart.session import in_parallel
-from tripmart.sources import files
 from tripmart.sources.landing import Landing
 
 _CONVERTIBLE_FAMILIES = (
@@ -29,22 +26,15 @@ def read_drifting_trips(landing: Landing, names: Sequence[str] | None = None) ->
     names = landing.deliveries() if names is None else names
     if not names:
         return landing.read_trips([])
-    found = in_parallel(landing.spark, *(partial(_delivered_schema, landing, name) for name in names))
-    by_schema = defaultdict(list)
+    by_schema = landing.by_schema(names)
     target = {field.name: field.dataType for field in schemas.RAW_TRIPS}
-    for name, schema in zip(names, found, strict=True):
-        by_schema[schema].append(name)
+    for schema in by_schema:
         for field in schema:
             target.setdefault(field.name.lower(), field.dataType)
     scans = [_converted(landing.scan(group, schema), target, group[0]) for schema, group in by_schema.items()]
     return reduce(DataFrame.union, scans)
 
 
-def _delivered_schema(landing: Landing, name: str) -> T.StructType:
-    reader = landing.spark.read.options(mergeSchema="true", recursiveFileLookup="true")
-    return reader.parquet(files.escape_glob(f"{landing.path}/{name}")).schema
-
-
 def _converted(rows: DataFrame, target: dict[str, T.DataType], delivery: str) -> DataFrame:
     delivered = {field.name.lower(): field for field in rows.schema}
     return rows.selectExpr(

@@ -4,13 +4,18 @@ A delivery is a Parquet file or folder named ``*.parquet``. Anything else, such
 ``*.tmp`` download, is never read.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart import schemas
+from tripmart.session import in_parallel
 from tripmart.sources import files
 from tripmart.sources.inputs import literal_rows
 
@@ -37,11 +42,30 @@ class Landing:
     path: str
 
     def deliveries(self) -> list[str]:
-        """The names of the finished deliveries, in code point order."""
+        """The names of the finished deliveries, in code point order. One that Spark would pass over is refused."""
         if not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"there is no landing folder at {self.path}")
+        self._check_names()
         return [name for name in files.find(self.spark, self.path, "*.parquet") if not name.startswith(".")]
 
+    def _check_names(self) -> None:
+        if hidden := files.find(self.spark, self.path, "_*.parquet"):
+            raise ValueError(f"Spark reads no file whose name starts with '_'; rename {hidden} in {self.path}")
+
+    def by_schema(self, names: Sequence[str]) -> dict[StructType, list[str]]:
+        """The named deliveries, grouped by the columns that the footers of their files declare."""
+        groups = defaultdict(list)
+        for name, schema in zip(names, in_parallel(self.spark, *(partial(self._schema_of, name) for name in names))):
+            groups[schema].append(name)
+        return dict(groups)
+
+    def _schema_of(self, name: str) -> StructType:
+        reader = self.spark.read.options(mergeSchema="true", recursiveFileLookup="true")
+        try:
+            return reader.parquet(files.escape_glob(f"{self.path}/{name}")).schema
+        except (PySparkException, Py4JJavaError) as error:
+            raise schemas.SchemaError(f"delivery {name} in {self.path} can't be read as Parquet") from error
+
     def scan(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """The named deliveries as they are, with ``source_file`` as the last column."""
         reader = self.spark.read.option("recursiveFileLookup", "true")
@@ -50,19 +74,30 @@ class Landing:
         return self._with_source_file(reader.parquet(*(files.escape_glob(f"{self.path}/{name}") for name in names)))
 
     def read_trips(self, names: Sequence[str] | None = None) -> DataFrame:
-        """All deliveries, or the named ones, as one table of raw trips. They must share one schema."""
+        """All deliveries, or the named ones, as one table of raw trips.
+
+        Each must have all trip columns, or the read fails naming it and the column. Further columns are kept,
+        and are null for deliveries without them.
+        """
         names = self.deliveries() if names is None else names
         if not names:
             return literal_rows(self.spark, [], schemas.RAW_TRIPS)
-        trips = self.scan(names)
-        extras = [field for field in trips.schema if field.name.lower() not in schemas.RAW_TRIPS.names]
-        return schemas.conform(trips, StructType([*schemas.RAW_TRIPS, *extras]), f"deliveries in {self.path}")
+        scans, extra_types = [], {}
+        for schema, group in self.by_schema(names).items():
+            source = f"delivery {group[0]} in {self.path}"
+            extras = [field for field in schema if field.name.lower() not in schemas.RAW_TRIPS.names]
+            for field in extras:
+                if extra_types.setdefault(field.name.lower(), field.dataType) != field.dataType:
+                    raise schemas.SchemaError(f"{source}: column '{field.name}' has another type in an earlier one")
+            scans.append(schemas.conform(self.scan(group, schema), StructType([*schemas.RAW_TRIPS, *extras]), source))
+        return reduce(lambda these, those: these.unionByName(those, allowMissingColumns=True), scans)
 
     def stream(self, schema: StructType, max_batch_bytes: int = MAX_MICRO_BATCH_BYTES) -> DataFrame:
         """The deliveries as a stream, which consumes a backlog in batches of bounded size.
 
         Rows get the ``source_file`` that they were read from, unless they carry one of their own.
         """
+        self._check_names()
         reader = self.spark.readStream.schema(schema).options(
             recursiveFileLookup="true",
             maxBytesPerTrigger=max_batch_bytes,
