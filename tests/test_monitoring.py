@@ -32,8 +32,7 @@ def test_weighted_medians_equal_those_of_the_repeated_values(spark):
     assert dict(tuples(medians)) == {key: numpy.median(repeated[key]) for key in keys} | {99: None}
 
 
-@pytest.mark.parametrize("max_sorted", [10_000, 60, 1], ids=["sorted", "narrowed", "narrowed to the end"])
-def test_sliding_quantiles_are_exact_however_the_values_crowd(spark, max_sorted):
+def test_sliding_quantiles_are_exact_however_the_values_crowd(spark):
     draw = random.Random(5)
     shapes = {
         "spread": lambda: draw.lognormvariate(0, 2),
@@ -51,7 +50,7 @@ def test_sliding_quantiles_are_exact_however_the_values_crowd(spark, max_sorted)
     expected = [(*window, *numpy.quantile(held, list(quantiles.values())).tolist()) for window, held in windows.items()]
 
     frame = literal_rows(spark, values, "key string, slot long, value double")
-    assert_same_rows(sliding_quantiles(frame, ["key"], SlidingWindow(45), quantiles, max_sorted), expected)
+    assert_same_rows(sliding_quantiles(frame, ["key"], SlidingWindow(45), quantiles), expected)
 
 
 def test_a_window_must_be_whole_slides():

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests import rows
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows
 from tripmart.operators import joins
 from tripmart.operators.zones import with_places
 from tripmart.plans import analytics, audits, loads, marts, models, monitoring, steps, streams, upkeep
@@ -90,10 +90,11 @@ def test_a_few_huge_rows_are_not_broadcast(spark):
     assert not joins.fits_broadcast(spark.range(100).selectExpr("repeat(string(id), 1000000) AS name"))
 
 
-def test_a_prefilter_keeps_everything_once_its_keys_are_too_many(spark):
-    numbers, wanted = spark.range(5), spark.range(2)
-    assert tuples(joins.prefilter(numbers, wanted, ["id"])) == [(0,), (1,)]
-    assert joins.prefilter(numbers, wanted, ["id"], max_rows=1) is numbers
+@pytest.mark.parametrize(("words", "most"), [(joins.FILTER_WORDS, 1_000), (200, 1_400), (1, 20_000)])
+def test_a_prefilter_loses_no_match_and_shuffles_no_row_however_full_it_is(plain, capsys, words, most):
+    kept = joins.prefilter(plain.range(20_000), plain.range(1_000), ["id"], words)
+    assert kept.where("id < 1000").count() == 1_000 and kept.count() <= most
+    assert "Exchange" not in plan_of(kept, capsys).partition("Range (0, 20000")[0]
 
 
 @pytest.mark.parametrize("query", [loads.silver_job, streams.stream_stage_health, models.zone_profile_clusters])

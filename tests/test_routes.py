@@ -3,12 +3,10 @@
 import statistics
 from fractions import Fraction
 
-import pytest
-
 from tests import rows
 from tests.comparison import assert_close_in_rank, assert_same_rows, duck, tuples
 from tripmart.operators import clipping, routes
-from tripmart.plans import analytics, common
+from tripmart.plans import analytics
 from tripmart.plans.sql import LAYERS
 
 ROUTED = f"WITH {LAYERS}, routed AS (FROM trips WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL)"
@@ -73,14 +71,8 @@ def test_clipping_matches_brute_force(spark, any_dir):
     assert_same_rows(analytics.route_duration_clipping(spark, any_dir), clipped_routes(any_dir))
 
 
-def test_clipping_of_oversized_routes_matches_brute_force(spark, odd_dir):
-    result = clipping.clipped_route_durations(common.trips(spark, odd_dir), max_in_memory=5)
-    assert_same_rows(result, clipped_routes(odd_dir))
-
-
-@pytest.mark.parametrize("max_in_memory", [0, 1000])
-def test_clipping_keeps_trips_on_the_limit_and_peels_outliers_one_by_one(spark, max_in_memory):
+def test_clipping_keeps_trips_on_the_limit_and_peels_outliers_one_by_one(spark):
     minutes = {1: [10] * 17 + [3, 17], 2: [10] * 30 + [10**power for power in range(2, 8)], 3: [7]}
     trips = rows.valid(spark, [rows.trip(1, end, minutes=value) for end, values in minutes.items() for value in values])
-    result = clipping.clipped_route_durations(trips, max_in_memory=max_in_memory)
+    result = clipping.clipped_route_durations(trips)
     assert sorted(row[1:5] for row in tuples(result)) == [(1, 19, 19, 0), (2, 36, 30, 6), (3, 1, 1, 0)]

@@ -4,80 +4,27 @@ Each pass removes all of a route's remaining trips that lie more than ``sigmas``
 from their mean, until a pass removes none. Trips are first counted per route and whole second of duration.
 """
 
-from bisect import bisect_left, bisect_right
-from itertools import accumulate
-from math import isqrt
+from functools import reduce
 
-import pandas
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import expr, pandas_udf
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.trips import DURATION_SECONDS, HAS_ROUTE, ROUTE_IDS
 from tripmart.sources.scratch import checkpoint, materialise
 
-# Enough for every second of two days. A route with more distinct durations is clipped by joins instead.
-MAX_DURATIONS_IN_MEMORY = 200_000
-
 _RESULT = (*ROUTE_IDS, "total_trips", "kept_trips", "rounds", "raw_mean_minutes", "clipped_mean_minutes")
 
 
-def clipped_route_durations(
-    trips: DataFrame, sigmas: int = 3, max_in_memory: int = MAX_DURATIONS_IN_MEMORY
-) -> DataFrame:
-    """Per route of valid trips: its trips and mean minutes before and after clipping, and the passes it took."""
-    durations = trips.where(HAS_ROUTE).groupBy(*ROUTE_IDS, expr(f"{DURATION_SECONDS} AS seconds"))
-    counts = materialise(durations.agg(expr("count(*) AS trips")))
-    oversized = checkpoint(counts.groupBy(*ROUTE_IDS).count().where(f"count > {max_in_memory}"))
-    if oversized.isEmpty():
-        return _clip_in_memory(counts, sigmas)
-    oversized = broadcast_if_small(oversized)
-    small, large = (counts.join(oversized, list(ROUTE_IDS), kind) for kind in ("left_anti", "left_semi"))
-    return _clip_in_memory(small, sigmas).union(_clip_by_joins(materialise(large), sigmas))
-
-
-def _clipper(sigmas: int, *histogram: str) -> Column:
-    """Clips sorted histograms in whole numbers, so that a trip exactly on the limit always stays.
+def clipped_route_durations(trips: DataFrame, sigmas: int = 3) -> DataFrame:
+    """Per route of valid trips: its trips and mean minutes before and after clipping, and the passes it took.
 
-    The helpers are nested so that they travel with the task, and executors need not have this package.
+    A pass is one aggregation. Between passes a route is only its range of remaining durations, and it takes no
+    further part once a pass has left that range as it was.
     """
-
-    def clip(seconds: list[int], trips: list[int]) -> tuple[int, int, int, float, float]:
-        counts = [0, *accumulate(trips)]
-        sums = [0, *accumulate(n * s for n, s in zip(trips, seconds, strict=True))]
-        squares = [0, *accumulate(n * s * s for n, s in zip(trips, seconds, strict=True))]
-        start, stop, passes = 0, len(seconds), 0
-        while True:
-            kept, total, square = (running[stop] - running[start] for running in (counts, sums, squares))
-            # A duration s stays if |kept * s - total| is at most this.
-            reach = isqrt(sigmas**2 * kept * (kept * square - total**2) // max(kept - 1, 1))
-            narrowed = (
-                bisect_left(seconds, -((reach - total) // kept), start, stop),
-                bisect_right(seconds, (total + reach) // kept, start, stop),
-            )
-            if narrowed == (start, stop):
-                return counts[-1], kept, passes, sums[-1] / counts[-1] / 60, total / kept / 60
-            (start, stop), passes = narrowed, passes + 1
-
-    names = list(_RESULT[len(ROUTE_IDS) :])
-
-    @pandas_udf("total_trips long, kept_trips long, rounds int, raw_mean_minutes double, clipped_mean_minutes double")
-    def clip_all(seconds: pandas.Series, trips: pandas.Series) -> pandas.DataFrame:
-        routes = [clip(bins.tolist(), counts.tolist()) for bins, counts in zip(seconds, trips, strict=True)]
-        return pandas.DataFrame(routes, columns=names)
-
-    return clip_all(*histogram)
-
-
-def _clip_in_memory(counts: DataFrame, sigmas: int) -> DataFrame:
-    histograms = counts.groupBy(*ROUTE_IDS).agg(expr("sort_array(collect_list(struct(seconds, trips))) AS bins"))
-    clipped = histograms.withColumn("clipped", _clipper(sigmas, "bins.seconds", "bins.trips"))
-    return clipped.select(*ROUTE_IDS, "clipped.*")
-
-
-def _clip_by_joins(counts: DataFrame, sigmas: int) -> DataFrame:
-    """The same passes as aggregations, keeping only each route's range of remaining durations between them."""
-    routes = checkpoint(
+    durations = trips.where(HAS_ROUTE).groupBy(*ROUTE_IDS, expr(f"{DURATION_SECONDS} AS seconds"))
+    counts = materialise(durations.agg(expr("count(*) AS trips")))
+    unsettled = checkpoint(
         counts.groupBy(*ROUTE_IDS).agg(
             expr("sum(trips) AS total_trips"),
             expr("sum(double(seconds) * trips) / sum(trips) / 60 AS raw_mean_minutes"),
@@ -87,33 +34,37 @@ def _clip_by_joins(counts: DataFrame, sigmas: int) -> DataFrame:
             expr("double(max(seconds)) AS longest"),
         )
     )
-    while True:
-        # Measured from a whole second near the mean, the sums stay small enough to be exact.
-        remaining = (
-            counts.join(broadcast_if_small(routes), list(ROUTE_IDS))
-            .where("seconds BETWEEN shortest AND longest")
-            .selectExpr("*", "rint(mean) AS centre", "seconds - rint(mean) AS offset")
-            .groupBy(*ROUTE_IDS, "total_trips", "raw_mean_minutes", "rounds", "centre")
-            .agg(
-                expr("sum(trips) AS kept_trips"),
-                expr("sum(offset * trips) AS total"),
-                expr("sum(offset * offset * trips) AS square"),
-                expr("min(seconds) AS least"),
-                expr("max(seconds) AS greatest"),
-            )
+    settled = []
+    while not (settled and unsettled.isEmpty()):
+        routes = checkpoint(_clip_once(counts, unsettled, sigmas))
+        settled.append(routes.where("NOT narrowed").select(*_RESULT))
+        unsettled = routes.where("narrowed")
+    return reduce(DataFrame.union, settled)
+
+
+def _clip_once(counts: DataFrame, routes: DataFrame, sigmas: int) -> DataFrame:
+    # Measured from a whole second near the mean, the sums stay small enough to be exact.
+    remaining = (
+        counts.join(broadcast_if_small(routes), list(ROUTE_IDS))
+        .where("seconds BETWEEN shortest AND longest")
+        .selectExpr("*", "rint(mean) AS centre", "seconds - rint(mean) AS offset")
+        .groupBy(*ROUTE_IDS, "total_trips", "raw_mean_minutes", "rounds", "centre")
+        .agg(
+            expr("sum(trips) AS kept_trips"),
+            expr("sum(offset * trips) AS total"),
+            expr("sum(offset * offset * trips) AS square"),
+            expr("min(seconds) AS least"),
+            expr("max(seconds) AS greatest"),
         )
-        spread = "greatest(kept_trips * square - total * total, 0)"
-        reach = f"sqrt({sigmas**2}D * kept_trips * {spread} / greatest(kept_trips - 1, 1))"
-        routes = checkpoint(
-            remaining.selectExpr(
-                "* EXCEPT (rounds, centre)",
-                "centre + total / kept_trips AS mean",
-                "mean / 60 AS clipped_mean_minutes",
-                f"greatest(least, centre + (total - {reach}) / kept_trips) AS shortest",
-                f"least(greatest, centre + (total + {reach}) / kept_trips) AS longest",
-                "shortest > least OR longest < greatest AS narrowed",
-                "rounds + int(narrowed) AS rounds",
-            ).select(*_RESULT, "mean", "shortest", "longest", expr("narrowed AS unsettled"))
-        )
-        if routes.where("unsettled").isEmpty():
-            return routes.select(*_RESULT)
+    )
+    spread = "greatest(kept_trips * square - total * total, 0)"
+    reach = f"sqrt({sigmas**2}D * kept_trips * {spread} / greatest(kept_trips - 1, 1))"
+    return remaining.selectExpr(
+        "* EXCEPT (rounds, centre)",
+        "centre + total / kept_trips AS mean",
+        "mean / 60 AS clipped_mean_minutes",
+        f"greatest(least, centre + (total - {reach}) / kept_trips) AS shortest",
+        f"least(greatest, centre + (total + {reach}) / kept_trips) AS longest",
+        "shortest > least OR longest < greatest AS narrowed",
+        "rounds + int(narrowed) AS rounds",
+    ).select(*_RESULT, "mean", "shortest", "longest", "narrowed")

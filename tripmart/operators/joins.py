@@ -1,4 +1,4 @@
-"""Joins that broadcast only what has been measured, and that can treat null as a value."""
+"""Joins that broadcast only what has been measured or is bounded, and that can treat null as a value."""
 
 from collections.abc import Sequence
 
@@ -7,15 +7,16 @@ from pyspark.sql.functions import broadcast, expr
 
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
+FILTER_WORDS = 2**21
 
 
 def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether ``rows`` are few and small enough for every executor to hold. Measuring computes them once.
 
-    Columns must be single values or arrays of numbers.
+    Columns must be single values, or arrays of items with no more than two numbers.
     """
     lengths = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    lengths += [f"coalesce(8L * array_size({name}), 0)" for name, kind in rows.dtypes if kind.startswith("array<")]
+    lengths += [f"coalesce(32L * array_size({name}), 0)" for name, kind in rows.dtypes if kind.startswith("array<")]
     width = " + ".join([f"{8 * len(rows.columns)}L", *lengths])
     count, size = rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)").first()
     return count <= max_rows and size <= MAX_BROADCAST_BYTES
@@ -26,16 +27,19 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return broadcast(rows) if fits_broadcast(rows, max_rows) else rows
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Drop rows that can't match ``wanted`` on ``keys``, if that is possible without a shuffle.
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """Drop most rows that can't match ``wanted`` on ``keys``, without shuffling them.
 
-    All matching rows stay, and so may others: this only spares the exact step that follows.
+    All matching rows stay, and so may others: this only spares the exact step that follows. The wanted keys
+    set three bits each in one of ``words`` 64-bit words, and only the words in use are broadcast. By default
+    about one row in a hundred passes needlessly at ten million keys, and more as the filter fills up.
     """
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    fingerprints = wanted.selectExpr(f"{fingerprint} AS wanted_fingerprint")
-    if not fits_broadcast(fingerprints, max_rows):
-        return rows
-    return rows.join(broadcast(fingerprints), expr(f"{fingerprint} = wanted_fingerprint"), "left_semi")
+    fingerprint = f"xxhash64({', '.join(keys)}) AS fingerprint"
+    word = f"pmod(shiftright(fingerprint, 18), {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in (0, 6, 12))
+    used = wanted.selectExpr(fingerprint).groupBy(expr(f"{word} AS used_word")).agg(expr(f"bit_or({bits}) AS set_bits"))
+    passes = expr(f"{word} = used_word AND (({bits}) & ~set_bits) = 0")
+    return rows.selectExpr("*", fingerprint).join(broadcast(used), passes, "left_semi").drop("fingerprint")
 
 
 def _same(keys: Sequence[str]) -> str:

@@ -1,20 +1,15 @@
 """Exact medians and quantiles that never hold a large group in memory."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from tripmart.operators.windows import SlidingWindow
-from tripmart.sources.scratch import checkpoint
 
-# The most values that one task sorts for one window.
-MAX_SORTED_VALUES = 100_000
-
-# Ever narrower bands of values, in the order of the values. The first has 16 bands per doubling, and the
-# last is so narrow that a band has room for no more than 2**17 different doubles.
-_BANDS = tuple(f"floor(signum(value) * (log2(abs(value) + 4.9E-324D) + 1075) * {2**bits}L)" for bits in range(4, 37, 8))
+# Bands of values in the order of the values, eight to a doubling. All doubles together have fewer than 34,000.
+_BAND = "int(floor(signum(value) * (log2(abs(value) + 4.9E-324D) + 1075) * 8))"
 
 
 def with_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
@@ -45,6 +40,9 @@ def upper_rank(quantile: float, size: str) -> str:
     return f"least({lower_rank(quantile, size)} + 1, {size})"
 
 
+_RANKS = (lower_rank, upper_rank)
+
+
 def _interpolated(quantile: float, size: str, lower: str, upper: str) -> str:
     share = Fraction(str(quantile))
     step = f"({size} - 1L) * {share.numerator} % {share.denominator} / {share.denominator}"
@@ -52,84 +50,56 @@ def _interpolated(quantile: float, size: str, lower: str, upper: str) -> str:
 
 
 def sliding_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    window: SlidingWindow,
-    quantiles: Mapping[str, float],
-    max_sorted: int = MAX_SORTED_VALUES,
+    values: DataFrame, keys: Sequence[str], window: SlidingWindow, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles per ``keys`` and ``window_no``, one column per name.
 
-    ``values`` holds the keys, a ``slot`` and a finite ``value``, and is read several times, so it should be
-    stored. If no window has more than ``max_sorted`` values, each is simply sorted. Otherwise the wanted
-    ranks are located by counting, and only the few values around them are ever sorted.
+    ``values`` holds the keys, a ``slot`` and a finite ``value``, and is read twice, so it should be stored.
+    Counts per slot and band locate each wanted rank in a band. Only that band's values, merged where they are
+    equal, are then copied to the window and sorted; the sort can spill, and no value is gathered into an array.
     """
-    series = values.selectExpr(f"struct({', '.join(keys)}) AS series", "slot", "value")
-    slot_sizes = series.groupBy("slot", "series").count()
-    sizes = window.spread(slot_sizes).groupBy("window_no", "series").agg(expr("sum(count) AS size"))
-    if _largest(sizes, "size") <= max_sorted:
-        found = _by_sorting(series, window, quantiles)
-    else:
-        found = _by_counting(series, sizes, window, quantiles, max_sorted)
-    return found.select("series.*", "window_no", *quantiles)
-
-
-def _largest(rows: DataFrame, column: str) -> int:
-    return rows.selectExpr(f"coalesce(max({column}), 0)").first()[0]
-
-
-def _by_sorting(series: DataFrame, window: SlidingWindow, quantiles: Mapping[str, float]) -> DataFrame:
-    slots = series.groupBy("slot", "series").agg(expr("collect_list(value) AS values"))
-    windows = (
-        window.spread(slots)
-        .groupBy("window_no", "series")
-        .agg(expr("sort_array(flatten(collect_list(values))) AS ordered"), expr("sum(size(values)) AS size"))
+    banded = values.selectExpr(*keys, "slot", f"{_BAND} AS band", "value")
+    targets = _bands_of_ranks(banded, keys, window, quantiles.values())
+    # Slots are joined in stretches as long as a window, which lies in two of them at most.
+    stretches = f"sequence(floor(window_no / {window.slots}) - 1, floor((window_no - 1) / {window.slots}))"
+    targets = targets.selectExpr("*", f"explode({stretches}) AS stretch").alias("target")
+    counts = banded.groupBy(*keys, "slot", "band", "value").count().alias("held")
+    meets = [f"target.{key} <=> held.{key}" for key in keys] + [
+        "target.band = held.band",
+        f"stretch = floor(slot / {window.slots})",
+        f"window_no - slot BETWEEN 1 AND {window.slots}",
+    ]
+    series = ["window_no", *keys]
+    reached = f"sum(count) OVER (PARTITION BY {', '.join(series)}, band ORDER BY value ROWS UNBOUNDED PRECEDING)"
+    ranked = (
+        targets.join(counts, expr(" AND ".join(meets)))
+        .select(*(f"target.{name}" for name in (*series, "band")), "size", "below", "value", "count")
+        .repartition(*series)
+        .selectExpr("*", f"below + {reached} AS last_rank")
     )
     columns = []
     for name, quantile in quantiles.items():
-        lower, upper = (f"element_at(ordered, int({rank(quantile, 'size')}))" for rank in (lower_rank, upper_rank))
-        columns.append(f"{_interpolated(quantile, 'size', lower, upper)} AS {name}")
-    return windows.selectExpr("window_no", "series", *columns)
-
-
-def _by_counting(
-    series: DataFrame, sizes: DataFrame, window: SlidingWindow, quantiles: Mapping[str, float], max_sorted: int
-) -> DataFrame:
-    """Follow each wanted rank into narrower bands until its band is small, and then to its value."""
-    ranks = ", ".join(rank(quantile, "size") for quantile in quantiles.values() for rank in (lower_rank, upper_rank))
-    band = "0L"
-    targets = sizes.selectExpr("*", f"explode(array_distinct(array({ranks}))) AS rank", f"{band} AS band")
-    targets = targets.selectExpr("*", "rank AS rank_in_band")
-    for narrower in _BANDS:
-        targets, band = checkpoint(_narrowed(series, targets, window, band, narrower)), narrower
-        if _largest(targets, "unsorted") <= max_sorted:
-            break
-    columns = []
-    for name, quantile in quantiles.items():
-        lower, upper = (f"max(IF(rank = {rank(quantile, 'size')}, band, NULL))" for rank in (lower_rank, upper_rank))
+        lower, upper = (f"min(IF(last_rank >= {rank(quantile, 'size')}, value, NULL))" for rank in _RANKS)
         columns.append(expr(f"{_interpolated(quantile, 'size', lower, upper)} AS {name}"))
-    return _narrowed(series, targets, window, band, "value").groupBy("window_no", "series", "size").agg(*columns)
+    return ranked.groupBy(*series, "size").agg(*columns).select(*keys, "window_no", *quantiles)
 
 
-def _narrowed(series: DataFrame, targets: DataFrame, window: SlidingWindow, band: str, narrower: str) -> DataFrame:
-    """Move each target from its ``band`` to the ``narrower`` one that holds its rank."""
-    place = ["window_no", "series", "band"]
-    wanted = targets.select(*place).distinct()
-    wanted = wanted.selectExpr("*", f"explode(sequence(window_no - {window.slots}, window_no - 1)) AS slot")
-    slots = series.groupBy("slot", "series", expr(f"{band} AS band"), expr(f"{narrower} AS part")).agg(
-        expr("count(*) AS held"), expr("min(value) AS least"), expr("max(value) AS greatest")
-    )
-    parts = (
-        slots.join(wanted, ["slot", "series", "band"])
-        .groupBy(*place, "part")
-        .agg(expr("sum(held) AS held"), expr("IF(min(least) = max(greatest), 1, sum(held)) AS unsorted"))
-        .selectExpr("*", f"sum(held) OVER (PARTITION BY {', '.join(place)} ORDER BY part) - held AS below")
-    )
+def _bands_of_ranks(
+    banded: DataFrame, keys: Sequence[str], window: SlidingWindow, quantiles: Iterable[float]
+) -> DataFrame:
+    """Each window's bands that hold a rank next to a quantile, with its ``size`` and the values ``below`` the band."""
+    series = ["window_no", *keys]
+    frame = f"PARTITION BY {', '.join(series)} ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING"
+    ranks = [rank(quantile, "size") for quantile in quantiles for rank in _RANKS]
     return (
-        targets.drop("unsorted")
-        .join(parts, place)
-        .where("rank_in_band > below AND rank_in_band <= below + held")
+        window.spread(banded.groupBy(*keys, "slot", "band").count())
+        .repartition(*series)
+        .groupBy(*series, "band")
+        .agg(expr("sum(count) AS inside"))
         .selectExpr(
-            "window_no", "series", "size", "rank", "part AS band", "rank_in_band - below AS rank_in_band", "unsorted"
+            "*",
+            f"sum(inside) OVER ({frame} AND CURRENT ROW) - inside AS below",
+            f"sum(inside) OVER ({frame} AND UNBOUNDED FOLLOWING) AS size",
         )
+        .where(" OR ".join(f"{rank} - below BETWEEN 1 AND inside" for rank in ranks))
     )
