@@ -9,7 +9,7 @@ import pytest
 from tests import rows
 from tests.comparison import assert_same_rows
 from tripmart.jobs.daily import run_daily
-from tripmart.sources.lake import MARTS, Lake
+from tripmart.sources.lake import Lake
 from tripmart.sources.landing import Landing
 from tripmart.sources.tables import Table
 
@@ -61,8 +61,8 @@ def sibling(lake):
     return Lake(lake.spark, f"{lake.root}-sibling")
 
 
-def assert_same_trips_and_marts(lake, expected):
-    for name in ("bronze_trips", "silver_trips", "quarantine_trips", *MARTS):
+def assert_same_tables(lake, expected, ignoring=()):
+    for name in lake.layer_tables().keys() - set(ignoring):
         assert_same_rows(lake.layer_tables()[name].read(), expected.layer_tables()[name].read())
 
 

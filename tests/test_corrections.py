@@ -12,6 +12,7 @@ from tripmart.jobs import corrections, lookup
 from tripmart.operators import quality
 from tripmart.operators.zones import check_unique_locations
 from tripmart.sources.inputs import literal_rows
+from tripmart.sources.tables import MissingTableError
 
 A = {"a.parquet": [rows.trip(), rows.trip(2, 1), rows.trip(fare=-1.0)]}
 B = {"b.parquet": [rows.trip(), rows.trip(3, 4, rows.TUESDAY, fare=float("nan")), rows.trip(minutes=0)]}
@@ -37,7 +38,7 @@ def test_rollback_leaves_the_lake_as_if_the_batch_had_never_come(lake):
 
     stop_at_each([("overwrite", "hourly_performance"), ("clear_partitions", "silver_trips")], rollback)
     assert rollback()
-    lakes.assert_same_trips_and_marts(lake, expected)
+    lakes.assert_same_tables(lake, expected)
     assert lakes.stored_files(lake, "source_file=a") == untouched
 
     finished = lakes.stored_files(lake)
@@ -46,6 +47,17 @@ def test_rollback_leaves_the_lake_as_if_the_batch_had_never_come(lake):
     assert lakes.load(lake, 4, {})["bronze_rows_written"] == len(B["b.parquet"])
 
 
+def test_rollback_takes_the_lookup_of_its_batch_along(lake):
+    expected = lakes.sibling(lake)
+    lakes.load(expected, 2, A)
+    lakes.load(lake, 1, A, [(1, "North", "Misnamed", None)])
+    corrections.rollback_batch(lake, rows.run(1).batch_id)
+    with pytest.raises(MissingTableError, match="rolled back"):
+        lookup.backfill_zone_names(lake)
+    lakes.load(lake, 2, {})
+    lakes.assert_same_tables(lake, expected)
+
+
 def test_restating_replaces_a_delivery_even_in_a_layer_where_it_now_has_no_rows(spark, lake):
     reissue = {"b.parquet": [rows.trip(fare=15.0)], **C}
     expected = lakes.sibling(lake)
@@ -61,7 +73,7 @@ def test_restating_replaces_a_delivery_even_in_a_layer_where_it_now_has_no_rows(
     stops = [("mark_finished", "silver_trips"), ("clear_partitions", "quarantine_trips")]
     stop_at_each([*stops, ("overwrite", "route_summary")], restate)
     assert restate() == set(reissue)
-    lakes.assert_same_trips_and_marts(lake, expected)
+    lakes.assert_same_tables(lake, expected)
     assert lakes.stored_files(lake, "source_file=a") == untouched
 
     finished = lakes.stored_files(lake)
@@ -92,16 +104,30 @@ def test_replay_equals_a_load_under_the_new_rules(lake, stops):
     expected = lakes.sibling(lake)
     lakes.load(expected, 1, deliveries, rules=RELAXED)
     lakes.load(lake, 1, deliveries)
+    untouched = lakes.stored_files(lake, "_trips/batch_id=batch_20240401_020000_000001/source_file=a")
 
     stop_at_each(stops, lambda: corrections.replay_quarantine(lake, RELAXED))
     corrections.replay_quarantine(lake, RELAXED)
-    lakes.assert_same_trips_and_marts(lake, expected)
+    lakes.assert_same_tables(lake, expected)
+    assert untouched and untouched.items() <= lakes.stored_files(lake).items()
 
     finished = lakes.stored_files(lake, "_trips/")
     assert corrections.replay_quarantine(lake, RELAXED).where("recovered").isEmpty()
     assert lakes.stored_files(lake, "_trips/") == finished
 
 
+def test_replay_refuses_rules_that_would_change_rows_outside_quarantine(lake):
+    trips = [rows.trip(), rows.trip(passenger_count=0), rows.trip(passenger_count=None, fare=50.0)]
+    lakes.load(lake, 1, {"a.parquet": trips})
+    before = lakes.stored_files(lake, "_trips/")
+    any_passengers = quality.TRIP_RULES[:-1]
+    stricter = [(*quality.TRIP_RULES, quality.Rule("dear", f"fare_amount < {limit}")) for limit in (10, 40)]
+    for rules in (any_passengers, *stricter):
+        with pytest.raises(ValueError, match="not in Quarantine"):
+            corrections.replay_quarantine(lake, rules)
+    assert lakes.stored_files(lake, "_trips/") == before
+
+
 def test_replay_keeps_a_reject_that_only_a_null_now_holds_back(lake):
     lakes.load(lake, 1, {"a.parquet": [rows.trip(trip_distance=0.0, passenger_count=None)]})
     corrections.replay_quarantine(lake, RELAXED)
@@ -128,7 +154,7 @@ def test_zone_changes_reach_the_lookup_silver_and_the_marts(spark, lake):
     stops = [("overwrite", "route_summary"), ("replace_partitions", "silver_trips")]
     stop_at_each(stops, lambda: lookup.backfill_zone_names(lake))
     assert_same_rows(lookup.backfill_zone_names(lake), [("b.parquet", "pickup", 3, 1), ("d.parquet", "dropoff", 7, 1)])
-    lakes.assert_same_trips_and_marts(lake, expected)
+    lakes.assert_same_tables(lake, expected, ignoring=["bronze_zones"])
     assert lakes.stored_files(lake, "source_file=a") == untouched
 
     finished = lakes.stored_files(lake)

@@ -92,7 +92,7 @@ def test_a_run_stopped_at_every_step_in_turn_ends_like_one_that_never_stopped(la
         with failing_at(method, table), pytest.raises(Killed):
             lakes.load(lake, 2, SECOND)
     lakes.load(lake, 2, SECOND)
-    lakes.assert_same_trips_and_marts(lake, undisturbed)
+    lakes.assert_same_tables(lake, undisturbed)
 
     finished = lakes.stored_files(lake)
     assert lakes.load(lake, 2, SECOND) == {}
@@ -103,7 +103,7 @@ def test_a_first_run_that_stopped_before_its_lookup_was_stored_is_finished(lake,
     with failing_at("mark_finished", "bronze_zones"), pytest.raises(Killed):
         lakes.load(lake, 1, FIRST)
     lakes.load(lake, 1, FIRST)
-    lakes.assert_same_trips_and_marts(lake, loaded_once)
+    lakes.assert_same_tables(lake, loaded_once)
 
 
 @pytest.mark.usefixtures("first_load")

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.text import literal, one_of
 from tripmart.jobs import gold
-from tripmart.jobs.bronze import load_trips
+from tripmart.jobs.bronze import ROLLED_BACK, load_trips
 from tripmart.jobs.run import Run
-from tripmart.jobs.silver import append_batch, stored_zones
+from tripmart.jobs.silver import append_batch, stored_zones, validated_batches
 from tripmart.operators.joins import prefilter
 from tripmart.operators.quality import TRIP_RULES, Rules, fail_reason, meets_all
-from tripmart.operators.trips import delivery_names, to_silver
+from tripmart.operators.trips import delivery_names, to_silver, with_silver_names
 from tripmart.session import in_parallel
 from tripmart.sources import files
 from tripmart.sources.lake import Lake
@@ -26,12 +26,16 @@ _APPLIED = "applied"
 
 
 def rollback_batch(lake: Lake, batch_id: str) -> bool:
-    """Take one load's trips out of every layer and mart, and return whether there were any.
+    """Take one load's trips and zone lookup out of every layer and mart, and return whether there were any.
 
-    No trip is read or rewritten. Its deliveries count as new again, to be loaded under another batch id.
+    No trip is read or rewritten. Its deliveries count as new again, to be loaded under another batch id, and
+    so does the lookup if no other is left. Later loads keep the names that they have until a backfill.
     """
     tables = [lake.delivery_totals, lake.quarantine_trips, lake.silver_trips, lake.bronze_trips]
     holding = [table for table in tables if batch_id in table.batches()]
+    if batch_id in lake.bronze_zones.batches() & lake.bronze_trips.finished():
+        lake.bronze_zones.mark_finished([batch_id], ROLLED_BACK)
+        holding.append(lake.bronze_zones)
     if lake.delivery_totals in holding:
         gold.refresh_marts(lake, lake.delivery_totals.read().where(f"batch_id != {literal(batch_id)}"))
     in_parallel(lake.spark, *(partial(table.clear_partitions, [(batch_id,)]) for table in holding))
@@ -84,27 +88,49 @@ def recheck(quarantine: DataFrame, rules: Rules, strict: bool = False) -> DataFr
     )
 
 
+def _check_equals_rebuild(lake: Lake, recovered: DataFrame, rules: Rules, strict: bool) -> None:
+    """Refuse ``rules`` if they also change the fate of rows outside Quarantine: valid or unclassified ones."""
+    bronze = lake.bronze_trips.read_batches(validated_batches(lake))
+    digest = ("count(*)", "sum(decimal(hash(pickup_datetime, dropoff_datetime, total_amount)))")
+    is_reject = f"{fail_reason(rules, strict)} IS NOT NULL"
+    valid, stored_valid, rejects, stored_rejects = in_parallel(
+        lake.spark,
+        with_silver_names(bronze.where(meets_all(rules))).selectExpr(*digest).first,
+        lake.silver_trips.read().unionByName(recovered).selectExpr(*digest).first,
+        bronze.where(is_reject).count,
+        lake.quarantine_trips.read().where(is_reject).count,
+    )
+    if (valid, rejects) != (stored_valid, stored_rejects):
+        raise ValueError("these rules also change rows that are not in Quarantine; overwrite Silver with them instead")
+
+
 def replay_quarantine(lake: Lake, rules: Rules, strict: bool = False) -> DataFrame:
     """After rules were relaxed, move the rejects that now pass into Silver and relabel the others.
 
-    Recovered trips keep their audit values. Bronze is not read. Returns the stored verdicts of ``recheck``.
-    Stricter rules need a Silver overwrite instead, since trips already in Silver are not checked again.
+    Recovered trips keep their audit values, and only deliveries with a changed verdict are rewritten. Returns
+    the verdicts of ``recheck``. If the lake has Bronze, a few of its columns are read to prove that Silver will
+    equal a rebuild; rules for which it wouldn't are refused, and nothing changes.
     """
     journal = lake.table("quarantine", "last_replay")
     interrupted = files.exists(lake.spark, journal.path) and _APPLIED not in journal.finished()
-    journal.overwrite(recheck(lake.quarantine_trips.read(), rules, strict))
-    verdicts = journal.read()
-
+    verdicts = recheck(lake.quarantine_trips.read(), rules, strict)
     names = delivery_names(verdicts.where("old_reason IS DISTINCT FROM new_reason"))
+    is_changed = one_of("source_file", names)
+    journal.recreate(verdicts.where(is_changed))
+    changed = journal.read()
+
+    recovered = to_silver(changed.where("recovered"), stored_zones(lake), rules)
+    if interrupted:
+        # Equal rows get equal verdicts, so Silver can only hold one of these if a stopped replay put it there.
+        moved = prefilter(lake.silver_trips.read(), recovered, ["pickup_datetime", "dropoff_datetime"])
+        recovered = recovered.exceptAll(moved.where(is_changed))
+    if lake.bronze_trips.exists():
+        _check_equals_rebuild(lake, recovered, rules, strict)
     if names:
-        recovered = to_silver(verdicts.where("recovered"), stored_zones(lake), rules)
-        if interrupted:
-            # Equal rows get equal verdicts, so Silver can only hold one of these if a stopped replay put it there.
-            moved = prefilter(lake.silver_trips.read(), recovered, ["pickup_datetime", "dropoff_datetime"])
-            recovered = recovered.exceptAll(moved.where(one_of("source_file", names)))
         lake.silver_trips.append(recovered)
-        kept = verdicts.where("NOT recovered").drop("old_reason", "recovered")
-        lake.quarantine_trips.replace_contents(kept.withColumnRenamed("new_reason", "dq_fail_reason"))
+        kept = changed.where("NOT recovered").drop("old_reason", "recovered")
+        rewritten = {partition for partition in lake.quarantine_trips.partitions() if partition[1] in names}
+        lake.quarantine_trips.replace_contents(kept.withColumnRenamed("new_reason", "dq_fail_reason"), rewritten)
     refresh_deliveries(lake, {name for _, name in lake.delivery_totals.partitions()} if interrupted else names)
     journal.mark_finished([_APPLIED])
-    return verdicts
+    return changed.unionByName(recheck(lake.quarantine_trips.read().where(f"NOT {is_changed}"), rules, strict))

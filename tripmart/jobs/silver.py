@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tripmart import schemas
+from tripmart.jobs.bronze import ROLLED_BACK, has_lookup
 from tripmart.jobs.run import Run, stage
 from tripmart.operators.quality import TRIP_RULES, Rules, rejected_rows
 from tripmart.operators.trips import to_silver
@@ -12,11 +13,13 @@ from tripmart.operators.zones import current_zones
 from tripmart.session import in_parallel
 from tripmart.sources.lake import Lake
 from tripmart.sources.scratch import checkpoint
-from tripmart.sources.tables import check_mode
+from tripmart.sources.tables import MissingTableError, check_mode
 
 
 def stored_zones(lake: Lake) -> DataFrame:
     """The lake's lookup as it stands now, one row per location."""
+    if lake.bronze_zones.finished(ROLLED_BACK) and not has_lookup(lake):
+        raise MissingTableError("the zone lookup was rolled back with its batch; run the Bronze stage to load another")
     return checkpoint(current_zones(schemas.conform(lake.bronze_zones.read(), schemas.BRONZE_ZONES, "Bronze zones")))
 
 
