@@ -142,11 +142,11 @@ def test_equal_profiles_share_a_cluster(spark):
     }
 
 
-def test_every_raw_row_gets_a_bounded_anomaly_score(spark, any_dir):
+def test_every_raw_row_gets_a_finite_anomaly_score(spark, any_dir):
     scored = models.trip_anomaly_scores(spark, any_dir).toArrow()
     raw = "SELECT source_file, tpep_pickup_datetime, total_amount FROM raw_trips"
     assert_same_rows(scored.select(["source_file", "pickup_datetime", "total_amount"]), duck(any_dir, raw))
-    assert all(0 <= value <= anomalies.MAX_SCORE for value in scored["anomaly_score"].to_pylist())
+    assert all(0 <= value < math.inf for value in scored["anomaly_score"].to_pylist())
 
 
 def test_anomalies_are_rare_but_include_the_absurd_trips_that_pass_the_rules(spark, medium_dir):
@@ -170,3 +170,19 @@ def test_planted_faults_are_flagged_with_their_signal(spark):
     scored = anomalies.anomaly_scores(rows.frame(spark, normal + planted), rows.zones(spark))
     flagged = scored.where("is_anomaly").select("source_file", "top_signal")
     assert dict(tuples(flagged)) == {name: name for name in faults}
+
+
+def test_huge_signals_keep_their_order_and_their_own_norm(spark):
+    normal = [rows.trip()] * 300 + [rows.trip(ratecodeid=5, total_amount=1e6, source_file="usual there")] * 300
+    totals = {"huge": 1e5, "huger": 1e9, "broken": math.nan}
+    planted = [rows.trip(total_amount=total, source_file=name) for name, total in totals.items()]
+    scored = anomalies.anomaly_scores(rows.frame(spark, normal + planted), rows.zones(spark)).where("is_anomaly")
+    flagged = scored.orderBy("anomaly_score").select("source_file", "has_non_finite")
+    assert tuples(flagged) == [("broken", True), ("huge", False), ("huger", False)]
+
+
+def test_duration_model_takes_any_number_of_boroughs(spark):
+    zones = rows.zones(spark, [(number, f"Borough {number}", None, None) for number in range(3_000)])
+    trips = rows.valid(spark, [rows.trip(number, number * 7 % 3_000) for number in range(3_000)])
+    predicted = DurationModel.fit(trips, zones).predict(trips, zones).select("predicted_minutes")
+    assert [minutes for (minutes,) in tuples(predicted)] == pytest.approx([20] * 3_000, rel=0.01)

@@ -41,12 +41,10 @@ SIGNALS = (
     Signal("passengers", "passenger_count", 1.0),
 )
 
-# The score of a signal that is NaN or infinite.
-MAX_SCORE = 1000.0
-
-# A signal is counted in steps, this many to its least spread, and out to at most this many either way.
+# A signal is counted in steps, this many to its least spread. Its histogram has bins about one step wide out
+# to the second number, and from there on they widen with the value, so that every finite value has its bin.
 _STEPS_PER_SPREAD = 5
-_MAX_STEPS = 2000
+_NARROW_STEPS = 256
 
 # In a normal distribution, these shares lie two standard deviations below and above the median.
 _LOW_SHARE, _HIGH_SHARE = 0.023, 0.977
@@ -88,22 +86,24 @@ def learn_norms(signals: DataFrame, min_peers: int = 200) -> DataFrame:
     """One row per peer group, with each signal's median and its spreads below and above, among valid trips.
 
     One scan makes a histogram per group and signal. A group with fewer than ``min_peers`` valid readings of
-    a signal takes the norm of all groups together.
+    a signal takes the norm of all groups together. No spread is narrower than the bin of its median.
     """
     stacked = ", ".join(f"{number}, {signal.name}" for number, signal in enumerate(SIGNALS))
-    step = f"int(rint(least(greatest(steps, -{_MAX_STEPS}), {_MAX_STEPS})))"
+    binned = f"int(signum(steps) * rint({_NARROW_STEPS} * ln(1 + abs(steps) / {_NARROW_STEPS})))"
+    middle = f"signum(bin) * {_NARROW_STEPS} * expm1(abs(bin) / {_NARROW_STEPS})"
     histograms = (
         signals.selectExpr("peers", "outcome", f"stack({len(SIGNALS)}, {stacked}) AS (signal, steps)")
-        .groupBy("peers", "signal", expr(f"IF(outcome = 'valid' AND {is_finite('steps')}, {step}, NULL) AS step"))
+        .groupBy("peers", "signal", expr(f"IF(outcome = 'valid' AND {is_finite('steps')}, {binned}, NULL) AS bin"))
         .count()
-        .selectExpr("explode(array(peers, NULL)) AS peers", "signal", "step", "count")
+        .selectExpr("explode(array(peers, NULL)) AS peers", "signal", f"{middle} AS step", "count")
         .groupBy("peers", "signal", "step")
         .agg(expr("sum(IF(step IS NULL, 0, count)) AS trips"))
     )
     group = "PARTITION BY peers, signal"
     share = f"try_divide(sum(trips) OVER ({group} ORDER BY step), sum(trips) OVER ({group})) AS share"
     low, median, high = (f"min(IF(share >= {double(mark)}, step, NULL))" for mark in (_LOW_SHARE, 0.5, _HIGH_SHARE))
-    below, above = (f"greatest(abs({median} - {tail}) / 2, {_STEPS_PER_SPREAD})" for tail in (low, high))
+    least_spreads = f"{_STEPS_PER_SPREAD}, abs({median}) / {_NARROW_STEPS}"
+    below, above = (f"greatest(abs({median} - {tail}) / 2, {least_spreads})" for tail in (low, high))
     overall = "max(IF(peers IS NULL, norm, NULL)) OVER (PARTITION BY signal)"
     norms = (
         histograms.selectExpr("*", share)
@@ -125,21 +125,25 @@ def score(signals: DataFrame, norms: DataFrame, threshold: float = 6) -> DataFra
     """Add ``anomaly_score``, the ``top_signal`` that gave it, and ``is_anomaly`` for scores above ``threshold``.
 
     For a bell-shaped signal the score is in standard deviations. A row too incomplete for any signal scores 0.
+    A NaN or infinite signal has no score. It sets ``has_non_finite``, is the top signal, and is always an anomaly.
     """
     names = [signal.name for signal in SIGNALS]
     scores = [f"greatest(({s} - {s}_median) / {s}_above, ({s}_median - {s}) / {s}_below) AS {s}" for s in names]
+    finite = ", ".join(f"IF({is_finite(name)}, {name}, NULL)" for name in names)
+    broken = " ".join(f"WHEN NOT {is_finite(name)} THEN '{name}'" for name in names)
     strangest = " ".join(f"WHEN {name} THEN '{name}'" for name in names)
     # This merges no partitions. It ends the generated method here, which would grow too long for the JVM to compile.
     signals = signals.coalesce(2**31 - 1)
     return (
         signals.join(broadcast_if_small(norms), "peers", "left")
         .selectExpr(*_SHOWN, *scores)
-        .selectExpr("*", f"greatest(0D, {', '.join(names)}) AS highest")
+        .selectExpr("*", f"greatest(0D, {finite}) AS highest", f"CASE {broken} END AS broken")
         .selectExpr(
             *_SHOWN,
-            f"least(highest, {double(MAX_SCORE)}) AS anomaly_score",
-            f"IF(highest > 0, CASE highest {strangest} END, NULL) AS top_signal",
-            f"highest > {double(threshold)} AS is_anomaly",
+            "highest AS anomaly_score",
+            f"coalesce(broken, IF(highest > 0, CASE highest {strangest} END, NULL)) AS top_signal",
+            "broken IS NOT NULL AS has_non_finite",
+            f"broken IS NOT NULL OR highest > {double(threshold)} AS is_anomaly",
         )
     )
 

@@ -3,7 +3,8 @@
 The logarithm of the duration is a sum of effects: a power of the distance, the distance's band, the hour
 on a working day or weekend, and the boroughs at both ends. The effects are fitted together by ridge
 regression. One scan reduces the trips to sums per combination of levels, and a second aggregation reduces
-those to the normal equations, whose size depends on the number of levels alone.
+those to the normal equations. Boroughs are hashed to a fixed number of levels, so the size of the equations
+is the same for any trips and any lookup.
 """
 
 from dataclasses import dataclass
@@ -18,21 +19,21 @@ from tripmart.operators.zones import with_borough_codes
 from tripmart.sources.inputs import literal_rows
 from tripmart.sources.tables import Table
 
-MAX_LEVELS = 4096
-
 # A meter that shows less has lost its odometer, so the distance says nothing about the time.
 _LOG_MILES = "ln(greatest(trip_distance, 0.05D))"
 
-# Each effect, and the whole number that names a trip's level of it.
+# Each effect: the whole number that decides a trip's level of it, and its number of levels.
 EFFECTS = {
-    "distance_band": f"floor({_LOG_MILES})",
-    "hour_of_day": "bigint(pickup_hour)",
-    "hour_of_day_type": "bigint(pickup_hour + IF(day_of_week_num IN (1, 7), 24, 0))",
-    "origin": "pickup_area",
-    "destination": "dropoff_area",
-    "corridor": "xxhash64(pickup_area, dropoff_area)",
+    "distance_band": (f"floor({_LOG_MILES})", 16),
+    "hour_of_day": ("bigint(pickup_hour)", 24),
+    "hour_of_day_type": ("bigint(pickup_hour + IF(day_of_week_num IN (1, 7), 24, 0))", 48),
+    "origin": ("pickup_area", 256),
+    "destination": ("dropoff_area", 256),
+    "corridor": ("xxhash64(pickup_area, dropoff_area)", 1024),
 }
 
+_TERMS = [("intercept", 0), ("log_miles", 0)]
+_TERMS += [(effect, level) for effect, (_, size) in EFFECTS.items() for level in range(size)]
 _SCHEMA = "effect string, level bigint, weight double"
 
 
@@ -42,7 +43,7 @@ def usable_trips(trips: DataFrame) -> DataFrame:
 
 
 def _with_levels(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    levels = [f"{formula} AS {effect}" for effect, formula in EFFECTS.items()]
+    levels = [f"pmod({formula}, {size}) AS {effect}" for effect, (formula, size) in EFFECTS.items()]
     return with_borough_codes(trips, zones).selectExpr("*", f"{_LOG_MILES} AS log_miles", *levels)
 
 
@@ -62,12 +63,12 @@ class DurationModel:
             .agg(expr("array(count(*), sum(x), sum(x * x)) AS moments"), expr("array(sum(y), sum(x * y)) AS targets"))
         )
         # Every term of the model is x to the power 0 or 1, so a product of two terms is one of the moments.
-        levels = ", ".join(f"'{name}', {name}, 0" for name in EFFECTS)
-        terms = f"stack({len(EFFECTS) + 2}, 'intercept', 0L, 0, 'log_miles', 0L, 1, {levels})"
+        levels = ", ".join(f"{_TERMS.index((effect, 0))} + {effect}, 0" for effect in EFFECTS)
+        terms = f"stack({len(EFFECTS) + 2}, 0L, 0, 1L, 1, {levels})"
         equations = (
-            cells.selectExpr("*", f"{terms} AS (effect, level, power)")
-            .selectExpr("*", f"{terms} AS (other_effect, other_level, other_power)")
-            .groupBy("effect", "level", "other_effect", "other_level")
+            cells.selectExpr("*", f"{terms} AS (term, power)")
+            .selectExpr("*", f"{terms} AS (other_term, other_power)")
+            .groupBy("term", "other_term")
             .agg(expr("sum(moments[power + other_power]) AS product"), expr("sum(targets[power]) AS target"))
         )
         return cls(_solve(equations, penalty))
@@ -88,7 +89,7 @@ class DurationModel:
         trips = _with_levels(trips, zones)
         for effect in EFFECTS:
             rows = [(level, weight) for (name, level), weight in self.weights.items() if name == effect]
-            # Fitting allows no more than MAX_LEVELS of these rows.
+            # There are no more of these rows than the effect has levels.
             levels = literal_rows(trips.sparkSession, rows, f"{effect} bigint, {effect}_weight double")
             trips = trips.join(levels.hint("broadcast"), effect, "left")
         log_minutes = " + ".join(
@@ -103,16 +104,11 @@ class DurationModel:
 
 def _solve(equations: DataFrame, penalty: float) -> dict[tuple[str, int], float]:
     """Solve the normal equations, given as one row per non-zero entry of their matrix."""
-    entries = equations.limit(MAX_LEVELS**2 + 1).toArrow().to_pylist()
-    terms = sorted({(entry["effect"], entry["level"]) for entry in entries})
-    if len(terms) > MAX_LEVELS or len(entries) > MAX_LEVELS**2:
-        raise ValueError(f"the trips have more than {MAX_LEVELS} levels of distance, hour and borough")
-    position = {term: index for index, term in enumerate(terms)}
-    gram = numpy.diag([penalty if effect in EFFECTS else 1e-6 for effect, _ in terms])
-    targets = numpy.zeros(len(terms))
-    for entry in entries:
-        row = position[entry["effect"], entry["level"]]
-        gram[row, position[entry["other_effect"], entry["other_level"]]] += entry["product"]
-        if entry["other_effect"] == "intercept":
-            targets[row] = entry["target"]
-    return dict(zip(terms, numpy.linalg.solve(gram, targets).tolist(), strict=True))
+    terms, other_terms, products, targets = (column.to_numpy() for column in equations.toArrow().columns)
+    seen = numpy.unique(terms)
+    rows, columns = numpy.searchsorted(seen, terms), numpy.searchsorted(seen, other_terms)
+    gram = numpy.diag([penalty if _TERMS[term][0] in EFFECTS else 1e-6 for term in seen])
+    gram[rows, columns] += products
+    with_intercept = other_terms == 0
+    weights = numpy.linalg.solve(gram, numpy.bincount(rows[with_intercept], targets[with_intercept], len(seen)))
+    return {_TERMS[term]: weight for term, weight in zip(seen, weights.tolist(), strict=True)}
