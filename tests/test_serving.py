@@ -13,6 +13,7 @@ from tests.comparison import assert_same_rows, tuples
 from tripmart.jobs import reporting
 from tripmart.jobs.publish import SERVING_TABLES, publish_marts
 from tripmart.sources.documents import Member, write_document
+from tripmart.schemas import SchemaError
 from tripmart.sources.inputs import literal_rows
 from tripmart.sources.lake import Lake
 from tripmart.sources.serving import ServingDatabase, to_serving_types
@@ -77,6 +78,19 @@ def test_awkward_values_come_back_from_the_database_unchanged(spark, database):
     assert database.read("mart").where("zone = '007 '").count() == 2
 
 
+def test_an_append_follows_the_stored_types_or_names_the_column(spark, database):
+    def means(*values):
+        return literal_rows(spark, [(value,) for value in values], "mean double")
+
+    database.write(means(math.nan), "as_text")
+    database.write(means(1.5), "as_text", "append")
+    assert_same_rows(database.read("as_text", means().schema), [(math.nan,), (1.5,)])
+    database.write(means(1.5), "as_numbers")
+    with pytest.raises(SchemaError, match="'mean'"):
+        database.write(means(2.5, math.nan), "as_numbers", "append")
+    assert tuples(database.read("as_numbers")) == [(1.5,)]
+
+
 def test_rows_that_a_retried_task_inserts_twice_are_served_once(spark, database, monkeypatch):
     save, repeats = DataFrameWriter.save, [True]
 
@@ -93,7 +107,7 @@ def test_rows_that_a_retried_task_inserts_twice_are_served_once(spark, database,
 
 def test_a_refused_append_leaves_the_served_table_as_it_was(spark, database):
     database.write(spark.range(2), "numbers")
-    with pytest.raises(Exception, match="'other' is not a column"):
+    with pytest.raises(SchemaError, match="column 'other'"):
         database.write(spark.range(3).toDF("other"), "numbers", "append")
     with pytest.raises(ValueError, match="plain table name"):
         database.write(spark.range(3), "numbers; DROP TABLE numbers")

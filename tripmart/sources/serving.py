@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tripmart.functions.numbers import is_finite
 from tripmart.functions.text import identifier
+from tripmart.schemas import SchemaError
 from tripmart.sources import files, scratch
 from tripmart.sources.tables import check_mode
 
@@ -97,14 +98,16 @@ class ServingDatabase:
         """Store ``rows`` in serving types and return their number. Overwriting drops and recreates the table.
 
         Executors fill a staging table, and one transaction then swaps it in or copies it over. So unreadable
-        input or a lost executor never leaves the served table half filled or with doubled rows.
+        input or a lost executor never leaves the served table half filled or with doubled rows. An append
+        follows the stored columns, or is refused naming the one that it can't follow.
         """
         check_mode(mode)
         staging = f"{_checked_name(table)}_staged"
         rows = scratch.checkpoint(to_serving_types(rows))
-        written = self._stage(self._storable(rows), staging)
         existing = self.row_count(table) is not None
-        if existing and mode == "append":
+        appending = existing and mode == "append"
+        written = self._stage(self._appendable(rows, table) if appending else self._storable(rows), staging)
+        if appending:
             columns = ", ".join(f'"{name}"' for name in rows.columns)
             statements = [f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}", f"DROP TABLE {staging}"]
         else:
@@ -179,3 +182,16 @@ class ServingDatabase:
         return rows.withColumns(
             {name: rows[identifier(name)].cast("string") for name, found in zip(doubles, unfit, strict=True) if found}
         )
+
+    def _appendable(self, rows: DataFrame, table: str) -> DataFrame:
+        """``rows`` in the types that ``table`` has. JDBC doesn't tell the two kinds of timestamp apart."""
+        stored = {name: kind.removesuffix("_ntz") for name, kind in self.read(table).dtypes}
+        if self._is_derby:
+            as_text = [name for name, kind in rows.dtypes if kind == "double" and stored.get(name) == "string"]
+            rows = self._storable(rows.withColumns({name: rows[identifier(name)].cast("string") for name in as_text}))
+        offered = {name: kind.removesuffix("_ntz") for name, kind in rows.dtypes}
+        for name in offered | stored:
+            if stored.get(name) != offered.get(name):
+                needs, has = offered.get(name, "absent"), stored.get(name, "absent")
+                raise SchemaError(f"{table}: column '{name}' would have to be {needs} for this batch, but is {has}")
+        return rows
