@@ -1,9 +1,12 @@
 """The streams between restarts: repeated micro-batches, late and resent rows, and wrong clocks."""
 
 import os
+import threading
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,6 +20,7 @@ from tripmart.jobs.silver import run_silver
 from tripmart.operators import requests as request_metrics
 from tripmart.plans import streams
 from tripmart.plans.sql import request_windows
+from tripmart.session import in_parallel
 from tripmart.sources.landing import Landing
 from tripmart.streaming import requests, trips
 from tripmart.streaming.gauges import StageHealthStream
@@ -114,23 +118,97 @@ def test_a_trip_is_passed_on_once_however_late_its_copy_comes(spark, lake, feedi
     assert_same_rows(stream.read(), rows.frame(spark, early + later + latest).drop("source_file"))
 
 
-def test_a_stream_that_lost_its_progress_does_not_write_over_its_earlier_batches(lake, feeding):
-    stream = trips.DistinctTripStream(lake)
-    feed = feeding(schemas.DELIVERED_TRIPS, stream.start)
+@pytest.mark.parametrize("name", ["distinct_trips", "daily_revenue"])
+def test_a_stream_that_lost_its_progress_does_not_write_over_its_earlier_batches(spark, lake, feeding, name):
+    distinct, revenue = trips.DistinctTripStream(lake), trips.DailyRevenueStream(lake)
+    stream, start = {
+        "distinct_trips": (distinct, distinct.start),
+        "daily_revenue": (revenue, lambda landed: revenue.start(landed, rows.zones(spark))),
+    }[name]
+    feed = feeding(schemas.DELIVERED_TRIPS, start)
     feed(rows.trip())
-    progress = Path(lake.progress_folder("distinct_trips"))
+    progress = Path(lake.progress_folder(name))
     progress.rename(progress.with_name("mislaid"))
     with pytest.raises(FileNotFoundError, match="progress"):
         feed(rows.trip(3))
     assert stream.read().count() == 1
 
 
+def test_silver_sees_the_rows_of_a_bronze_stream_that_is_still_polling(spark, lake, tmp_path):
+    folder, stop = tmp_path / "landing", threading.Event()
+    landing = Landing(spark, str(folder))
+    rows.deliver_zones(folder)
+    load_zones(lake, landing.read_zones(), rows.run(1))
+
+    def land_and_validate():
+        try:
+            for number in (1, 2):
+                rows.deliver(folder, "next.tmp", [rows.trip()] * number)
+                (folder / "next.tmp").rename(folder / f"{number}.parquet")
+                deadline = time.monotonic() + 120
+                while len(lake.bronze_trips.finished()) < number and time.monotonic() < deadline:
+                    time.sleep(0.1)
+                assert run_silver(lake, "append")["silver_valid_rows"] == number
+        finally:
+            stop.set()
+
+    stream = trips.BronzeStream(lake)
+    in_parallel(spark, lambda: stream.poll(landing, rows.run(1), "100 milliseconds", stop), land_and_validate)
+
+
+def work_of(lake, action):
+    """The rows that an action shuffles, and those in the Parquet files that it writes."""
+    context = lake.spark.sparkContext
+
+    def shuffled(jobs):
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+        return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    before, group = stored_files(lake), str(time.monotonic_ns())
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    new = (path for path, _ in stored_files(lake).items() - before.items() if path.suffix == ".parquet")
+    written = sum(pyarrow.parquet.read_metadata(path).num_rows for path in new)
+    return shuffled(context.statusTracker().getJobIdsForGroup(group)), written
+
+
+def gauge_push(site):
+    return dict(zip(schemas.STAGE_GAUGES.names, ("run", site, rows.MONDAY, "job", "rows", 1.0), strict=True))
+
+
+@pytest.mark.parametrize("kind", ["trips", "requests", "gauges"])
+def test_a_small_micro_batch_costs_no_more_after_ten_times_the_history(spark, lake, kind):
+    def store(numbers, micro_batch):
+        if kind == "trips":
+            landed = rows.frame(spark, [rows.trip(pickup=after(number)) for number in numbers], schemas.DELIVERED_TRIPS)
+            trips.DistinctTripStream(lake).store(landed, micro_batch)
+        elif kind == "requests":
+            landed = rows.frame(spark, [rows.request(number, number) for number in numbers], schemas.API_REQUESTS)
+            stream = requests.RequestRateStream(lake)
+            stream.create_tables(landed)
+            stream.store(landed, micro_batch)
+        else:
+            landed = rows.frame(spark, list(map(gauge_push, numbers)), schemas.STAGE_GAUGES)
+            StageHealthStream(lake).gauges.store(landed, micro_batch)
+
+    trips.DistinctTripStream(lake).trips.create_for(rows.frame(spark, [], schemas.DELIVERED_TRIPS))
+    store(range(300, 600), 0)
+    early = work_of(lake, lambda: store([0, 3_700], 1))
+    store(range(600, 3_300), 2)
+    late = work_of(lake, lambda: store([150, 3_850], 3))
+    assert early[0] >= late[0] > 0 and early[1] == late[1] > 0
+
+
 def test_an_older_push_never_replaces_a_newer_one(lake, feeding):
     def push(site, second, value):
         values = ("run", site, after(second), "silver_transform", "silver_invalid_rate_pct", value)
         return dict(zip(schemas.STAGE_GAUGES.names, values, strict=True))
 
-    stream = StageHealthStream(lake, site_groups=1)
+    stream = StageHealthStream(lake)
     feed = feeding(schemas.STAGE_GAUGES, stream.start)
     feed(push(1, 60, 5.0), push(2, 60, 1.0), push(3, 0, 2.0))
     feed(push(1, 0, 50.0), push(1, 90, float("nan")), push(2, 60, 10.0))
@@ -151,33 +229,40 @@ def test_requests_count_once_and_only_the_late_and_undated_are_set_aside(spark,
     assert_same_rows(stream.set_aside.read(), rows.frame(spark, [too_late, undated], schemas.API_REQUESTS))
 
 
-def test_a_breach_stays_one_alert_across_periods_and_restarts(lake, feeding):
-    stream = requests.LatencyAlertStream(lake)
+def test_a_breach_stays_one_alert_across_periods_and_restarts_and_is_stored_once_it_is_final(lake, feeding):
+    stream, alert = requests.LatencyAlertStream(lake), ("/a", after(3315), after(3615), after(4215), 5.0)
     feed = feeding(schemas.API_REQUESTS, stream.start)
     feed(rows.request(1, 3300, 3.0))
     assert tuples(stream.read()) == []
-    feed.until_stopped_after("overwrite", "alerts", rows.request(2, 3600, 5.0))
-    feed(rows.request(3, 3900, 4.0))
-    assert tuples(stream.read()) == [("/a", after(3315), after(3615), after(4215), 5.0)]
+    feed(rows.request(2, 3600, 5.0), rows.request(3, 3900, 4.0))
+    assert (tuples(stream.read()), tuples(stream.final_alerts())) == ([alert], [])
+    feed.until_stopped_after("replace_partitions", "alerts", rows.request(4, 20_000))
+    feed()
+    assert (tuples(stream.read()), tuples(stream.final_alerts())) == ([alert], [alert])
+
+    stored = stored_files(lake, "/alerts/period=")
+    feed(*(rows.request(number, 3900) for number in range(10, 100)), rows.request(5, 30_000))
+    assert tuples(stream.read()) == [alert] and stored and stored_files(lake, "/alerts/period=") == stored
 
 
-def test_fast_requests_that_are_logged_late_withdraw_an_alert(lake, feeding):
+def test_fast_requests_that_are_logged_late_heal_a_breach_before_its_alert_is_stored(lake, feeding):
     stream = requests.LatencyAlertStream(lake)
     feed = feeding(schemas.API_REQUESTS, stream.start)
-    feed(rows.request(1, 0, 3.0), rows.request(2, 15, 3.0))
-    assert stream.read().count() == 1
+    feed(rows.request(1, 0, 3.0), rows.request(2, 15, 3.0), rows.request(0, 400))
+    assert (stream.open_alerts().count(), stream.final_alerts().count()) == (1, 0)
     feed(*(rows.request(number, 15 * (number % 2), delay=500) for number in range(3, 100)))
     assert stream.read().count() == 0
 
 
-def test_log_lag_windows_grow_across_restarts_and_leave_the_state_once_closed(lake, feeding):
-    stream = LogLagStream(lake, disorder="10 minutes")
+def test_log_lag_counts_a_file_that_is_days_behind_and_counts_a_repeated_merge_once(lake, feeding):
+    stream, days = LogLagStream(lake, max_parts=2), 3 * 86400
     feed = feeding(schemas.API_REQUESTS, stream.start)
     feed(rows.request(1, 0, delay=2))
-    feed(rows.request(2, -900, delay=1000), rows.request(3, 0) | {"ts": None})
-    query = feed(rows.request(4, 7200))
-    assert sorted(tuples(stream.read())) == [(after(300), 3, 1, 1, 501, 1000), (after(7500), 1, 0, 0, 1, 1)]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    feed(rows.request(4, days))
+    feed.until_stopped_after("replace_partitions", "log_lag", rows.request(2, -900, delay=1000))
+    feed(rows.request(3, 0) | {"ts": None})
+    assert sorted(tuples(stream.read())) == [(after(300), 3, 1, 1, 501, 1000), (after(days + 300), 1, 0, 0, 1, 1)]
+    assert stream.sums.table.partitions() == {("2", "2"), ("2", "3")}
 
 
 def test_a_polling_stream_picks_up_files_as_they_land(spark, lake, tmp_path):

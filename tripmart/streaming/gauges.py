@@ -5,26 +5,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.gauges import GAUGE_KEYS, latest_health
 from tripmart.sources.lake import Lake
-from tripmart.streaming.query import Upsert
+from tripmart.streaming.increments import BASE_AND_BATCH, Increments
 
 
 class StageHealthStream:
-    """The state is one push per gauge.
+    """A micro-batch stores a row for each gauge that it holds, and of a gauge's rows the latest counts."""
 
-    State and table are both split into ``site_groups``, and a micro-batch rewrites only the groups that it
-    touches. Allow one per 100,000 sites or so; their number can't change once the stream has run.
-    """
-
-    def __init__(self, lake: Lake, site_groups: int = 8) -> None:
-        self.table = lake.table("metrics", "stage_health", ("site_group",))
-        self._site_groups = site_groups
+    def __init__(self, lake: Lake, max_parts: int = Increments.max_parts) -> None:
+        self.gauges = Increments(lake.table("metrics", "stage_health", BASE_AND_BATCH), latest_health, max_parts)
         self._progress = lake.progress_folder("stage_health")
 
     def start(self, gauges: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume a stream of gauge pushes."""
-        changes = latest_health(gauges).selectExpr("*", f"pmod(hash(site_id), {self._site_groups}) AS site_group")
-        return Upsert(self.table, GAUGE_KEYS, self._progress).start(changes, self._site_groups, interval)
+        pushes = gauges.selectExpr(*GAUGE_KEYS, "ts", "value", "string(NULL) AS status")
+        return self.gauges.start(pushes, self._progress, interval)
 
     def read(self) -> DataFrame:
         """The latest reading and status of each gauge."""
-        return self.table.read().drop("site_group")
+        return self.gauges.read()

@@ -19,7 +19,7 @@ def start(writer: DataStreamWriter, progress_folder: str, interval: str | None)
 
 
 def check_resumable(progress_folder: str, *tables: Table) -> None:
-    """Refuse to start afresh on tables that hold micro-batches, whose numbers would be used again."""
+    """Refuse to start afresh on tables that hold streamed rows, which a new count would overwrite."""
     for table in tables:
         if not files.exists(table.spark, progress_folder) and table.partitions():
             raise FileNotFoundError(f"{table.path} holds streamed rows, but there is no progress at {progress_folder}")
@@ -47,6 +47,7 @@ class Upsert:
         Its state is split into ``state_partitions`` on the first start, for good. Each is committed in every
         micro-batch, so they should suit the size of the table rather than that of the input.
         """
+        check_resumable(self._progress, self._table)
         self._table.create_if_missing(aggregation.schema)
         writer = aggregation.writeStream.outputMode("update").foreachBatch(self.store)
         with setting_changed(aggregation.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)):
@@ -58,5 +59,6 @@ class Upsert:
         if str(micro_batch) not in self._staged.finished():
             stored = self._table.read_partitions(partition_numbers(changes, partition))
             merged = not_matching(stored, changes, self._keys).unionByName(changes)
-            self._staged.write_batches(merged.hint("rebalance", partition), "overwrite", [str(micro_batch)])
+            self._staged.recreate(merged.hint("rebalance", partition))
+            self._staged.mark_finished([str(micro_batch)])
         self._table.replace_partitions(self._staged.read())

@@ -1,50 +1,51 @@
 """Watches how promptly the request log arrives, since rows that come too late are left out of the API's metrics."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr, window
+from pyspark.sql.functions import expr
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions import clock
+from tripmart.operators.windows import SlidingWindow
 from tripmart.sources.lake import Lake
-from tripmart.streaming.query import Upsert
+from tripmart.streaming.increments import BASE_AND_BATCH, Increments
 from tripmart.streaming.requests import ALLOWED_LATENESS_SECONDS, is_on_time
 
+_FIVE_MINUTES = SlidingWindow(300, 300)
+_COUNTS = ("shipped_rows", "late_rows", "undated_rows")
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    sums = (expr(f"sum({name}) AS {name}") for name in (*_COUNTS, "lag_seconds"))
+    return rows.groupBy("window_end").agg(*sums, expr("max(max_lag_seconds) AS max_lag_seconds"))
+
 
 class LogLagStream:
     """Per five minutes of ``logged_at``: the rows shipped, how many were late or undated, and their lag.
 
-    These windows follow the log's own clock, in whose order it arrives, so a watermark can close them and
-    free their state. A file may trail the newest one by up to ``disorder``. Rows shipped again count again.
+    Every row counts, however far its file trails the others, and rows shipped again count again.
     """
 
-    def __init__(self, lake: Lake, lateness_seconds: int = ALLOWED_LATENESS_SECONDS, disorder: str = "1 day") -> None:
-        self.table = lake.table("monitoring", "log_lag", ("day",))
-        self._on_time, self._disorder = is_on_time(lateness_seconds), disorder
+    def __init__(
+        self, lake: Lake, lateness_seconds: int = ALLOWED_LATENESS_SECONDS, max_parts: int = Increments.max_parts
+    ) -> None:
+        self.sums = Increments(lake.table("monitoring", "log_lag", BASE_AND_BATCH), _add_up, max_parts)
+        self._on_time = is_on_time(lateness_seconds)
         self._progress = lake.progress_folder("log_lag")
 
     def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume a stream of the request log."""
-        # A watermark needs a zoned timestamp. Going through epoch seconds keeps the session's zone out of it.
-        logged = f"timestamp_seconds({clock.epoch_seconds('logged_at')}) AS logged"
-        windows = (
-            log.selectExpr("*", logged, f"{clock.seconds_between('ts', 'logged_at')} AS lag")
-            .withWatermark("logged", self._disorder)
-            .groupBy(window("logged", "5 minutes"))
-            .agg(
-                expr("count(*) AS shipped_rows"),
-                expr(f"count_if(NOT {self._on_time}) AS late_rows"),
-                expr("count_if(ts IS NULL) AS undated_rows"),
-                expr("avg(lag) AS avg_lag_seconds"),
-                expr("max(lag) AS max_lag_seconds"),
-            )
-            .selectExpr(
-                f"{clock.from_epoch_seconds('unix_seconds(window.end)')} AS window_end",
-                "* EXCEPT (window)",
-                "unix_seconds(window.end) div 86400 AS day",
-            )
+        lag = clock.seconds_between("ts", "logged_at")
+        shares = log.selectExpr(
+            f"{_FIVE_MINUTES.end_of(_FIVE_MINUTES.slot_of('logged_at') + ' + 1')} AS window_end",
+            "1L AS shipped_rows",
+            f"bigint({self._on_time} IS FALSE) AS late_rows",
+            "bigint(ts IS NULL) AS undated_rows",
+            f"double({lag}) AS lag_seconds",
+            f"{lag} AS max_lag_seconds",
         )
-        return Upsert(self.table, ["window_end"], self._progress).start(windows, 1, interval)
+        return self.sums.start(shares, self._progress, interval)
 
     def read(self) -> DataFrame:
-        """Every window so far; the newest may still grow."""
-        return self.table.read().drop("day")
+        """Every window so far."""
+        mean = "try_divide(lag_seconds, shipped_rows - undated_rows) AS avg_lag_seconds"
+        return self.sums.read().selectExpr("window_end", *_COUNTS, mean, "max_lag_seconds")

@@ -1,10 +1,14 @@
 """Streams over landing trip deliveries. Each is an alternative to a batch stage, and owns the tables it writes."""
 
+import threading
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart import schemas
 from tripmart.functions import clock
+from tripmart.functions.text import literal
 from tripmart.jobs.run import Run
 from tripmart.operators import marts
 from tripmart.operators.joins import broadcast_if_small
@@ -14,7 +18,6 @@ from tripmart.operators.zones import with_places
 from tripmart.session import in_parallel, unsorted_writes
 from tripmart.sources.lake import Lake
 from tripmart.sources.landing import Landing
-from tripmart.sources.tables import Table
 from tripmart.streaming.arrivals import PERIOD_AND_BATCH, FirstArrivals
 from tripmart.streaming.query import Upsert, check_resumable, start
 
@@ -33,21 +36,32 @@ class BronzeStream:
         self.table = lake.bronze_trips
         self._progress = lake.progress_folder("bronze")
 
-    def start(self, trips: DataFrame, run: Run, interval: str | None = None) -> StreamingQuery:
-        """Consume raw ``trips`` under the batch id of ``run``, which must not have finished before."""
+    def start(self, trips: DataFrame, run: Run) -> StreamingQuery:
+        """Catch up with raw ``trips`` under the batch id of ``run``, which must not have finished before."""
         if run.batch_id in self.table.finished():
             raise ValueError(f"batch {run.batch_id} is finished, so Silver would never see rows added to it")
         rows = run.stamp(trips)
         self.table.create_if_missing(rows.schema)
-        writer = rows.writeStream.format("parquet").partitionBy(*self.table.partition_by)
+        writer = rows.writeStream.format(self.table.table_format).partitionBy(*self.table.partition_by)
         with unsorted_writes(rows.sparkSession):
-            return start(writer.option("path", self.table.path), self._progress, interval)
+            return start(writer.option("path", self.table.path), self._progress, interval=None)
 
-    def consume(self, trips: DataFrame, run: Run, interval: str | None = None) -> None:
-        """Run the stream until it stops, and then release the batches that it has written to the Silver stage."""
-        self.start(trips, run, interval).awaitTermination()
+    def consume(self, trips: DataFrame, run: Run) -> None:
+        """Catch up under the batch id of ``run``, and release what was written to the Silver stage."""
+        self.start(trips, run).awaitTermination()
         self.table.mark_finished(self.table.batches() - self.table.finished())
 
+    def poll(self, landing: Landing, run: Run, interval: str, stop: threading.Event | None = None) -> None:
+        """Catch up every ``interval`` until ``stop`` is set, first as ``run`` and then each time as a new one.
+
+        Silver takes only whole batches, so each poll's rows are a batch of their own, and are released at once.
+        """
+        (pause,) = landing.spark.sql(f"SELECT INTERVAL {literal(interval)}").first()
+        stop = stop or threading.Event()
+        self.consume(delivered_trips(landing), run)
+        while not stop.wait(pause.total_seconds()):
+            self.consume(delivered_trips(landing), Run.new())
+
 
 class SilverStream:
     """Routes each trip to Silver or Quarantine, and records the counts of each micro-batch.
@@ -57,8 +71,8 @@ class SilverStream:
     """
 
     def __init__(self, lake: Lake, rules: Rules = TRIP_RULES, strict: bool = False) -> None:
-        self.silver = Table(lake.spark, lake.silver_trips.path, ("micro_batch",))
-        self.quarantine = Table(lake.spark, lake.quarantine_trips.path, ("micro_batch",))
+        self.silver = replace(lake.silver_trips, partition_by=("micro_batch",))
+        self.quarantine = replace(lake.quarantine_trips, partition_by=("micro_batch",))
         self.gauges = lake.table("metrics", "stream_gauges", ("micro_batch",))
         self._rules, self._strict = rules, strict
         self._progress = lake.progress_folder("silver")
@@ -97,7 +111,7 @@ class DailyRevenueStream:
     """
 
     def __init__(self, lake: Lake, rules: Rules = TRIP_RULES, state_partitions: int = 4) -> None:
-        self.table = Table(lake.spark, lake.mart("daily_revenue_by_zone").path, ("month",))
+        self.table = replace(lake.mart("daily_revenue_by_zone"), partition_by=("month",))
         self._rules, self._state_partitions = rules, state_partitions
         self._progress = lake.progress_folder("daily_revenue")
 
