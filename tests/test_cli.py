@@ -31,12 +31,14 @@ def landing(tmp_path):
     return tmp_path / "landing"
 
 
-def test_the_stages_run_one_by_one_and_their_results_can_be_inspected(tripmart, landing, tmp_path):
+def test_the_stages_run_one_by_one_and_their_results_can_be_inspected(spark, tripmart, landing, tmp_path):
     assert json.loads(tripmart("bronze", "--landing", landing))["bronze_rows_written"] == 2
     assert json.loads(tripmart("silver"))["silver_invalid_rate_pct"] == 50
     assert json.loads(tripmart("gold"))["gold_daily_summary_rows"] == 1
     assert "Airport" in tripmart("validate")
     assert "SilverHighDQFailureRate" in tripmart("health")
+    tripmart("health", "--output", tmp_path / "health")
+    assert [spark.read.parquet(str(tmp_path / "health" / name)).count() for name in ("gauges", "alerts")] == [9, 1]
     assert "2024-01-15" in tripmart("reconcile")
     assert "zero_or_negative_distance" in tripmart("sql", "SELECT dq_fail_reason FROM quarantine_trips")
     assert set(json.loads(tripmart("export", tmp_path / "site"))) == {"overview", "demand", "locations"}
@@ -53,6 +55,8 @@ def test_a_loaded_lake_can_be_corrected(tripmart, lake, landing, tmp_path):
 
     update = {"locationid": 1, "zone": "Airfield", "update_id": 1, "published_at": datetime(2024, 4, 1)}
     rows.deliver(tmp_path, "updates.parquet", [update], schemas.ZONE_UPDATES)
+    historic = json.loads(tripmart("zone-history", tmp_path / "updates.parquet", "--landing", landing))["table"]
+    assert tuples(lake.spark.read.parquet(historic).select("pickup_zone")) == [("Airport",)] * 2
     tripmart("update-zones", tmp_path / "updates.parquet")
     tripmart("backfill-zones")
     assert routes() == [("Airfield", 2)]
@@ -64,6 +68,14 @@ def test_a_loaded_lake_can_be_corrected(tripmart, lake, landing, tmp_path):
     assert routes() == []
 
 
+def test_a_lake_in_one_format_can_be_compacted_and_moved_to_another(spark, tripmart, landing, tmp_path):
+    tripmart("daily", "--landing", landing, "--format", "orc")
+    tripmart("compact", tmp_path / "compacted", "--format", "orc")
+    assert spark.read.orc(str(tmp_path / "compacted")).count() == 1
+    moved = json.loads(tripmart("migrate", "--format", "orc", "--to-root", tmp_path / "new", "--to-format", "parquet"))
+    assert moved["bronze_trips"] == spark.read.parquet(str(tmp_path / "new/bronze/bronze_trips")).count() == 2
+
+
 def test_publishing_needs_credentials(spark, tripmart, landing, monkeypatch):
     database = ServingDatabase.embedded(spark)
     tripmart("daily", "--landing", landing)

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schemas
-from tripmart.jobs import bronze, corrections, daily, gold, lookup, publish, reporting, silver
+from tripmart.jobs import bronze, corrections, daily, gold, layout, lookup, publish, reporting, silver
 from tripmart.jobs.run import Run
 from tripmart.operators import gauges, quality
 from tripmart.plans import analytics, audits, loads, marts, models, monitoring, steps, streams, upkeep
@@ -20,7 +20,7 @@ from tripmart.sources import files
 from tripmart.sources.lake import Lake
 from tripmart.sources.landing import Landing
 from tripmart.sources.serving import URL_VARIABLE, ServingDatabase
-from tripmart.sources.tables import WRITE_MODES
+from tripmart.sources.tables import TABLE_FORMATS, WRITE_MODES
 from tripmart.streaming import requests, trips
 from tripmart.streaming.gauges import StageHealthStream
 from tripmart.streaming.shipping import LogLagStream
@@ -36,6 +36,10 @@ STREAMS = ["bronze", "silver", "daily_revenue", "distinct_trips", "stage_health"
 
 OPTIONS = {
     "--root": {"required": True, "help": "storage root of the lake: a folder, or an hdfs:// or s3a:// URI"},
+    "--format": {"choices": TABLE_FORMATS, "default": "parquet", "help": "format of the lake's tables"},
+    "--to-root": {"required": True, "help": "storage root of the new lake"},
+    "--to-format": {"choices": TABLE_FORMATS, "required": True, "help": "format of the new lake's tables"},
+    "--max-rows": {"type": int, "default": 5_000_000, "help": "most rows in one file"},
     "--landing": {"required": True, "help": "folder in which deliveries arrive"},
     "--mode": {"choices": WRITE_MODES, "default": "overwrite", "help": "replace the tables (default) or add to them"},
     "--batch-id": {"help": "id of the run, like batch_20240410_020000_a1b2c3; repeat it to finish a stopped run"},
@@ -50,6 +54,7 @@ OPTIONS = {
     "--data-dir": {"required": True, "help": "folder of the input tables"},
     "--output": {"help": "new Parquet folder for the whole result; by default its first rows are printed"},
     "folder": {"help": "folder for the JSON documents"},
+    "destination": {"help": "folder for the copy"},
     "statement": {"help": "Spark SQL text"},
     "batch": {"help": "id of the batch"},
     "updates": {"help": "Parquet table of published zone changes"},
@@ -66,7 +71,7 @@ class Invocation:
 
     @property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.options.root)
+        return Lake(self.spark, self.options.root, self.options.format)
 
     @property
     def landing(self) -> Landing:
@@ -89,9 +94,9 @@ class Invocation:
     def database(self) -> ServingDatabase | None:
         return ServingDatabase.from_environment(self.spark, self.options.jdbc_url)
 
-    def deliver(self, rows: DataFrame) -> None:
+    def deliver(self, rows: DataFrame, subfolder: str = "") -> None:
         if self.options.output:
-            rows.write.parquet(self.options.output)
+            rows.write.parquet(f"{self.options.output}/{subfolder}")
         else:
             rows.show(100, truncate=40)
 
@@ -106,7 +111,9 @@ _VALIDATION = ("--rules", "--strict")
 
 
 def command(name: str, *options: str) -> Callable[[Handler], Handler]:
-    """Register a command that takes these ``OPTIONS``. Its docstring is its help."""
+    """Register a command that takes these ``OPTIONS``. Its docstring is its help. A root comes with its format."""
+    if "--root" in options:
+        options += ("--format",)
 
     def register(handler: Handler) -> Handler:
         COMMANDS[name] = (handler, options)
@@ -182,12 +189,12 @@ def _reconcile(call: Invocation) -> None:
     call.deliver(reporting.reconcile_layers(call.lake).orderBy("pickup_date"))
 
 
-@command("health", "--root")
+@command("health", "--root", "--output")
 def _health(call: Invocation) -> None:
-    """Print the latest recorded gauges and the alerts that have fired."""
+    """Report the latest recorded gauges and the alerts that have fired; an output folder gets a table of each."""
     recorded = call.lake.stage_gauges.read()
-    gauges.latest_health(recorded).orderBy(*gauges.GAUGE_KEYS).show(100, truncate=False)
-    gauges.fired_alerts(recorded).orderBy("run_id", ascending=False).show(100, truncate=False)
+    call.deliver(gauges.latest_health(recorded).orderBy(*gauges.GAUGE_KEYS), "gauges")
+    call.deliver(gauges.fired_alerts(recorded).orderBy("run_id", ascending=False), "alerts")
 
 
 @command("export", "--root", "folder")
@@ -236,13 +243,34 @@ def _backfill_zones(call: Invocation) -> None:
     call.deliver(lookup.backfill_zone_names(call.lake))
 
 
+@command("zone-history", "--root", "--landing", "updates")
+def _zone_history(call: Invocation) -> None:
+    """Store every version of the landed lookup, and Silver's trips under the names of their time."""
+    trips, updates = call.lake.silver_trips.read_finished(), call.spark.read.parquet(call.options.updates)
+    _report({"table": lookup.name_trips_historically(call.lake, trips, call.landing.read_zones(), updates).path})
+
+
+@command("migrate", "--root", "--to-root", "--to-format")
+def _migrate(call: Invocation) -> None:
+    """Copy the lake to another root and table format, and prove that no row changed."""
+    _report(layout.migrate_lake(call.lake, Lake(call.spark, call.options.to_root, call.options.to_format)))
+
+
+@command("compact", "--root", "destination", "--max-rows")
+def _compact(call: Invocation) -> None:
+    """Copy Silver into well-filled files in order of pickup time."""
+    _report({"table": layout.compact_silver(call.lake, call.options.destination, call.options.max_rows).path})
+
+
 @command("stream", "stream", "--root", "--landing", "--interval", *_VALIDATION, *_RUN)
 def _stream(call: Invocation) -> None:
     """Run a stream over a landing folder, resuming from its stored progress."""
     lake, landing, interval = call.lake, call.landing, call.options.interval
     match call.options.stream:
+        case "bronze" if interval:
+            return trips.BronzeStream(lake).poll(landing, call.run, interval)
         case "bronze":
-            return trips.BronzeStream(lake).consume(trips.delivered_trips(landing), call.run, interval)
+            return trips.BronzeStream(lake).consume(trips.delivered_trips(landing), call.run)
         case "silver":
             stream = trips.SilverStream(lake, call.rules, call.options.strict)
             query = stream.start(trips.delivered_trips(landing), landing.read_zones(), call.run, interval)

@@ -17,9 +17,12 @@ from tripmart.operators.zones import (
     check_unique_locations,
     trip_ends,
     with_places,
+    with_places_of_their_time,
+    zone_history,
 )
 from tripmart.sources.lake import Lake
 from tripmart.sources.scratch import checkpoint
+from tripmart.sources.tables import Table
 
 
 def merge_zone_updates(lake: Lake, updates: DataFrame, run: Run, source_file: str = "zone_updates") -> DataFrame:
@@ -40,6 +43,10 @@ def merge_zone_updates(lake: Lake, updates: DataFrame, run: Run, source_file: st
     return merged.select("locationid", "change_kind")
 
 
+def _unnamed(trips: DataFrame) -> DataFrame:
+    return trips.drop(*(f"{end}_{column}" for end in TRIP_ENDS for column in PLACE_COLUMNS))
+
+
 def stale_places(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """The ``trips`` per delivery, ``trip_end`` and ``locationid`` whose stored names differ from the lookup's."""
     current = zones.selectExpr("locationid", f"struct({', '.join(PLACE_COLUMNS)}) AS listed")
@@ -58,8 +65,15 @@ def backfill_zone_names(lake: Lake) -> DataFrame:
     stale = checkpoint(stale_places(silver, zones))
     names = delivery_names(stale)
     if names:
-        unnamed = silver.drop(*(f"{end}_{column}" for end in TRIP_ENDS for column in PLACE_COLUMNS))
-        renamed = with_places(unnamed.where(one_of("source_file", names)), broadcast_if_small(zones))
+        renamed = with_places(_unnamed(silver).where(one_of("source_file", names)), broadcast_if_small(zones))
         refresh_deliveries(lake, names, renamed)
         lake.silver_trips.replace_partitions(renamed)
     return stale
+
+
+def name_trips_historically(lake: Lake, trips: DataFrame, first_zones: DataFrame, updates: DataFrame) -> Table:
+    """Store the lookup's history, and from it valid ``trips`` under the names that their ends had at the time."""
+    history, named = lake.table("silver", "zone_history"), lake.table("silver", "historic_trips")
+    history.overwrite(zone_history(first_zones, schemas.conform(updates, schemas.ZONE_UPDATES, "zone updates")))
+    named.overwrite(with_places_of_their_time(_unnamed(trips), history.read()))
+    return named

@@ -89,6 +89,37 @@ def apply_updates(zones: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select("locationid", "place.*", "change_kind")
 
 
+def zone_history(zones: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every location, in force from ``version_from`` until before ``version_to``; null is open.
+
+    The lookup's row is a location's first version. Of updates published at once the highest ``update_id`` counts,
+    and one that changes no name starts no version.
+    """
+    place = f"struct({', '.join(PLACE_COLUMNS)})"
+    published = updates.groupBy("locationid", expr("published_at AS version_from")).agg(
+        expr(f"max_by({place}, update_id) AS place")
+    )
+    versions = published.unionByName(zones.selectExpr("locationid", f"{place} AS place"), allowMissingColumns=True)
+    in_time = "OVER (PARTITION BY locationid ORDER BY version_from NULLS FIRST)"
+    return (
+        versions.selectExpr("*", f"lag(place) {in_time} AS previous")
+        .where("place IS DISTINCT FROM previous")
+        .selectExpr("locationid", "place.*", "version_from", f"lead(version_from) {in_time} AS version_to")
+    )
+
+
+def with_places_of_their_time(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """Name each end of a trip, and add ``<end>_version_from``, from the ``zone_history`` at that end's own time."""
+    history = broadcast_if_small(history)
+    for end in TRIP_ENDS:
+        named = (f"{column} AS {end}_{column}" for column in (*PLACE_COLUMNS, "version_from"))
+        in_force = f"({end}_version_from <= {end}_datetime AND {end}_datetime < version_to) IS NOT FALSE"
+        versions = history.selectExpr("locationid", "version_to", *named)
+        trips = trips.join(versions, expr(f"{end}_location_id = locationid AND {in_force}"), "left")
+        trips = trips.drop("locationid", "version_to")
+    return trips
+
+
 def coverage_audit(raw_trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Every id in the lookup or in a trip, what is wrong with its name, and how many rows use it at each end."""
     used = (

@@ -1,10 +1,12 @@
 """Jobs that change a loaded lake, each run on a new one and read back from what it stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from tripmart.functions.text import one_of
-from tripmart.jobs import corrections, gold, lookup, reporting, silver
+from tripmart.jobs import bronze, corrections, gold, layout, lookup, reporting, silver
 from tripmart.jobs.run import Run
 from tripmart.operators import duplicates, previews, quality, reconciliation
 from tripmart.operators.joins import broadcast_if_small
@@ -12,6 +14,8 @@ from tripmart.operators.zones import PLACE_COLUMNS, trip_ends, with_places
 from tripmart.plans import common
 from tripmart.plans.sql import IS_VALID, LAYERS, REASON, UPDATED_ZONES, trip_layers
 from tripmart.sources.inputs import read_input
+from tripmart.sources.lake import Lake
+from tripmart.sources.replay import replay
 
 CORRECTION_RUN = Run.named("batch_20240411_020000_d4e5f6")
 ZERO_MILES_ALLOWED = quality.with_condition(quality.TRIP_RULES, "zero_or_negative_distance", "trip_distance >= 0")
@@ -220,3 +224,77 @@ SELECT t.* EXCLUDE (source_file), first(t.source_file ORDER BY landed_at NULLS L
        count(*) AS copies
 FROM raw_trips t LEFT JOIN trip_files f ON f.source_file = t.source_file GROUP BY ALL
 """
+
+
+def lake_format_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries landed before March as Parquet, move the lake to ORC, and load the others there.
+
+    Returns what each of the two lakes then holds of each pickup date.
+    """
+    old, new = common.loaded_lake(spark, data_dir, "zones"), replace(common.new_lake(spark), table_format="orc")
+    with replay(common.raw_trips(spark, data_dir)) as feed:
+
+        def load(lake: Lake, run: Run, names: set[str] | None) -> None:
+            bronze.ingest_new_files(lake, feed.land(names), run)
+            silver.run_silver(lake, "append", run)
+            gold.run_gold(lake, "append", run)
+
+        load(old, common.NIGHTLY_RUN, common.early_deliveries(spark, data_dir))
+        layout.migrate_lake(old, new)
+        load(new, CORRECTION_RUN, None)
+    shown = ("pickup_date", "bronze_rows", "silver_rows", "quarantine_rows", "mart_trips", "mart_revenue")
+    before, after = (
+        reporting.reconcile_layers(lake).selectExpr(f"'{lake.table_format}' AS table_format", *shown)
+        for lake in (old, new)
+    )
+    return before.union(after)
+
+
+LAKE_FORMAT_MIGRATION_SQL = f"""
+WITH loaded AS (
+    SELECT *, 'orc' AS table_format FROM raw_trips
+    UNION ALL SELECT raw_trips.*, 'parquet' FROM raw_trips JOIN trip_files USING (source_file)
+    WHERE landed_at < '2024-03-01'
+), {trip_layers("loaded")}
+SELECT table_format, pickup_date, count(*) AS bronze_rows, count(*) FILTER (valid) AS silver_rows,
+       count(reason) AS quarantine_rows, count(zone) FILTER (valid) AS mart_trips,
+       coalesce(sum(total_amount) FILTER (valid AND zone IS NOT NULL), 0) AS mart_revenue
+FROM judged LEFT JOIN zone_lookup ON locationid = pulocationid GROUP BY table_format, pickup_date
+"""
+
+_TRIP_OUTLINE = ("pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "total_amount")
+
+
+def silver_compaction(spark: SparkSession, data_dir: str, max_rows: int = 50_000) -> DataFrame:
+    """Copy stored Silver into well-filled files in pickup order, and return each trip with the number of its file."""
+    lake = common.loaded_lake(spark, data_dir, "silver")
+    copy = layout.compact_silver(lake, lake.table("silver", "compacted_trips").path, max_rows)
+    return layout.with_file_numbers(copy).select(*_TRIP_OUTLINE, "source_file", "file_no")
+
+
+def zone_history_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid trip with the names that its two ends had when it took place, and since when they had them."""
+    trips, zones = common.trips(spark, data_dir), common.zones(spark, data_dir)
+    updates = read_input(spark, data_dir, "zone_updates")
+    named = lookup.name_trips_historically(common.new_lake(spark), trips, zones, updates)
+    ends = (f"{end}_{column}" for end in ("pickup", "dropoff") for column in ("borough", "zone", "version_from"))
+    return named.read().select(*_TRIP_OUTLINE, *ends)
+
+
+ZONE_HISTORY_ENRICH_SQL = f"""
+WITH published AS (
+    SELECT locationid, borough, zone, service_zone, published_at AS since FROM zone_updates
+    QUALIFY row_number() OVER (PARTITION BY locationid, published_at ORDER BY update_id DESC) = 1
+    UNION ALL SELECT locationid, borough, zone, service_zone, TIMESTAMP '-infinity' FROM zone_lookup
+), versions AS (
+    FROM published QUALIFY [borough, zone, service_zone]
+        IS DISTINCT FROM lag([borough, zone, service_zone]) OVER (PARTITION BY locationid ORDER BY since)
+)
+SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id, total_amount,
+       p.borough AS pickup_borough, p.zone AS pickup_zone, nullif(p.since, '-infinity') AS pickup_version_from,
+       d.borough AS dropoff_borough, d.zone AS dropoff_zone, nullif(d.since, '-infinity') AS dropoff_version_from
+FROM (FROM raw_trips WHERE {IS_VALID})
+ASOF LEFT JOIN versions p ON p.locationid = pulocationid AND tpep_pickup_datetime >= p.since
+ASOF LEFT JOIN versions d ON d.locationid = dolocationid AND tpep_dropoff_datetime >= d.since
+"""
