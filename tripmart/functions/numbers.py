@@ -19,8 +19,13 @@ def zero_if_missing(value: str) -> str:
 
 
 def cents(dollars: str) -> str:
-    """Whole cents, halves away from zero; null if the amount is not finite or exceeds 64 bits."""
-    return f"try_cast({dollars} * 100 + signum({dollars}) / 2 AS BIGINT)"
+    """Whole cents of the amount as it is written, halves away from zero; null if not finite or beyond 64 bits.
+
+    The double nearest to 1.005 is a little less, so rounding goes through decimals. Whole cents are spared that.
+    """
+    nearest = f"rint({dollars} * 100)"
+    rounded = f"try_cast(try_cast({dollars} AS DECIMAL(20, 2)) * 100 AS BIGINT)"
+    return f"IF({nearest} / 100 = {dollars} AND abs({dollars}) < 1E12D, bigint({nearest}), {rounded})"
 
 
 def percent(part: str, whole: str) -> str:

@@ -164,10 +164,13 @@ def fare_component_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.component_audit(trips(spark, data_dir))
 
 
+# Whole cents of an amount as it is written, halves away from zero; NaN if it isn't finite.
+_CENTS = "if(isfinite({0}) IS FALSE, 'nan'::DOUBLE, round(try_cast({0}::VARCHAR AS DECIMAL(36, 17)) * 100))".format
+
 FARE_COMPONENT_AUDIT_SQL = f"""
 WITH {LAYERS},
 gaps AS (
-    SELECT *, round(total_amount * 100) - list_sum([round(charge * 100) FOR charge IN [
+    SELECT *, {_CENTS("total_amount")} - list_sum([{_CENTS("charge")} FOR charge IN [
         fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge, airport_fee
     ]]) AS gap
     FROM trips
@@ -231,8 +234,8 @@ ROUTE_FARE_OUTLIERS_SQL = f"""
 WITH {LAYERS},
 fares AS (
     SELECT pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id,
-           tpep_pickup_datetime AS pickup_datetime, round(fare_amount * 100)::BIGINT AS fare_cents,
-           median(round(fare_amount * 100)) OVER route AS median_cents
+           tpep_pickup_datetime AS pickup_datetime, {_CENTS("fare_amount")}::BIGINT AS fare_cents,
+           median({_CENTS("fare_amount")}) OVER route AS median_cents
     FROM trips WHERE isfinite(fare_amount) AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL
     WINDOW route AS (PARTITION BY pulocationid, dolocationid) QUALIFY count(*) OVER route >= 5
 )
