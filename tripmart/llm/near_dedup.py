@@ -145,7 +145,9 @@ def _link(members: DataFrame, tiles: Column, size: int, min_percent: int) -> Dat
 
 
 def _number_of_parts(part_bytes: int, among: str = "true") -> Column:
-    return F.expr(f"ceil(sum(if({among}, greatest(n_bytes, {_MIN_MEMBER_BYTES}), 0)) / {part_bytes})")
+    """An aggregate: the parts that these members fill. A text larger than a part fills just one."""
+    weight = f"least(greatest(n_bytes, {_MIN_MEMBER_BYTES}), {part_bytes})"
+    return F.expr(f"ceil(sum(if({among}, {weight}, 0)) / {part_bytes})")
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
