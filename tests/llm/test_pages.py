@@ -11,6 +11,7 @@ import pytest
 from tests.comparison import assert_same_rows, tuples
 from tests.llm import texts
 from tripmart.llm import queries, warc
+from tripmart.llm.__main__ import main
 from tripmart.llm.url_filter import judge_urls
 
 PAGES = "page_id long, url string, html string"
@@ -55,6 +56,11 @@ def test_query_matches_its_sql(spark, pages_dir, query, statement):
     assert_same_rows(result, expected)
 
 
+def test_the_command_line_stores_the_whole_result_of_a_query(spark, small_dir, tmp_path):
+    main(["url_verdicts", "--data-dir", small_dir, "--output", str(tmp_path / "verdicts")], spark)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "verdicts")), queries.url_verdicts(spark, small_dir))
+
+
 def test_colliding_prefixes_are_told_apart_and_the_longest_rule_wins(spark):
     draw = random.Random(8)
 
