@@ -6,6 +6,7 @@ serves a query over raw trips, a full rebuild, and a merge of one new batch into
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
@@ -131,6 +132,13 @@ GRAINS = {
     "route": ("pickup_zone", "dropoff_zone"),
 }
 
+# What each grain's mart needs besides ``trips``.
+_GRAIN_MEASURES = {
+    "zone_day": ("revenue", "passengers", "fares", "fares_known"),
+    "hour": ("miles", "miles_known", "minutes", "minutes_known"),
+    "route": ("miles", "miles_known", "fares", "fares_known"),
+}
+
 
 def totals_at_grains(trips: DataFrame, grains: Mapping[str, Sequence[str]], *keys: str) -> DataFrame:
     """From one scan, totals per ``keys`` and the columns of each named ``grain``. Other grains' columns are null."""
@@ -150,11 +158,18 @@ def named_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def mart_totals(silver: DataFrame, quarantine: DataFrame, *keys: str) -> DataFrame:
-    """Everything that the four marts need to know of Silver and Quarantine, kept apart by ``keys``."""
+    """Everything that the four marts need to know of Silver and Quarantine, kept apart by ``keys``.
+
+    Each grain scans only its own few stored columns, which is faster than repeating whole rows for grouping sets.
+    """
+    grains = [
+        totals(silver, *keys, *grain).selectExpr(*keys, *grain, f"'{name}' AS grain", "trips", *_GRAIN_MEASURES[name])
+        for name, grain in GRAINS.items()
+    ]
     rejects = quarantine.groupBy(*keys, expr("CAST(ingested_at AS DATE) AS ingestion_date"), "dq_fail_reason").agg(
         expr("'reject' AS grain"), expr("count(*) AS trips")
     )
-    return totals_at_grains(silver, GRAINS, *keys).unionByName(rejects, allowMissingColumns=True)
+    return reduce(lambda these, those: these.unionByName(those, allowMissingColumns=True), [*grains, rejects])
 
 
 def trip_marts(grain_totals: DataFrame) -> dict[str, DataFrame]:
