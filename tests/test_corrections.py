@@ -9,6 +9,7 @@ from tests.comparison import assert_same_rows, tuples
 from tests.lakes import Killed, failing_at
 from tripmart import schemas
 from tripmart.jobs import corrections, lookup
+from tripmart.jobs.bronze import run_bronze
 from tripmart.operators import quality
 from tripmart.operators.zones import check_unique_locations
 from tripmart.sources.inputs import literal_rows
@@ -164,6 +165,10 @@ def test_zone_changes_reach_the_lookup_silver_and_the_marts(spark, lake):
     lakes.load(lake, 3, {"e.parquet": [rows.trip(3, 3)]})
     assert lake.silver_trips.read().where("pickup_zone = 'Quay'").isEmpty()
 
+    corrections.rollback_batch(lake, rows.run(1).batch_id)
+    run_bronze(lake, lakes.landing_of(lake), "append", rows.run(4), only_new=True)
+    assert_same_rows(lake.bronze_zones.read().select(*schemas.ZONES.names), new_zones)
+
 
 def test_a_repeated_location_is_reported(spark):
     with pytest.raises(ValueError, match="locationid 1 2 times"):

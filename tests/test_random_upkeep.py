@@ -24,7 +24,7 @@ class Story:
 
     def __init__(self, lake, draw):
         self.lake, self.draw = lake, draw
-        self.landed, self.loaded = {}, {}
+        self.landed, self.loaded, self.lookup_day = {}, {}, 1
         self.rules, self.zones = quality.TRIP_RULES, {zone[0]: zone for zone in rows.ZONES}
 
     def trips(self):
@@ -48,7 +48,11 @@ class Story:
     def roll_back(self, day):
         undone = self.draw.choice([loaded_on for loaded_on, _ in self.loaded.values()] or [day])
         self.loaded = {name: load for name, load in self.loaded.items() if load[0] != undone}
-        return lambda: corrections.rollback_batch(self.lake, rows.run(undone).batch_id)
+        steps = [lambda: corrections.rollback_batch(self.lake, rows.run(undone).batch_id)]
+        if undone == self.lookup_day:
+            self.lookup_day = day
+            steps.append(self.load(day))
+        return lambda: [step() for step in steps]
 
     def restate(self, day):
         name, trips = self.draw.choice(sorted(self.landed)), self.trips()

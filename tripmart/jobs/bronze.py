@@ -44,6 +44,14 @@ def new_deliveries(lake: Lake, landing: Landing) -> list[str]:
     return [name for name in landing.deliveries() if name not in loaded]
 
 
+def _landed_zones(lake: Lake, landing: Landing, only_new: bool) -> DataFrame:
+    """The landed lookup, read in full. If ``only_new``, locations whose merged changes outlived a rollback stay."""
+    zones = landing.read_zones()
+    if only_new and lake.bronze_zones.exists():
+        zones = zones.join(lake.bronze_zones.read_finished(), "locationid", "left_anti")
+    return checkpoint(zones)
+
+
 def run_bronze(
     lake: Lake,
     landing: Landing,
@@ -73,7 +81,7 @@ def run_bronze(
             raise FileNotFoundError(f"{landing.path} holds no deliveries to replace the loaded trips with")
         read_trips = partial(read_drifting_trips, landing, names) if evolve else partial(landing.read_trips, names)
         trips, zones = in_parallel(
-            lake.spark, read_trips, lambda: None if has_zones else checkpoint(landing.read_zones())
+            lake.spark, read_trips, lambda: None if has_zones else _landed_zones(lake, landing, only_new)
         )
         readings["bronze_rows_written"] = load_trips(lake, trips, run, mode, evolve)
         if zones is not None:
