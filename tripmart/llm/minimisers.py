@@ -189,7 +189,12 @@ def with_originals(docs: DataFrame, scheme: Scheme, max_bucket_rows: int = MAX_B
         .groupBy(*KEY)
         .agg(F.collect_list("span").alias("originals"))
     )
-    whole = join_findings(texts, unique, "left").selectExpr("*", "0L AS start", "1L AS copies")
+    # Only the hash is a join key, so copies of a text meet in a task, which merges their super-k-mers before it
+    # sends them. Spark splits a group of copies that is too large for one task.
+    same_document = F.expr("text_hash = found_hash AND (doc_id = found_id) IS NOT FALSE")
+    whole = texts.join(unique.toDF("found_id", "found_hash", "originals"), same_document, "left").selectExpr(
+        *texts.columns, "originals", "0L AS start", "1L AS copies"
+    )
     first_of_kind = (
         _without_crowding(_super_kmers(whole, scheme, scheme.gram), scheme, max_bucket_rows)
         .repartition("minimiser")
