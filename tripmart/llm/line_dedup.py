@@ -5,6 +5,9 @@ on the two lines either side of it, so a block is cut alike wherever it stands,
 chunk has two lines or more: three on average. A single common line is therefore never removed on its own, and the
 lines at the edge of a repeated block stay if they share a chunk with other text.
 
+Three or more equal lines in a row have equal hashes and so no minimum. Such a run is cut off at both ends and into
+pairs from its start. The pairs repeat each other, so at most three of its lines stay, however long it is.
+
 Chunks are counted by hash first. Only those whose hash repeats are cut out and compared byte by byte.
 """
 
@@ -36,10 +39,17 @@ def _rolling_hashes(lines: Column) -> Column:
 def _edges(rolling: Column) -> Column:
     """The first line of each chunk, followed by the number of lines."""
 
-    def cut(value: Column, gap: Column) -> Column:
-        return F.when((value < F.get(rolling, gap - 1)) & (value < F.get(rolling, gap + 1)), gap + 1)
+    def gaps(offset: int, holds: Callable[[Column, Column, Column], Column]) -> Column:
+        def numbered(own: Column, gap: Column) -> Column:
+            return F.when(holds(F.get(rolling, gap - 1), own, F.get(rolling, gap + 1)), gap + offset)
+
+        return F.array_compact(F.transform(rolling, numbered))
 
-    return F.concat(F.array(F.lit(0)), F.array_compact(F.transform(rolling, cut)), F.array(F.size(rolling) + 1))
+    minima = gaps(1, lambda before, own, after: (own < before) & (own < after))
+    run_starts = gaps(0, lambda before, own, after: (own == after) & ~own.eqNullSafe(before))
+    run_ends = gaps(2, lambda before, own, after: (own == before) & ~own.eqNullSafe(after))
+    pairs = F.flatten(F.zip_with(run_starts, run_ends, lambda start, end: F.sequence(start, end, F.lit(2))))
+    return F.sort_array(F.array_distinct(F.concat(F.array(F.lit(0), F.size(rolling) + 1), minima, pairs, run_ends)))
 
 
 def chunks(text: Column) -> Column:
