@@ -70,6 +70,23 @@ def test_altered_and_partial_passages_among_odd_rows_equal_brute_force(spark, mo
     assert_same_rows(flag_contaminated(texts.frame(spark, documents), texts.frame(spark, items, ITEMS)), expected)
 
 
+def test_a_phrase_that_many_items_share_hides_no_overlap_and_pairs_no_document_with_them_all(spark):
+    draw = random.Random(5)
+    question, instruction = texts.word_list("question", 12), texts.word_list("instruction", 16)
+    items = [(number, " ".join(question + texts.word_list(f"item {number}", 4))) for number in range(400)]
+    items += [(number, " ".join(texts.word_list(f"item {number}", 3) + instruction)) for number in range(400, 800)]
+    documents = [(0, " ".join(question + texts.word_list("clean", 30)))]
+    for number in range(1, 150):
+        words = draw.choice(items)[1].split()[draw.randrange(3) :][: draw.randrange(12, 20)]
+        quoted = texts.edited(" ".join(words), number, draw.randrange(4))
+        documents.append((number, f"{texts.prose(number, draw.randrange(9))} {quoted}"))
+    expected = [row[:3] for row in flagged(documents, items)]
+    assert 30 < sum(row[1] for row in expected) < 120
+    benchmark = texts.frame(spark, items, ITEMS)
+    assert_same_rows(flag_contaminated(texts.frame(spark, documents), benchmark).drop("item_ids"), expected)
+    assert decontamination._hits(texts.frame(spark, documents[:1]), benchmark).count() == 0
+
+
 def test_case_and_punctuation_do_not_hide_a_passage_but_a_third_substitution_does(spark):
     words = texts.word_list("question", 16)
 

@@ -6,8 +6,13 @@ at its zeros. Wherever the substitutions fall, one of the masks fits around them
 
 Seeds of documents are joined with those of the benchmark, and the tokens around each hit are compared. A Bloom filter
 of bounded size keeps nearly all seeds out of that join, whose result doesn't depend on it.
+
+A phrase that many items share, such as the wording of a question, would pair each of them with every document that
+has it. Such a *crowded* seed is lengthened on both sides to each whole overlap that it can be part of. One item then
+stands for all with that overlap, so the work per hit is bounded and the same tokens are found.
 """
 
+import itertools
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -26,11 +31,13 @@ MAX_SUBSTITUTIONS = 2
 MASKS = ("111011111", "1110110111", "111010010111")
 
 MAX_FILTER_BITS = 2**28
+# About the number of ways to lengthen a seed, beyond which that is cheaper than comparing with each item.
+MAX_SEED_CONTEXTS = 128
 
 _LONGEST = MIN_MATCHES + MAX_SUBSTITUTIONS
 # The tokens, counted from a seed's first, that an overlap around the seed can reach.
 _CONTEXT = np.arange(min(map(len, MASKS)) - _LONGEST, _LONGEST)
-_SEED_FIELDS = "seed bigint, position bigint, context array<bigint>"
+_SEED_FIELDS = "seed bigint, mask int, position bigint, context array<bigint>"
 _SEEDS_AT_ONCE = 2**14
 _PROBES = 4
 
@@ -96,7 +103,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], bloom: Broadcast | None) -> Iterat
     for block in in_blocks(batches, block_bytes=2**18):
         tokens = _tokens(block["text"])
         hashes, bounds = tokens.codes(), tokens.bounds
-        for mask in MASKS:
+        for number, mask in enumerate(MASKS):
             seeds = _masked_hashes(hashes, mask)
             wanted = np.arange(len(seeds)) if bloom is None else _passing(seeds, bloom.value)
             wanted = wanted[wanted + len(mask) <= bounds[np.searchsorted(bounds, wanted, "right")]]
@@ -106,36 +113,67 @@ def _seeds(batches: Iterator[pa.RecordBatch], bloom: Broadcast | None) -> Iterat
                 owners = {name: block[name].take(rows) for name in block.column_names if name != "text"}
                 columns = {
                     "seed": seeds[starts],
+                    "mask": np.full(len(starts), number, np.int32),
                     "position": starts - bounds[rows],
                     "context": _contexts(hashes, starts, bounds[rows], bounds[rows + 1]),
                 }
                 yield pa.record_batch(owners | columns)
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The key (see ``corpus``) of each document that overlaps ``benchmark`` (``item_id``, ``text``), with the evidence.
+def _completions(mask: str) -> str:
+    """SQL for each set of places in a seed's context that completes the ones of its mask to an overlap."""
+    ones = [place - int(_CONTEXT[0]) for place, digit in enumerate(mask) if digit == "1"]
+    free = [place for place in range(len(_CONTEXT)) if place not in ones]
+    choices = itertools.combinations(free, MIN_MATCHES - len(ones))
+    fitting = (places for places in choices if max(*ones, *places) - min(*ones, *places) < _LONGEST)
+    return "array(" + ", ".join("array(" + ", ".join(map(str, places)) + ")" for places in fitting) + ")"
 
-    That is the ``item_ids`` and the positions of the ``matched_tokens``, from 0. Items that read the same around an
-    overlap are named by their smallest id. Tokens are runs of letters and digits, whatever their case and the
-    punctuation between them, and are compared by 64-bit hashes.
 
-    Null texts, and texts or items of fewer than ``MIN_MATCHES`` tokens, overlap nothing. An item without an id counts
-    but isn't named. Repeated rows give one row. Other columns are ignored, and either table may be empty.
-    """
-    tested = stored(
+def _lengthened(seeds: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``seeds``, with each ``crowded`` one replaced by the hashes of all overlaps that it can be part of."""
+    completions = f"array({', '.join(map(_completions, MASKS))})[mask]"
+    within_text = "forall(places, i -> context[i] IS NOT NULL)"
+    overlap = "xxhash64(seed, way, transform(places, i -> context[i]))"
+    longer = f"array_compact(transform({completions}, (places, way) -> if({within_text}, {overlap}, null)))"
+    marked = seeds.join(crowded, "seed", "left")
+    return marked.withColumn("seed", F.expr(f"explode(if(crowded, {longer}, array(seed)))"))
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Seeds of documents, each with at most ``MAX_SEED_CONTEXTS`` items that have it, and their ``item_context``."""
+    contexts = stored(
         benchmark.select(F.col("item_id").cast("bigint"), "text")
         .mapInArrow(partial(_seeds, bloom=None), f"item_id bigint, {_SEED_FIELDS}")
-        .groupBy("seed", F.col("context").alias("item_context"))
+        .groupBy("seed", "mask", "context")
         .agg(F.min("item_id").alias("item_id"))
     )
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tested))
+    crowded = lookup(contexts.groupBy("seed").agg((F.count("*") > MAX_SEED_CONTEXTS).alias("crowded")).where("crowded"))
+    tested = stored(
+        _lengthened(contexts, crowded)
+        .groupBy("seed", F.expr("if(crowded, null, context)"))
+        .agg(F.min(F.struct(F.isnull("item_id"), "item_id", "context")).alias("first"))
+        .selectExpr("seed", "first.item_id", "first.context AS item_context")
+    )
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(contexts))
     trained = keyed(docs, "text").mapInArrow(partial(_seeds, bloom=bloom), f"{KEY_FIELDS}, {_SEED_FIELDS}")
+    return _lengthened(trained, crowded).join(tested, "seed")
+
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The key (see ``corpus``) of each document that overlaps ``benchmark`` (``item_id``, ``text``), with the evidence.
 
+    That is the ``item_ids`` and the positions of the ``matched_tokens``, from 0. Items that read the same around an
+    overlap are named by their smallest id, and so are items that share an overlap whose seeds are crowded. Tokens are
+    runs of letters and digits, whatever their case and the punctuation between them, and are compared by 64-bit hashes.
+
+    Null texts, and texts or items of fewer than ``MIN_MATCHES`` tokens, overlap nothing. An item without an id counts
+    but isn't named. Repeated rows give one row. Other columns are ignored, and either table may be empty.
+    """
     agreeing = f"transform(context, (token, i) -> if(token = item_context[i], position + i + {_CONTEXT[0]}, null))"
     dense = f"get(agreeing, i + {MIN_MATCHES - 1}) - at < {_LONGEST}"
     stretches = f"transform(agreeing, (at, i) -> if({dense}, slice(agreeing, i + 1, {MIN_MATCHES}), array()))"
     return (
-        trained.join(tested, "seed")
+        _hits(docs, benchmark)
         .selectExpr(*KEY, "item_id", f"array_compact({agreeing}) AS agreeing")
         .selectExpr(*KEY, "item_id", f"explode(array_distinct(flatten({stretches}))) AS token")
         .groupBy(*KEY)
