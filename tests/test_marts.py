@@ -1,6 +1,7 @@
 """The marts and reports on a few trips whose figures can be checked by hand."""
 
-from datetime import date, timedelta
+import random
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -120,3 +121,18 @@ def test_a_trip_is_under_way_until_just_before_its_dropoff_even_days_later(spark
     trips = rows.valid(spark, [rows.trip(pickup=pickup, minutes=minutes) for pickup, minutes in starts])
     peaks = demand.trips_in_progress(trips, rows.zones(spark))
     assert_same_rows(peaks, [("North", DAY, 1, rows.MONDAY), ("North", next_day.date(), 2, next_day)])
+
+
+def test_peaks_equal_a_count_at_every_pickup_over_midnights_and_days_without_pickups(spark):
+    draw, spans = random.Random(3), []
+    for _ in range(300):
+        offset = timedelta(days=draw.choice([-2, -1, 0, 3, 9]), seconds=20 * draw.randrange(-30, 30))
+        spans.append((datetime(1970, 1, 1) + offset, draw.choice([1, 2, 5, 1440, 3000, 9000])))
+    peaks = {}
+    for instant in sorted({pickup for pickup, _ in spans}):
+        level = sum(pickup <= instant < pickup + timedelta(minutes=minutes) for pickup, minutes in spans)
+        if level > peaks.get(instant.date(), (0,))[0]:
+            peaks[instant.date()] = (level, instant)
+    trips = rows.valid(spark, [rows.trip(pickup=pickup, minutes=minutes) for pickup, minutes in spans])
+    expected = [("North", day, *peak) for day, peak in peaks.items()]
+    assert_same_rows(demand.trips_in_progress(trips, rows.zones(spark)), expected)

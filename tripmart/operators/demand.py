@@ -78,35 +78,47 @@ def trips_in_progress(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per pickup borough and date, the most trips under way at a pickup instant, and the first such instant.
 
     A trip adds one at its pickup and takes one away at its dropoff. Counting those changes per minute gives
-    the level at which each minute opens, and rules out most minutes as a day's peak. Only the changes of
-    the others are shuffled, and even the largest borough is sorted just one minute at a time.
+    the level, from midnight, at which each minute opens, and rules out most minutes as a day's peak. Only the
+    changes of the others are shuffled, and even the largest borough is sorted just one minute at a time. The
+    trips that were under way at midnight are added last, from one row per borough and day.
     """
     changes = (
         with_places(trips, broadcast_if_small(zones), "pickup")
         .selectExpr("pickup_borough", "stack(2, pickup_datetime, 1, dropoff_datetime, -1) AS (instant, change)")
         .selectExpr("*", f"{clock.period_number('instant', 60)} AS minute")
     )
-    candidates = broadcast_if_small(checkpoint(_possible_peak_minutes(changes)))
+    candidates = broadcast_if_small(checkpoint(_deciding_minutes(changes)))
+    at_midnight = "sum(change) OVER (PARTITION BY pickup_borough ORDER BY pickup_date) - change"
     return (
         changes.join(candidates, expr("minute = peak_minute AND pickup_borough <=> borough"))
         .groupBy("minute", "pickup_borough", "opening", "instant")
         .agg(expr("sum(change) AS change"), expr("max(change) > 0 AS has_pickup"))
         .selectExpr("*", "opening + sum(change) OVER (PARTITION BY minute, pickup_borough ORDER BY instant) AS level")
-        .where("has_pickup")
         .groupBy("pickup_borough", expr("CAST(instant AS DATE) AS pickup_date"))
-        .agg(expr("max(level) AS peak_trips"), expr("min_by(instant, struct(-level, instant)) AS peak_at"))
+        .agg(
+            expr("max(level) FILTER (WHERE has_pickup) AS peak"),
+            expr("min_by(instant, struct(-level, instant)) FILTER (WHERE has_pickup) AS peak_at"),
+            expr("max_by(level, instant) AS change"),
+        )
+        .selectExpr("pickup_borough", "pickup_date", f"{at_midnight} + peak AS peak_trips", "peak_at")
+        .where("peak_trips IS NOT NULL")
     )
 
 
-def _possible_peak_minutes(changes: DataFrame) -> DataFrame:
-    """The minutes that could reach, if all their pickups came first, a level at which another of that day closes."""
+def _deciding_minutes(changes: DataFrame) -> DataFrame:
+    """Each day's last minute, and those that could reach, if their pickups came first, a level where another closes."""
+    day = "PARTITION BY pickup_borough, day"
     minutes = (
         changes.groupBy("pickup_borough", "minute")
         .agg(expr("sum(change) AS change"), expr("count_if(change > 0) AS pickups"))
-        .selectExpr("*", "sum(change) OVER (PARTITION BY pickup_borough ORDER BY minute) AS closing")
-        .where("pickups > 0")
-        .selectExpr("*", "max(closing) OVER (PARTITION BY pickup_borough, floor(minute / 1440)) AS reached")
+        .selectExpr("*", "floor(minute / 1440) AS day")
+        .selectExpr("*", f"sum(change) OVER ({day} ORDER BY minute) AS closing")
+        .selectExpr(
+            "*",
+            f"max(IF(pickups > 0, closing, NULL)) OVER ({day}) AS reached",
+            f"minute = max(minute) OVER ({day}) AS is_last",
+        )
     )
-    return minutes.where("closing - change + pickups >= reached").selectExpr(
+    return minutes.where("is_last OR pickups > 0 AND closing - change + pickups >= reached").selectExpr(
         "pickup_borough AS borough", "minute AS peak_minute", "closing - change AS opening"
     )
