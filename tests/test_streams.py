@@ -134,6 +134,23 @@ def test_a_stream_that_lost_its_progress_does_not_write_over_its_earlier_batches
     assert stream.read().count() == 1
 
 
+def test_a_streamed_delivery_with_a_renamed_column_is_refused_until_it_is_sent_again(spark, lake, tmp_path):
+    folder, stream = tmp_path / "landing", trips.BronzeStream(lake)
+    landing = Landing(spark, str(folder))
+    rows.deliver(folder, "a.parquet", [rows.trip()])
+    stream.catch_up(landing, rows.run(1))
+    renamed = pyarrow.parquet.read_table(folder / "a.parquet").rename_columns({"fare_amount": "fare"})
+    pyarrow.parquet.write_table(renamed, folder / "b.parquet")
+    for start in (lambda: stream.catch_up(landing, rows.run(2)), lambda: trips.delivered_trips(landing)):
+        with pytest.raises(schemas.SchemaError, match="b.parquet.*'fare_amount' is missing"):
+            start()
+
+    rows.deliver(folder, "b.parquet", [rows.trip(fare=7.0)])
+    stream.catch_up(landing, rows.run(2))
+    loaded = lake.bronze_trips.read().select("source_file", "fare_amount")
+    assert_same_rows(loaded, [("a.parquet", 12.0), ("b.parquet", 7.0)])
+
+
 def test_silver_sees_the_rows_of_a_bronze_stream_that_is_still_polling(spark, lake, tmp_path):
     folder, stop = tmp_path / "landing", threading.Event()
     landing = Landing(spark, str(folder))

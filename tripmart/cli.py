@@ -270,7 +270,7 @@ def _stream(call: Invocation) -> None:
         case "bronze" if interval:
             return trips.BronzeStream(lake).poll(landing, call.run, interval)
         case "bronze":
-            return trips.BronzeStream(lake).consume(trips.delivered_trips(landing), call.run)
+            return trips.BronzeStream(lake).catch_up(landing, call.run)
         case "silver":
             stream = trips.SilverStream(lake, call.rules, call.options.strict)
             query = stream.start(trips.delivered_trips(landing), landing.read_zones(), call.run, interval)

@@ -116,14 +116,10 @@ def _compatible(found: T.DataType, declared: T.DataType) -> bool:
     return found == declared or (declared == WALL_CLOCK and found == T.TimestampType())
 
 
-def conform(rows: DataFrame, schema: T.StructType, label: str) -> DataFrame:
-    """Return exactly the declared columns, matched by name regardless of case.
-
-    Numbers of another width and zoned timestamps are converted. Any other difference raises a
-    ``SchemaError`` naming ``label`` and the column, before a row is read.
-    """
-    found = {field.name.lower(): field.dataType for field in rows.schema}
-    for field in schema:
+def check_columns(offered: T.StructType, declared: T.StructType, label: str) -> None:
+    """Raise a ``SchemaError`` naming ``label`` and the first declared column that is missing or can't be converted."""
+    found = {field.name.lower(): field.dataType for field in offered}
+    for field in declared:
         kind = found.get(field.name.lower())
         if kind is None:
             raise SchemaError(f"{label}: column '{field.name}' is missing")
@@ -131,4 +127,13 @@ def conform(rows: DataFrame, schema: T.StructType, label: str) -> DataFrame:
             raise SchemaError(
                 f"{label}: column '{field.name}' is {kind.simpleString()}, expected {field.dataType.simpleString()}"
             )
+
+
+def conform(rows: DataFrame, schema: T.StructType, label: str) -> DataFrame:
+    """Return exactly the declared columns, matched by name regardless of case.
+
+    Numbers of another width and zoned timestamps are converted. Any other difference raises a
+    ``SchemaError`` naming ``label`` and the column, before a row is read.
+    """
+    check_columns(rows.schema, schema, label)
     return rows.to(schema)

@@ -66,6 +66,11 @@ class Landing:
         except (PySparkException, Py4JJavaError) as error:
             raise schemas.SchemaError(f"delivery {name} in {self.path} can't be read as Parquet") from error
 
+    def check_columns(self, names: Sequence[str], declared: StructType) -> None:
+        """Raise a ``SchemaError`` if a named delivery lacks a ``declared`` column, or holds another kind of value."""
+        for schema, group in self.by_schema(names).items():
+            schemas.check_columns(schema, declared, f"delivery {group[0]} in {self.path}")
+
     def scan(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """The named deliveries as they are, with ``source_file`` as the last column."""
         reader = self.spark.read.option("recursiveFileLookup", "true")

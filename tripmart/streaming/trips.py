@@ -1,6 +1,7 @@
 """Streams over landing trip deliveries. Each is an alternative to a batch stage, and owns the tables it writes."""
 
 import threading
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -24,8 +25,13 @@ from tripmart.streaming.query import Upsert, check_resumable, start
 WEEK_SECONDS = 7 * 86400
 
 
-def delivered_trips(landing: Landing) -> DataFrame:
-    """The landing folder as a stream of raw trips."""
+def delivered_trips(landing: Landing, loaded: Collection[str] = ()) -> DataFrame:
+    """The landing folder as a stream of raw trips.
+
+    A stream reads a missing column as nulls. So each delivery that is there now and isn't ``loaded`` already must
+    have all trip columns, or this fails naming it and the column.
+    """
+    landing.check_columns([name for name in landing.deliveries() if name not in loaded], schemas.DELIVERED_TRIPS)
     return landing.stream(schemas.DELIVERED_TRIPS)
 
 
@@ -51,6 +57,10 @@ class BronzeStream:
         self.start(trips, run).awaitTermination()
         self.table.mark_finished(self.table.batches() - self.table.finished())
 
+    def catch_up(self, landing: Landing, run: Run) -> None:
+        """``consume`` what has landed, after checking the columns of the deliveries that Bronze doesn't hold yet."""
+        self.consume(delivered_trips(landing, {name for _, name in self.table.partitions()}), run)
+
     def poll(self, landing: Landing, run: Run, interval: str, stop: threading.Event | None = None) -> None:
         """Catch up every ``interval`` until ``stop`` is set, first as ``run`` and then each time as a new one.
 
@@ -58,9 +68,9 @@ class BronzeStream:
         """
         (pause,) = landing.spark.sql(f"SELECT INTERVAL {literal(interval)}").first()
         stop = stop or threading.Event()
-        self.consume(delivered_trips(landing), run)
+        self.catch_up(landing, run)
         while not stop.wait(pause.total_seconds()):
-            self.consume(delivered_trips(landing), Run.new())
+            self.catch_up(landing, Run.new())
 
 
 class SilverStream:
