@@ -1,6 +1,7 @@
 """Exact window quantiles, latency alerts and scraped counters on made-up readings."""
 
 import random
+import statistics
 from collections import defaultdict
 from datetime import timedelta
 
@@ -11,7 +12,7 @@ from tests import rows
 from tests.comparison import assert_same_rows, tuples
 from tripmart import schemas
 from tripmart.operators import counters, gauges, requests
-from tripmart.operators.quantiles import sliding_quantiles, with_median
+from tripmart.operators.quantiles import medians, sliding_quantiles
 from tripmart.operators.windows import SlidingWindow
 from tripmart.sources.inputs import literal_rows
 
@@ -28,8 +29,21 @@ def test_weighted_medians_equal_those_of_the_repeated_values(spark):
     for key, value, n in counts:
         repeated[key] += [value] * n
     frame = literal_rows(spark, [*counts, (0, None, 50), (99, None, 2)], "key int, value int, n long")
-    medians = with_median(frame, ["key"], "value", "n", "median").select("key", "median")
-    assert dict(tuples(medians)) == {key: numpy.median(repeated[key]) for key in keys} | {99: None}
+    found = medians(frame, ["key"], "value", "n", "median").select("key", "median")
+    assert dict(tuples(found)) == {key: numpy.median(repeated[key]) for key in keys} | {99: None}
+
+
+def test_medians_are_exact_when_the_middle_lies_within_or_between_bands(spark):
+    draw = random.Random(4)
+    groups = {
+        "one band": [10**6 + draw.randrange(500) for _ in range(300)],
+        "many bands": [round(draw.lognormvariate(8, 3)) * draw.choice([-1, 1, 1]) for _ in range(301)],
+        "far apart": [-(2**63), -7, 10**12, 2**63 - 1],
+        "around zero": [-1, 0, 0, 1, 1, 1],
+    }
+    counts = [(key, value, 1) for key, values in groups.items() for value in values]
+    found = medians(literal_rows(spark, counts, "key string, cents long, n long"), ["key"], "cents", "n", "median")
+    assert set(tuples(found)) == {(key, len(values), statistics.median(values)) for key, values in groups.items()}
 
 
 def test_sliding_quantiles_are_exact_however_the_values_crowd(spark):

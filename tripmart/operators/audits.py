@@ -13,7 +13,7 @@ from tripmart.functions.numbers import double, is_finite, percent
 from tripmart.functions.text import identifier, literal
 from tripmart.operators.gauges import REJECT_RATE_LIGHT
 from tripmart.operators.quality import TRIP_RULES, Rules, fail_reason, meets_all
-from tripmart.operators.quantiles import with_median
+from tripmart.operators.quantiles import medians
 
 PICKUP_DATE = "CAST(tpep_pickup_datetime AS DATE) AS pickup_date"
 
@@ -89,17 +89,16 @@ def delivery_lateness(rows: DataFrame, trip_files: DataFrame) -> DataFrame:
     """
     days = rows.groupBy("source_file", expr(PICKUP_DATE)).agg(expr("count(*) AS trips"))
     lags = days.join(trip_files, "source_file", "full").selectExpr("*", "datediff(landed_at, pickup_date) AS lag")
-    return (
-        with_median(lags, ["source_file"], "lag", "trips", "median_lag")
-        .groupBy("source_file")
-        .agg(
-            expr("coalesce(sum(trips), 0) AS row_count"),
-            expr("coalesce(sum(trips) FILTER (WHERE pickup_date IS NULL), 0) AS undated_rows"),
-            expr("sum(nvl2(landed_at, IF(pickup_date < period_start, trips, 0), NULL)) AS before_period_rows"),
-            expr("sum(nvl2(landed_at, IF(pickup_date > period_end, trips, 0), NULL)) AS after_period_rows"),
-            expr("max(median_lag) AS median_lag_days"),
-            expr("max(lag) AS max_lag_days"),
-        )
+    deliveries = lags.groupBy("source_file").agg(
+        expr("coalesce(sum(trips), 0) AS row_count"),
+        expr("coalesce(sum(trips) FILTER (WHERE pickup_date IS NULL), 0) AS undated_rows"),
+        expr("sum(nvl2(landed_at, IF(pickup_date < period_start, trips, 0), NULL)) AS before_period_rows"),
+        expr("sum(nvl2(landed_at, IF(pickup_date > period_end, trips, 0), NULL)) AS after_period_rows"),
+        expr("max(lag) AS max_lag_days"),
+    )
+    typical = medians(lags, ["source_file"], "lag", "trips", "median").selectExpr("source_file AS delivery", "median")
+    return deliveries.join(typical, expr("source_file <=> delivery")).selectExpr(
+        "* EXCEPT (max_lag_days, delivery, median)", "median AS median_lag_days", "max_lag_days"
     )
 
 

@@ -7,7 +7,7 @@ from tripmart.functions.numbers import cents, double
 from tripmart.operators import quality
 from tripmart.operators.audits import PICKUP_DATE
 from tripmart.operators.joins import broadcast_if_small, prefilter
-from tripmart.operators.quantiles import with_median
+from tripmart.operators.quantiles import medians
 from tripmart.operators.trips import HAS_ROUTE, ROUTE_IDS
 from tripmart.schemas import DELIVERED_TRIPS
 from tripmart.sources.scratch import checkpoint, materialise
@@ -114,15 +114,15 @@ def route_outliers(
         .where("fare_cents IS NOT NULL")
     )
     distance = "abs(fare_cents - median_cents)"
-    is_outlier = f"{distance} > greatest({double(max_deviations)} * mad_cents, {min_distance_cents})"
+    allowed = f"greatest({double(max_deviations)} * mad_cents, {min_distance_cents})"
 
-    counts = fares.groupBy(*ROUTE_IDS, "fare_cents").count()
-    centred = with_median(counts, ROUTE_IDS, "fare_cents", "count", "median_cents")
+    counts = checkpoint(fares.groupBy(*ROUTE_IDS, "fare_cents").count())
+    centres = medians(counts, ROUTE_IDS, "fare_cents", "count", "median_cents").where(f"size >= {min_trips}")
+    centred = checkpoint(counts.join(centres, list(ROUTE_IDS)))
     routes = (
-        with_median(centred, ROUTE_IDS, distance, "count", "mad_cents")
-        .groupBy(*ROUTE_IDS, "median_cents", "mad_cents")
-        .agg(expr(f"sum(count) >= {min_trips} AND any({is_outlier}) AS has_outliers"))
-        .where("has_outliers")
-        .drop("has_outliers")
+        medians(centred, [*ROUTE_IDS, "median_cents"], distance, "count", "mad_cents")
+        .join(centred.groupBy(*ROUTE_IDS).agg(expr(f"max({distance}) AS farthest")), list(ROUTE_IDS))
+        .where(f"farthest > {allowed}")
+        .drop("size", "farthest")
     )
-    return fares.join(broadcast_if_small(checkpoint(routes)), list(ROUTE_IDS)).where(is_outlier)
+    return fares.join(broadcast_if_small(checkpoint(routes)), list(ROUTE_IDS)).where(f"{distance} > {allowed}")

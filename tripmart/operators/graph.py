@@ -10,7 +10,7 @@ from pyspark.sql.functions import desc, expr
 from tripmart.functions.numbers import double
 from tripmart.operators.iteration import for_iteration, in_session
 from tripmart.operators.joins import broadcast_if_small
-from tripmart.operators.quantiles import with_median
+from tripmart.operators.quantiles import medians
 from tripmart.operators.trips import DURATION_SECONDS, ROUTE_IDS
 from tripmart.operators.zones import between_known_zones, is_known
 from tripmart.sources.scratch import checkpoint
@@ -80,13 +80,8 @@ def _legs(trips: DataFrame, places: DataFrame, min_trips: int) -> DataFrame:
         .groupBy("origin", "destination", expr(f"{DURATION_SECONDS} AS duration"))
         .count()
     )
-    return (
-        with_median(durations, ["origin", "destination"], "duration", "count", "seconds")
-        .groupBy("origin", "destination", "seconds")
-        .agg(expr("sum(count) AS trips"))
-        .where(f"trips >= {min_trips}")
-        .drop("trips")
-    )
+    legs = medians(durations, ["origin", "destination"], "duration", "count", "seconds")
+    return legs.where(f"size >= {min_trips}").drop("size")
 
 
 def fastest_paths(trips: DataFrame, zones: DataFrame, min_trips: int = 5) -> DataFrame:

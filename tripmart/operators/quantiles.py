@@ -9,26 +9,48 @@ from pyspark.sql.functions import expr
 from tripmart.operators.windows import SlidingWindow
 
 # Bands of values in the order of the values, eight to a doubling. All doubles together have fewer than 34,000.
-_BAND = "int(floor(signum(value) * (log2(abs(value) + 4.9E-324D) + 1075) * 8))"
+_BAND = "int(floor(signum(value) * (log2(abs(double(value)) + 4.9E-324D) + 1075) * 8))"
 
 
-def with_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
-    """Add each group's exact median of ``value``, where a row stands for ``weight`` observations.
+def medians(counts: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
+    """Each group's ``keys``, its ``size`` and its exact median of ``value``, where a row stands for ``weight`` values.
 
-    An even count gives the mean of the middle two, and null values are left out. Pass one row per distinct
-    value: a group is then as large as its distinct values, not its observations, and it spills if need be.
+    An even size gives the mean of the middle two. Null values don't count, and a group with no others has a null
+    median. ``counts`` is read twice: sums per band locate the middle, and only the one or two bands that hold it are
+    then sorted, so the values of a busy group never meet in one task.
     """
-    group = f"PARTITION BY {', '.join(keys)}"
-    counted = f"IF({value} IS NULL, 0, {weight})"
-    so_far = f"sum({counted}) OVER ({group} ORDER BY {value} ROWS UNBOUNDED PRECEDING)"
-    total = f"sum({counted}) OVER ({group} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    lower = f"min(IF(past_middle >= 0, {value}, NULL)) OVER ({group})"
-    upper = f"min(IF(past_middle > 0, {value}, NULL)) OVER ({group})"
-    return counts.selectExpr("*", f"2 * {so_far} - {total} AS past_middle").selectExpr(
-        "* EXCEPT (past_middle)", f"{lower} / 2 + {upper} / 2 AS {name}"
+    values = counts.selectExpr(*keys, f"{value} AS value", f"IF({value} IS NULL, 0, {weight}) AS count")
+    banded = values.selectExpr("*", f"{_BAND} AS band")
+    middle = _placed_bands(banded, keys).where("size BETWEEN 2 * below AND 2 * (below + inside)")
+    meets = " AND ".join(f"target.{key} <=> held.{key}" for key in (*keys, "band"))
+    lower, upper = (f"min(IF(2 * last_rank {reaches} size, value, NULL))" for reaches in (">=", ">"))
+    return (
+        middle.alias("target")
+        .join(banded.alias("held"), expr(meets))
+        .select("target.*", "value", "count")
+        .selectExpr("*", _last_rank(keys))
+        .groupBy(*keys, "size")
+        .agg(expr(f"{lower} / 2 + {upper} / 2 AS {name}"))
     )
 
 
+def _placed_bands(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's bands, with the values ``inside`` and ``below`` the band and the ``size`` of the group."""
+    frame = f"PARTITION BY {', '.join(keys)} ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING"
+    bands = counts.groupBy(*keys, "band").agg(expr("sum(count) AS inside"))
+    return bands.selectExpr(
+        "*",
+        f"sum(inside) OVER ({frame} AND CURRENT ROW) - inside AS below",
+        f"sum(inside) OVER ({frame} AND UNBOUNDED FOLLOWING) AS size",
+    )
+
+
+def _last_rank(keys: Sequence[str]) -> str:
+    """SQL for the rank in its group of the last value that a row stands for, from sorting its band alone."""
+    frame = f"PARTITION BY {', '.join(keys)}, band ORDER BY value ROWS UNBOUNDED PRECEDING"
+    return f"below + sum(count) OVER ({frame}) AS last_rank"
+
+
 def lower_rank(quantile: float, size: str) -> str:
     """SQL for the 1-based rank at or below position ``1 + quantile * (size - 1)``, in whole numbers."""
     share = Fraction(str(quantile))
@@ -70,12 +92,11 @@ def sliding_quantiles(
         f"window_no - slot BETWEEN 1 AND {window.slots}",
     ]
     series = ["window_no", *keys]
-    reached = f"sum(count) OVER (PARTITION BY {', '.join(series)}, band ORDER BY value ROWS UNBOUNDED PRECEDING)"
     ranked = (
         targets.join(counts, expr(" AND ".join(meets)))
         .select(*(f"target.{name}" for name in (*series, "band")), "size", "below", "value", "count")
         .repartition(*series)
-        .selectExpr("*", f"below + {reached} AS last_rank")
+        .selectExpr("*", _last_rank(series))
     )
     columns = []
     for name, quantile in quantiles.items():
@@ -89,17 +110,6 @@ def _bands_of_ranks(
 ) -> DataFrame:
     """Each window's bands that hold a rank next to a quantile, with its ``size`` and the values ``below`` the band."""
     series = ["window_no", *keys]
-    frame = f"PARTITION BY {', '.join(series)} ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING"
+    counts = window.spread(banded.groupBy(*keys, "slot", "band").count()).repartition(*series)
     ranks = [rank(quantile, "size") for quantile in quantiles for rank in _RANKS]
-    return (
-        window.spread(banded.groupBy(*keys, "slot", "band").count())
-        .repartition(*series)
-        .groupBy(*series, "band")
-        .agg(expr("sum(count) AS inside"))
-        .selectExpr(
-            "*",
-            f"sum(inside) OVER ({frame} AND CURRENT ROW) - inside AS below",
-            f"sum(inside) OVER ({frame} AND UNBOUNDED FOLLOWING) AS size",
-        )
-        .where(" OR ".join(f"{rank} - below BETWEEN 1 AND inside" for rank in ranks))
-    )
+    return _placed_bands(counts, series).where(" OR ".join(f"{rank} - below BETWEEN 1 AND inside" for rank in ranks))
