@@ -14,8 +14,8 @@ from tripmart.jobs.bronze import run_bronze
 from tripmart.jobs.daily import run_daily
 from tripmart.jobs.gold import run_gold
 from tripmart.jobs.run import Run, utc_now
-from tripmart.jobs.silver import run_silver
-from tripmart.operators.quality import Rule
+from tripmart.jobs.silver import run_silver, store_validated
+from tripmart.operators.quality import TRIP_RULES, Rule
 from tripmart.schemas import DELIVERED_TRIPS, STRING, SchemaError
 from tripmart.sources.lake import Lake
 from tripmart.sources.landing import Landing
@@ -56,6 +56,14 @@ def test_merged_marts_have_means_per_trip(undisturbed):
     assert tuples(route) == [("Airport", "Market", 4, 4.0, 17.5)]
 
 
+@pytest.mark.parametrize(("rules", "expected"), [(TRIP_RULES, [2, 1, 25]), ((), [4, 0, 0])])
+def test_the_reject_rate_is_of_all_rows_unclassified_ones_included(spark, lake, rules, expected):
+    run = rows.run(1)
+    bronze = run.stamp(rows.frame(spark, FIRST["a.parquet"]))
+    gauges = store_validated(lake, bronze, rows.zones(spark), "overwrite", [run.batch_id], rules)
+    assert list(gauges.values()) == expected
+
+
 def test_each_run_records_nine_gauges_about_its_own_batch(undisturbed):
     recorded = undisturbed.stage_gauges.read().where(f"run_id = '{rows.run(2).batch_id}'")
     readings = dict(tuples(recorded.select("metric", "value")))

@@ -2,7 +2,8 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql.functions import expr
 
 from tripmart import schemas
 from tripmart.jobs.bronze import ROLLED_BACK, has_lookup
@@ -38,19 +39,20 @@ def store_validated(
     Quarantine is written even without rejects, so it is never missing or stale, and gains the columns that Bronze has.
     """
     silver = to_silver(schemas.conform(bronze, schemas.BRONZE_TRIPS, "Bronze trips"), zones, rules)
-    rejects = rejected_rows(bronze, rules, strict)
+    scanned = Observation()
+    rejects = rejected_rows(bronze.observe(scanned, expr("count(*) AS rows")), rules, strict)
     if mode == "append" and lake.quarantine_trips.exists():
         rejects = lake.quarantine_trips.evolve_for(rejects)
-    valid_rows, invalid_rows, all_rows = in_parallel(
+    valid_rows, invalid_rows = in_parallel(
         lake.spark,
         lambda: lake.silver_trips.write_batches(silver, mode, batch_ids),
         lambda: lake.quarantine_trips.write_batches(rejects, mode, batch_ids),
-        bronze.count,
     )
     return {
         "silver_valid_rows": valid_rows,
         "silver_invalid_rows": invalid_rows,
-        "silver_invalid_rate_pct": 100 * invalid_rows / all_rows if all_rows else 0.0,
+        # Under rules that can reject nothing Spark skips the scan, and then there is no count to ask for.
+        "silver_invalid_rate_pct": 100 * invalid_rows / scanned.get["rows"] if invalid_rows else 0.0,
     }
 
 
