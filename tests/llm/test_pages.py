@@ -3,6 +3,7 @@
 import gzip
 import random
 import zlib
+from datetime import datetime, timezone
 
 import duckdb
 import pyarrow as pa
@@ -109,6 +110,25 @@ def test_payloads_survive_the_round_trip_in_files_compressed_per_record(spark, t
     assert members == 3 * len(ODD_PAGES)
 
 
+def test_pages_come_back_whole_with_the_html_of_revisits(spark, pages_dir, tmp_path):
+    folder = str(tmp_path / "archive")
+    warc.write_pages(queries.read_table(spark, pages_dir, "pages"), folder, min_revisit_bytes=0)
+    expected = [
+        (page_id, url and url.replace("\r\n", "%0D%0A").replace(" ", "%20"), html or "")
+        for page_id, url, html in texts.read_rows(pages_dir, "pages", "page_id", "url", "html")
+    ]
+    assert_same_rows(warc.read_pages(spark, folder), expected)
+
+
+def test_a_revisit_names_the_address_and_date_of_its_response(spark, tmp_path):
+    folder, moment = str(tmp_path / "archive"), datetime(2024, 5, 6, 7, 8, 9, tzinfo=timezone.utc)
+    warc.write_pages(texts.frame(spark, ODD_PAGES[:2], PAGES), folder, captured_at=moment)
+    revisit = warc.read_records(spark, folder).where("record_type = 'revisit'").first()
+    headers = dict(revisit.other_headers)
+    assert headers["WARC-Refers-To-Target-URI"] == "http://example.org/en/123"
+    assert headers["WARC-Refers-To-Date"] == "2024-05-06T07:08:09Z"
+
+
 def record(record_type, name, *concurrent, block=b""):
     named = [f"WARC-Record-ID: <{name}>", *(f"warc-concurrent-to: <{other}>" for other in concurrent)]
     lines = ["WARC/1.0", f"WARC-Type: {record_type}", *named, "Content-Type: application/http;\r\n msgtype=any"]
@@ -138,6 +158,12 @@ def test_records_find_their_capture_across_files_whichever_names_the_other(spark
     assert tuples(parsed) == [("HTTP/1.1 404 Not Found", ["a", "b"], b"gone\r\n\r\n")]
 
 
+def test_pages_of_other_writers_may_lack_ids_valid_text_and_the_response_of_a_revisit(spark, tmp_path):
+    latin = record("response", "a", block=b"HTTP/1.1 200 OK\r\n\r\ncaf\xe9")
+    (tmp_path / "other.warc").write_bytes(latin + record("revisit", "b", block=b"HTTP/1.1 200 OK\r\n\r\n"))
+    assert_same_rows(warc.read_pages(spark, str(tmp_path)), [(None, None, "caf\ufffd"), (None, None, None)])
+
+
 @pytest.mark.parametrize("damaged", [record("resource", "b", block=b"cut short")[:-7], b"not a record\r\n\r\n"])
 def test_a_damaged_record_is_named(spark, tmp_path, damaged):
     (tmp_path / "broken.warc.gz").write_bytes(gzip.compress(record("resource", "a") + damaged))

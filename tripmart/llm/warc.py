@@ -76,11 +76,15 @@ def _record_id(*identity: object) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, ascii(identity)).urn}>"
 
 
+def _header_uri(url: str | None) -> str | None:
+    return url and _UNSAFE_IN_HEADER.sub(lambda unsafe: quote(unsafe[0]), url)
+
+
 def _capture(page: dict, date: str) -> bytes:
     """The request, the response or revisit, and the metadata of one page."""
     payload, page_id, url, original = page["payload"], page["page_id"], page["url"], page["original"]
     digest = f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
-    uri = url and _UNSAFE_IN_HEADER.sub(lambda unsafe: quote(unsafe[0]), url)
+    uri = _header_uri(url)
     host, target = _HOST_AND_TARGET.match(uri or "").groups("")
     ids = {part: _record_id(part, page_id, url, digest) for part in ("request", "main", "metadata")}
 
@@ -99,6 +103,8 @@ def _capture(page: dict, date: str) -> bytes:
     if original:
         main["WARC-Profile"] = IDENTICAL_PAYLOAD_PROFILE
         main["WARC-Refers-To"] = _record_id("main", original["page_id"], original["url"], digest)
+        main["WARC-Refers-To-Target-URI"] = _header_uri(original["url"])
+        main["WARC-Refers-To-Date"] = date
     request = f"GET {target or '/'} HTTP/1.1\r\nHost: {host}\r\n\r\n"
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     fields = "" if page_id is None else f"page-id: {page_id}\r\n"
@@ -296,32 +302,46 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
 
 
-def page_index(captures: DataFrame) -> DataFrame:
-    """For each answered capture its ``page_id``, ``url`` and ``record_type``, and the size and SHA-1 of its payload.
+def _resolved(captures: DataFrame, *of_payload: str) -> DataFrame:
+    """Each answered capture's page, with these fields of the record that holds its payload.
 
-    A revisit takes these two from the response that it refers to, whose page is ``refers_to``; all three are null if
-    that response isn't among the captures.
+    Only revisits and the responses that they name are joined, so no other payload moves.
     """
     page_ids = "filter(flatten(metadata.fields), field -> field.name = 'page-id')"
-    wanted = ("target_uri", "record_type", "refers_to", "payload_bytes", "payload_sha1")
     pages = stored(
         captures.where(F.isnotnull("response")).selectExpr(
-            "capture_id",
             f"try_cast(get({page_ids}, 0).value AS bigint) AS page_id",
-            *(f"response.{name}" for name in wanted),
+            "response.target_uri AS url",
+            "response.record_type",
+            "if(response.record_type = 'revisit', response.refers_to, capture_id) AS holder",
+            *(f"response.{name}" for name in of_payload),
         )
     )
-    referred = pages.where("record_type != 'revisit'").select("capture_id", "page_id", "payload_bytes", "payload_sha1")
-    holder = F.expr("if(page.record_type = 'revisit', page.refers_to, page.capture_id) = holder.capture_id")
-    return (
-        pages.alias("page")
-        .join(stored(referred.dropDuplicates(["capture_id"])).alias("holder"), holder, "left")
-        .selectExpr(
-            "page.page_id",
-            "holder.payload_bytes",
-            "holder.payload_sha1 AS payload_digest",
-            "page.record_type",
-            "if(page.record_type = 'revisit', holder.page_id, null) AS refers_to",
-            "page.target_uri AS url",
-        )
+    whole, revisits = pages.where("record_type != 'revisit'"), pages.where("record_type = 'revisit'").drop(*of_payload)
+    holders = (
+        whole.join(lookup(revisits.select("holder").distinct()), "holder", "left_semi")
+        .selectExpr("holder", "page_id AS refers_to", *of_payload)
+        .dropDuplicates(["holder"])
     )
+    return whole.unionByName(revisits.join(lookup(holders), "holder", "left"), allowMissingColumns=True)
+
+
+def page_index(captures: DataFrame) -> DataFrame:
+    """For each answered capture its ``page_id``, ``url`` and ``record_type``, and the size and SHA-1 of its payload.
+
+    A revisit takes these two from the response that it refers to, whose page is ``refers_to``; all three are null if
+    that response isn't among the captures.
+    """
+    return _resolved(captures, "payload_bytes", "payload_sha1").selectExpr(
+        "page_id", "payload_bytes", "payload_sha1 AS payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of each answered capture in ``folder``: the reverse of ``write_pages``.
+
+    Payloads are taken as UTF-8, with U+FFFD for bytes that aren't. A revisit gets the html of the response that it
+    refers to, or null if that isn't in the folder. Repeated records give repeated rows, and no records an empty table.
+    """
+    pages = _resolved(assemble_captures(read_records(spark, folder)), "payload")
+    return pages.select("page_id", "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html"))
