@@ -6,7 +6,7 @@ before the shuffle, so a trip sent a billion times is no larger than any other.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import asc_nulls_last, expr
 
 from tripmart import schemas
 from tripmart.functions.text import one_of
@@ -24,8 +24,9 @@ def first_arrivals(raw_trips: DataFrame, trip_files: DataFrame) -> DataFrame:
     """
     # Deliveries are numbered first: the minimum of a number is a hash aggregate, that of a text needs a sort.
     deliveries = raw_trips.select("source_file").distinct().join(trip_files, "source_file", "left")
-    arrival = "row_number() OVER (ORDER BY landed_at NULLS LAST, source_file) AS arrival"
-    arrivals = broadcast_if_small(checkpoint(deliveries.selectExpr("source_file", arrival)))
+    in_order = deliveries.orderBy(asc_nulls_last("landed_at"), "source_file")
+    numbered = checkpoint(in_order.selectExpr("source_file", "monotonically_increasing_id() AS arrival"))
+    arrivals = broadcast_if_small(numbered)
     trips = (
         raw_trips.join(arrivals, "source_file")
         .groupBy(*TRIP_COLUMNS)
