@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tests.comparison import tuples
 from tests.llm import texts
 from tripmart.llm import mixing, queries
@@ -49,6 +50,26 @@ def test_expected_tokens_of_the_languages_match_their_weights(spark, small_dir):
     assert (tokens * rates) @ posteriors / tokens.sum() == pytest.approx([*queries.LANGUAGE_WEIGHTS.values()], abs=1e-3)
 
 
+def test_languages_with_three_percent_of_the_tokens_reach_their_weights(spark, tmp_path):
+    alphabets = {"en": "ab", "de": "gh", "fr": "mn", "es": "yz"}
+    languages = ["en"] * 364 + ["de", "fr", "es"] * 12
+    rows = [(n, " ".join(texts.word_list(n, 200, alphabets[lang])), lang) for n, lang in enumerate(languages)]
+    folder = texts.write_table(spark, tmp_path, "documents", rows, f"{texts.DOCUMENTS}, lang string")
+    plan = np.array(tuples(queries.mixing_rates(spark, folder)))
+    tokens, rates, posteriors = plan[:, 1], plan[:, 2], plan[:, 4:]
+    shares = ((tokens * rates) @ posteriors / tokens.sum()).tolist()
+    assert shares == pytest.approx([*queries.LANGUAGE_WEIGHTS.values()], abs=1e-3)
+
+    corpus = corpus_pipeline.mix_domains(spark, queries.read_table(spark, folder, "documents"), folder)
+    taken = {lang: count / len(rows) for lang, count in tuples(corpus.groupBy("lang").count())}
+    assert taken == pytest.approx(queries.LANGUAGE_WEIGHTS, abs=0.05)
+
+
+def test_a_target_that_cannot_be_met_is_reported(docs, labelled):
+    with pytest.warns(RuntimeWarning, match="weights: unseen gets 0 tokens instead of 5000$"):
+        mixing.fit_mixture(docs, labelled, {"north": 2, "south": 1, "unseen": 1}, 20_000)
+
+
 @pytest.mark.parametrize("north", [0.4, 0.01], ids=["within reach", "out of reach"])
 def test_rates_equal_a_descent_that_holds_all_of_them(docs, labelled, north):
     mixture = mixing.fit_mixture(docs, labelled, {"north": north, "south": 1 - north}, 20_000, max_rate=3, max_steps=12)
@@ -56,7 +77,7 @@ def test_rates_equal_a_descent_that_holds_all_of_them(docs, labelled, north):
     assert ((posteriors > 0.1).sum(axis=1) == 2).sum() == 40
 
     available = tokens @ posteriors
-    targets = np.minimum([20_000 * north, 20_000 * (1 - north)], 3 * available)
+    targets = np.array([20_000 * north, 20_000 * (1 - north)])
     expected = np.full(len(tokens), 20_000 / tokens.sum())
     for _ in mixture.steps:
         expected = np.clip(expected - posteriors @ (((tokens * expected) @ posteriors - targets) / available), 0, 3)

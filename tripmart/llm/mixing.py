@@ -2,12 +2,13 @@
 
 A naive Bayes classifier, trained on a labelled table, gives each document a posterior over the domains. A document
 that is taken ``rate`` times then adds ``rate * tokens * posterior`` tokens to each domain. Projected gradient descent
-finds bounded, non-negative rates that bring these totals closest to the targets, by least squares.
+finds non-negative rates that bring these totals closest to the targets, by least squares.
 
 The gradient at a document is its posterior times the domains' residuals. So the residuals of past steps are the whole
 state of the descent: a step is one aggregation that returns a number per domain, and no rate is stored or shuffled.
 """
 
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -24,6 +25,8 @@ MAX_DOMAINS = 64
 
 _HASH_BITS = 16
 _SMOOTHING = 0.1
+# The share of all tokens by which a domain may miss its target without a warning.
+_NEGLIGIBLE_MISS = 1e-3
 
 
 def _word_buckets(words: Words) -> np.ndarray:
@@ -111,7 +114,7 @@ class Mixture:
         """The rate of a row with ``n_tokens`` and ``posterior``: each step in turn, projected onto the bounds."""
         steps = ", ".join("array(" + ", ".join(f"{residual!r}D" for residual in step) + ")" for step in self.steps)
         gradient = "aggregate(zip_with(posterior, step, (share, residual) -> share * residual), 0D, (a, b) -> a + b)"
-        descend = f"(rate, step) -> least(greatest(rate - {gradient}, 0D), {self.max_rate!r}D)"
+        descend = f"(rate, step) -> least(greatest(rate - {gradient}, 0D), double('{self.max_rate!r}'))"
         fitted = f"aggregate(cast(array({steps}) AS array<array<double>>), {self.first_rate!r}D, {descend})"
         return F.expr(f"if(n_tokens > 0, {fitted}, 0D)")
 
@@ -121,19 +124,21 @@ def fit_mixture(
     labelled: DataFrame,
     weights: Mapping[str, float],
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-4,
     max_steps: int = 100,
 ) -> Mixture:
-    """Fit rates from 0 to ``max_rate`` that give each domain its weight's share of ``total_tokens``.
+    """Fit non-negative rates that give each domain its weight's share of ``total_tokens``.
 
     By default the corpus keeps its size. All documents start at the same rate. Each domain's squared error is divided
     by its tokens in the corpus, which makes a step of 1 safe. The descent ends when a step moves no domain by
-    ``tolerance`` of the total. Targets out of reach are approached as far as the bounds allow; compare them with
-    ``expected_tokens``. Without labelled words every document keeps the first rate.
+    ``tolerance`` of the total. Without labelled words every document keeps the first rate.
+
+    A rare domain is repeated as often as its weight asks, unless the caller sets a ``max_rate``. If ``expected_tokens``
+    miss a target, as for a domain that the corpus lacks, a ``RuntimeWarning`` says by how much.
     """
-    if min(weights.values(), default=-1) < 0 or not sum(weights.values()) > 0 or not 0 < max_rate < np.inf:
-        raise ValueError("weights must not be negative or all zero, and the largest rate must be positive and finite")
+    if min(weights.values(), default=-1) < 0 or not sum(weights.values()) > 0 or not max_rate > 0:
+        raise ValueError("weights must not be negative or all zero, and the largest rate must be positive")
     classifier = fit_domain_classifier(labelled, tuple(weights))
     members = stored(docs.select(_membership(classifier)).select("membership.*"))
 
@@ -144,7 +149,7 @@ def fit_mixture(
 
     available, corpus_tokens = domain_tokens(F.lit(1.0)), members.agg(F.sum("n_tokens")).first()[0] or 0
     budget = corpus_tokens if total_tokens is None else total_tokens
-    targets = np.minimum(budget * np.array(list(weights.values())) / sum(weights.values()), max_rate * available)
+    targets = budget * np.array(list(weights.values())) / sum(weights.values())
     mixture = Mixture(classifier, float(min(budget / max(corpus_tokens, 1), max_rate)), float(max_rate))
     reached = mixture.first_rate * available
     for _ in range(max_steps):
@@ -153,6 +158,13 @@ def fit_mixture(
         before, reached = reached, domain_tokens(mixture.rate())
         if np.abs(reached - before).max() <= tolerance * budget:
             break
+    missed = [
+        f"{domain} gets {tokens:.0f} tokens instead of {target:.0f}"
+        for domain, tokens, target in zip(weights, reached, targets, strict=True)
+        if abs(tokens - target) > _NEGLIGIBLE_MISS * budget
+    ]
+    if missed:
+        warnings.warn(f"the mixture misses its weights: {', '.join(missed)}", RuntimeWarning, stacklevel=2)
     return replace(mixture, expected_tokens=tuple(reached.tolist()))
 
 
