@@ -80,13 +80,24 @@ def test_a_phrase_that_many_items_share_hides_no_overlap_and_pairs_no_document_w
         words = draw.choice(items)[1].split()[draw.randrange(3) :][: draw.randrange(12, 20)]
         quoted = texts.edited(" ".join(words), number, draw.randrange(4))
         documents.append((number, f"{texts.prose(number, draw.randrange(9))} {quoted}"))
-    expected = [row[:3] for row in flagged(documents, items)]
+    expected = flagged(documents, items)
     assert 30 < sum(row[1] for row in expected) < 120
     benchmark = texts.frame(spark, items, ITEMS)
-    assert_same_rows(flag_contaminated(texts.frame(spark, documents), benchmark).drop("item_ids"), expected)
+    assert_same_rows(flag_contaminated(texts.frame(spark, documents), benchmark), expected)
     assert decontamination._hits(texts.frame(spark, documents[:1]), benchmark).count() == 0
 
 
+def test_all_items_that_share_a_passage_are_named_whether_its_seeds_are_crowded_or_not(spark):
+    most = decontamination.MAX_SEED_CONTEXTS
+    documents = [(number, texts.prose(f"instruction {number}", 13)) for number in range(3)]
+    items = [(number, f"{documents[0][1]} answer{number}") for number in range(most)]
+    items += [(1_000 + number, f"{documents[1][1]} answer{number}") for number in range(most + 1)]
+    items += [(item_id, documents[2][1]) for item_id in (2_000, 2_001, 2_002, 2_002, None)]
+    found = sorted(tuples(flag_contaminated(texts.frame(spark, documents), texts.frame(spark, items, ITEMS))))
+    assert [len(row[3]) for row in found] == [most, most + 1, 3]
+    assert found == flagged(documents, items)
+
+
 def test_case_and_punctuation_do_not_hide_a_passage_but_a_third_substitution_does(spark):
     words = texts.word_list("question", 16)
 

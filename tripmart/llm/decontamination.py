@@ -10,6 +10,9 @@ of bounded size keeps nearly all seeds out of that join, whose result doesn't de
 A phrase that many items share, such as the wording of a question, would pair each of them with every document that
 has it. Such a *crowded* seed is lengthened on both sides to each whole overlap that it can be part of. One item then
 stands for all with that overlap, so the work per hit is bounded and the same tokens are found.
+
+A hit carries only a hash of the set of items that it stands for. Each distinct set of a document is looked up once,
+after the comparison, so every item is named without being paired with every hit.
 """
 
 import itertools
@@ -139,51 +142,72 @@ def _lengthened(seeds: DataFrame, crowded: DataFrame) -> DataFrame:
     return marked.withColumn("seed", F.expr(f"explode(if(crowded, {longer}, array(seed)))"))
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Seeds of documents, each with at most ``MAX_SEED_CONTEXTS`` items that have it, and their ``item_context``."""
+def _hits_and_members(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``_hits``, and a row for each ``item_id`` of each ``item_set``."""
     contexts = stored(
         benchmark.select(F.col("item_id").cast("bigint"), "text")
         .mapInArrow(partial(_seeds, bloom=None), f"item_id bigint, {_SEED_FIELDS}")
         .groupBy("seed", "mask", "context")
-        .agg(F.min("item_id").alias("item_id"))
+        .agg(F.collect_set("item_id").alias("item_ids"))
     )
     crowded = lookup(contexts.groupBy("seed").agg((F.count("*") > MAX_SEED_CONTEXTS).alias("crowded")).where("crowded"))
     tested = stored(
         _lengthened(contexts, crowded)
         .groupBy("seed", F.expr("if(crowded, null, context)"))
-        .agg(F.min(F.struct(F.isnull("item_id"), "item_id", "context")).alias("first"))
-        .selectExpr("seed", "first.item_id", "first.context AS item_context")
+        .agg(
+            F.min("context").alias("item_context"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        )
+        .select("seed", "item_context", "item_ids", F.xxhash64("item_ids").alias("item_set"))
     )
+    members = tested.select("item_set", "item_ids").distinct().selectExpr("item_set", "explode(item_ids) AS item_id")
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(contexts))
     trained = keyed(docs, "text").mapInArrow(partial(_seeds, bloom=bloom), f"{KEY_FIELDS}, {_SEED_FIELDS}")
-    return _lengthened(trained, crowded).join(tested, "seed")
+    return _lengthened(trained, crowded).join(tested.drop("item_ids"), "seed"), members
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The key (see ``corpus``) of each document that overlaps ``benchmark`` (``item_id``, ``text``), with the evidence.
+def _hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Seeds of documents, each with at most ``MAX_SEED_CONTEXTS`` pairs of an ``item_context`` and its ``item_set``."""
+    return _hits_and_members(docs, benchmark)[0]
 
-    That is the ``item_ids`` and the positions of the ``matched_tokens``, from 0. Items that read the same around an
-    overlap are named by their smallest id, and so are items that share an overlap whose seeds are crowded. Tokens are
-    runs of letters and digits, whatever their case and the punctuation between them, and are compared by 64-bit hashes.
 
-    Null texts, and texts or items of fewer than ``MIN_MATCHES`` tokens, overlap nothing. An item without an id counts
-    but isn't named. Repeated rows give one row. Other columns are ignored, and either table may be empty.
-    """
+def _matches(hits: DataFrame) -> DataFrame:
+    """For each document with an overlap around one of its ``hits``, the ``item_sets`` and the ``matched_tokens``."""
     agreeing = f"transform(context, (token, i) -> if(token = item_context[i], position + i + {_CONTEXT[0]}, null))"
     dense = f"get(agreeing, i + {MIN_MATCHES - 1}) - at < {_LONGEST}"
     stretches = f"transform(agreeing, (at, i) -> if({dense}, slice(agreeing, i + 1, {MIN_MATCHES}), array()))"
     return (
-        _hits(docs, benchmark)
-        .selectExpr(*KEY, "item_id", f"array_compact({agreeing}) AS agreeing")
-        .selectExpr(*KEY, "item_id", f"explode(array_distinct(flatten({stretches}))) AS token")
+        hits.selectExpr(*KEY, "item_set", f"array_compact({agreeing}) AS agreeing")
+        .selectExpr(*KEY, "item_set", f"explode(array_distinct(flatten({stretches}))) AS token")
         .groupBy(*KEY)
         .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set("item_set").alias("item_sets"),
             F.sort_array(F.collect_set("token")).alias("matched_tokens"),
         )
     )
 
 
+def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The key (see ``corpus``) of each document that overlaps ``benchmark`` (``item_id``, ``text``), with the evidence.
+
+    That is the ``item_ids`` of all items overlapped and the positions of the ``matched_tokens``, from 0. Tokens are
+    runs of letters and digits, whatever their case and the punctuation between them, and are compared by 64-bit hashes.
+
+    Null texts, and texts or items of fewer than ``MIN_MATCHES`` tokens, overlap nothing. An item without an id counts
+    but isn't named. Repeated rows give one row. Other columns are ignored, and either table may be empty.
+    """
+    hits, members = _hits_and_members(docs, benchmark)
+    matches = stored(_matches(hits))
+    named = (
+        matches.select(*KEY, F.explode("item_sets").alias("item_set"))
+        .join(lookup(members), "item_set")
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    found = join_findings(matches, named, "left")
+    return found.selectExpr(*KEY, "coalesce(item_ids, array()) AS item_ids", "matched_tokens")
+
+
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every row's ``doc_id``, whether ``find_overlaps`` finds it ``contaminated``, and by how much and which items."""
     found = find_overlaps(docs, benchmark).selectExpr(*KEY, "item_ids", "size(matched_tokens) AS n_matched")
@@ -197,5 +221,5 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows, with all their columns, in which ``find_overlaps`` finds nothing."""
-    found = lookup(find_overlaps(docs, benchmark).select(*KEY))
+    found = lookup(_matches(_hits(docs, benchmark)).select(*KEY))
     return join_findings(keyed(docs, whole_row()), found, "left_anti").select("row.*")
