@@ -8,6 +8,9 @@ lines at the edge of a repeated block stay if they share a chunk with other text
 Three or more equal lines in a row have equal hashes and so no minimum. Such a run is cut off at both ends and into
 pairs from its start. The pairs repeat each other, so at most three of its lines stay, however long it is.
 
+Only lines with a word count, for cutting as for comparing. A blank line stays or goes with the line before it, or at
+the start of a text with the line after it, so a block is found however its lines are spaced.
+
 Chunks are counted by hash first. Only those whose hash repeats are cut out and compared byte by byte.
 """
 
@@ -24,6 +27,14 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _without_blank_lines(chunk: Column) -> Column:
+    return F.array_join(F.filter(F.split(chunk, "\n"), _has_word), "\n")
+
+
 def _rolling_hashes(lines: Column) -> Column:
     """For each gap between lines, the cyclic-polynomial hash of the line before and the line after."""
 
@@ -59,19 +70,27 @@ def chunks(text: Column) -> Column:
         ends = F.slice(edges, 2, F.size(edges))
         return F.transform(ends, lambda end, i: F.array_join(F.slice(lines, edges[i] + 1, end - edges[i]), "\n"))
 
+    def edges_among(lines: Column, filled: Column) -> Column:
+        def line_number(edge: Column) -> Column:
+            return F.when(edge == 0, 0).otherwise(F.coalesce(F.get(filled, edge), F.size(lines)))
+
+        rolling = _rolling_hashes(F.transform(filled, lambda number: lines[number]))
+        return F.transform(_once(rolling, _edges), line_number)
+
     def cut(lines: Column) -> Column:
-        return _once(_once(_rolling_hashes(lines), _edges), lambda edges: between(lines, edges))
+        numbers = F.array_compact(F.transform(lines, lambda line, number: F.when(_has_word(line), number)))
+        return _once(_once(numbers, lambda filled: edges_among(lines, filled)), lambda edges: between(lines, edges))
 
     return _once(F.split(text, "\n"), cut)
 
 
 def _repeats(docs: DataFrame) -> DataFrame:
     """For each document that has some, the ``numbers`` of its chunks that repeat an earlier chunk."""
-    filled_lines = F.size(F.filter(F.split("chunk", "\n"), lambda line: line.rlike(r"\S")))
     hashed = stored(
         keyed(docs, "text")
         .select(*KEY, F.posexplode(chunks(F.col("text"))).alias("number", "chunk"))
-        .where(filled_lines >= 2)
+        .withColumn("chunk", _without_blank_lines(F.col("chunk")))
+        .where(F.col("chunk").contains("\n"))
         .select(*KEY, "number", F.xxhash64("chunk").alias("chunk_hash"))
     )
     repeated_hashes = stored(hashed.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash"))
@@ -84,6 +103,7 @@ def _repeats(docs: DataFrame) -> DataFrame:
     firsts = (
         join_findings(keyed(docs, "text"), suspects, "inner")
         .select(*KEY, F.inline(_once(chunks(F.col("text")), suspected)))
+        .withColumn("chunk", _without_blank_lines(F.col("chunk")))
         .groupBy(F.xxhash64("chunk"), "chunk")
         .agg(earliest("number").alias("place"))
         .select("place.*")
@@ -95,7 +115,7 @@ def _repeats(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Remove each chunk that has two lines with a word and equals an earlier chunk, in any document or its own.
+    """Remove each chunk whose lines with a word, two or more, equal an earlier chunk's, in any document or its own.
 
     Returns for each row the original ``row`` as a struct, the remaining ``text``, and ``n_removed_chunks``. Earlier
     is by the order of documents (see ``corpus``), then by position. Repeated rows tie: neither removes from the other.
