@@ -1,11 +1,14 @@
 """Finds copies among trips, which have no key.
 
 Rows are copies if all their delivered columns are equal, null to null and NaN to NaN. They are grouped on
-those values rather than on a hash, so no two trips are ever confused. Each task merges its own copies
-before the shuffle, so a trip sent a billion times is no larger than any other.
+those values rather than on a hash, so no two trips are ever confused. More trips make more tasks, not larger
+ones, and a trip sent a billion times is merged before the shuffle, so it is no larger than any other.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import asc_nulls_last, expr
 
 from tripmart import schemas
@@ -15,6 +18,34 @@ from tripmart.operators.trips import delivery_names
 from tripmart.sources.scratch import checkpoint
 
 TRIP_COLUMNS = schemas.DELIVERED_TRIPS.names
+TRIPS_PER_TASK = 400_000
+HASH_BUCKETS = 2**14
+
+
+def tasks_for(spark: SparkSession, trips: int) -> int:
+    """The number of tasks that keeps the cluster busy and lets each hold its share of whole ``trips`` in memory."""
+    return max(math.ceil(trips / TRIPS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def merge_copies(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """One row per distinct value of ``keys`` with its ``aggregates``, for rows of which most have no copy.
+
+    Merging before the shuffle would make a task hold all that it reads, to save next to nothing. So rows are
+    first dealt by their keys. Only those in crowded hash buckets, at most a sixteenth of the buckets, are merged
+    before they move, which keeps the copies of a frequent row from meeting in one task.
+    """
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {HASH_BUCKETS})"
+    sizes = dict(rows.groupBy(expr(bucket)).count().collect())
+    total = sum(sizes.values())
+    most = max(100, 16 * total / HASH_BUCKETS)
+    listed = ", ".join(str(number) for number, size in sizes.items() if size > most)
+    is_crowded = f"{bucket} IN ({listed})" if listed else "false"
+
+    def merged(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*map(expr, aggregates))
+
+    dealt = rows.where(f"NOT ({is_crowded})").repartition(tasks_for(rows.sparkSession, total), *keys)
+    return merged(dealt).union(merged(rows.where(is_crowded)))
 
 
 def first_arrivals(raw_trips: DataFrame, trip_files: DataFrame) -> DataFrame:
@@ -27,11 +58,8 @@ def first_arrivals(raw_trips: DataFrame, trip_files: DataFrame) -> DataFrame:
     in_order = deliveries.orderBy(asc_nulls_last("landed_at"), "source_file")
     numbered = checkpoint(in_order.selectExpr("source_file", "monotonically_increasing_id() AS arrival"))
     arrivals = broadcast_if_small(numbered)
-    trips = (
-        raw_trips.join(arrivals, "source_file")
-        .groupBy(*TRIP_COLUMNS)
-        .agg(expr("min(arrival) AS arrival"), expr("count(*) AS copies"))
-    )
+    arrived = raw_trips.join(arrivals, "source_file")
+    trips = merge_copies(arrived, TRIP_COLUMNS, "min(arrival) AS arrival", "count(*) AS copies")
     return trips.join(arrivals, "arrival").selectExpr("* EXCEPT (arrival, copies)", "copies")
 
 
@@ -46,9 +74,6 @@ def reissue_differences(raw_trips: DataFrame, reissued_trips: DataFrame) -> Data
 
     A corrected trip shows twice: once withdrawn and once added.
     """
-    return (
-        both_versions(raw_trips, reissued_trips)
-        .groupBy(*TRIP_COLUMNS, "source_file")
-        .agg(expr("count_if(is_old) AS old_copies"), expr("count_if(NOT is_old) AS new_copies"))
-        .where("old_copies != new_copies")
-    )
+    versions = both_versions(raw_trips, reissued_trips)
+    counts = ("count_if(is_old) AS old_copies", "count_if(NOT is_old) AS new_copies")
+    return merge_copies(versions, [*TRIP_COLUMNS, "source_file"], *counts).where("old_copies != new_copies")

@@ -5,7 +5,7 @@ from pyspark.sql.functions import expr
 
 from tripmart.operators import audits, fares, quality
 from tripmart.operators.zones import coverage_audit
-from tripmart.plans.common import bronze_trips, new_lake, raw_trips, trips, zones
+from tripmart.plans.common import bronze_trips, new_lake, raw_trips, raw_trips_in_small_splits, trips, zones
 from tripmart.plans.sql import CHECKS, LAYERS, trip_layers
 from tripmart.schemas import DELIVERED_TRIPS, STRING, WALL_CLOCK
 from tripmart.sources.inputs import read_input
@@ -206,7 +206,7 @@ GROUP BY refund.pickup_date
 
 def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's revenue in Silver, and what remains once resent and refunded trips are taken out."""
-    return fares.net_daily_revenue(raw_trips(spark, data_dir))
+    return fares.net_daily_revenue(raw_trips_in_small_splits(spark, data_dir))
 
 
 NET_DAILY_REVENUE_SQL = f"""

@@ -215,7 +215,7 @@ FROM versions GROUP BY ALL HAVING old_copies != new_copies
 def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each distinct trip once, with its number of copies and its first delivery, and return that table."""
     table, trip_files = common.new_lake(spark).distinct_trips, read_input(spark, data_dir, "trip_files")
-    table.overwrite(duplicates.first_arrivals(common.raw_trips(spark, data_dir), trip_files))
+    table.overwrite(duplicates.first_arrivals(common.raw_trips_in_small_splits(spark, data_dir), trip_files))
     return table.read()
 
 
