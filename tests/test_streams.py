@@ -177,9 +177,17 @@ def work_of(lake, action):
     """The rows that an action shuffles, and those in the Parquet files that it writes."""
     context = lake.spark.sparkContext
 
+    def recorded_stages(job):
+        """A long session forgets skipped stages first. They shuffle nothing, and no other stage may be missing."""
+        tracker = context.statusTracker()
+        planned = list(tracker.getJobInfo(job).stageIds)
+        recorded = [stage for stage in planned if tracker.getStageInfo(stage)]
+        assert len(planned) - len(recorded) <= context._jsc.sc().statusStore().job(job).numSkippedStages()
+        return recorded
+
     def shuffled(jobs):
         context._jsc.sc().listenerBus().waitUntilEmpty()
-        stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+        stages = {stage for job in jobs for stage in recorded_stages(job)}
         return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
     before, group = stored_files(lake), str(time.monotonic_ns())
