@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql.functions import udf
 
 from tests import rows
 from tests.comparison import assert_same_rows
@@ -36,6 +37,26 @@ def failing_at(method, table_name, error=Killed, after=False, times=1):
     assert not failures, f"{method} of {table_name} was not called {times} times"
 
 
+def tallied(frame, tally):
+    """The same rows, each adding one to the accumulator ``tally`` whenever a task reads it."""
+
+    @udf("boolean")
+    def passes():
+        tally.add(1)
+        return True
+
+    return frame.where(passes())
+
+
+@contextmanager
+def rows_read_from(table):
+    """An accumulator of the rows that the block reads from a stored table."""
+    original, tally = Table.read, table.spark.sparkContext.accumulator(0)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "read", lambda each: tallied(original(each), tally) if each == table else original(each))
+        yield tally
+
+
 def landing_of(lake):
     return Landing(lake.spark, f"{lake.root}-landing")
 

lake_format_migration: hash each table while copying it

Symptom: Migrating a lake read every source table in full twice, once to copy it and once to prove the copy equal.
Evidence: On 3.5 million trips the query read 48,721,772 rows in 69 scans and 132 stages; ten of the scans only hashed tables that had just been copied.
Fix: The scan that copies a table now also sums its row hashes, which name the places of nulls instead of flagging every column. The copy is still read back from its files and compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1634 -> 1360 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.84 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6841 -> 4415 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 28.32 -> 22.52 GB, longest task 47 -> 33 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1659 -> 1111 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.84 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql.functions import expr
 
 from tripmart.functions.text import identifier
@@ -16,6 +16,7 @@ from tripmart.sources.tables import Table
 STRETCH = ("pickup_month", "stretch")
 
 _FILES_PER_STRETCH = 8
+_ROW_HASHES = {"_migration_xxhash64": "xxhash64", "_migration_hash": "hash"}
 
 
 def _check_apart(source: Table, target: Table) -> None:
@@ -24,16 +25,24 @@ def _check_apart(source: Table, target: Table) -> None:
         raise ValueError(f"{target.path} would overwrite {source.path}")
 
 
-def _digest(rows: DataFrame) -> tuple:
-    """The columns, the number of rows, and two sums of row hashes. Order doesn't count, but repeats and nulls do."""
-    values = ", ".join(f"{name} IS NULL, {name}" for name in map(identifier, rows.columns))
-    sums = (f"sum(CAST({function}({values}) AS DECIMAL(28, 0)))" for function in ("xxhash64", "hash"))
-    return rows.dtypes, *rows.selectExpr("count(*)", *sums).first()
+def _with_row_hashes(rows: DataFrame) -> DataFrame:
+    """Add the ``_ROW_HASHES``. Spark's hashes pass over a null, so the places of a row's nulls are hashed too."""
+    names = [identifier(name) for name in rows.columns]
+    nulls = ", ".join(f"IF({name} IS NULL, {place}, NULL)" for place, name in enumerate(names))
+    values = ", ".join([f"xxhash64({nulls})", *names])
+    return rows.selectExpr("*", *(f"{function}({values}) AS {name}" for name, function in _ROW_HASHES.items()))
+
+
+def _digest() -> list[Column]:
+    """Aggregates for the number of rows and the sums of their hashes. Order doesn't count, but repeats and nulls do."""
+    return [expr("count(*) AS rows"), *(expr(f"sum(CAST({name} AS DECIMAL(28, 0))) AS {name}") for name in _ROW_HASHES)]
 
 
 def _migrate_table(name: str, source: Table, target: Table) -> int:
-    written = target.overwrite(source.read())
-    if _digest(source.read()) != _digest(target.read()):
+    rows, scanned = source.read(), Observation()
+    written = target.overwrite(_with_row_hashes(rows).observe(scanned, *_digest()).drop(*_ROW_HASHES))
+    copy = target.read()
+    if copy.dtypes != rows.dtypes or _with_row_hashes(copy).agg(*_digest()).first().asDict() != scanned.get:
         raise ValueError(f"{name} differs after its migration to {target.table_format}")
     return written
 
@@ -42,7 +51,8 @@ def migrate_lake(source: Lake, target: Lake) -> dict[str, int]:
     """Copy a lake to another root and format, prove each copy equal, and return the rows of each table.
 
     The old lake is only read. Its finished batches count as finished in the new one once all tables have
-    passed, so loading can go on there. No row is shuffled: tables are compared by sums of row hashes.
+    passed, so loading can go on there. No row is shuffled: tables are compared by sums of row hashes, taken
+    from the source by the scan that copies it, and from the copy by reading its files back.
     """
     old, new = (
         lake.layer_tables() | {"delivery_totals": lake.delivery_totals, "stage_gauges": lake.stage_gauges}
