@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
 from tripmart.functions.text import identifier
 from tripmart.operators.joins import broadcast_if_small
@@ -89,34 +89,50 @@ def compact_silver(lake: Lake, destination: str, max_rows: int) -> Table:
     return copy
 
 
-def _with_stretches(trips: DataFrame, size: int) -> DataFrame:
-    """Add each trip's month, and the number of its stretch of about ``size`` consecutive pickups in that month.
-
-    Counts per instant give the places of the cuts, each as an instant and the share of its trips before the cut.
-    """
+def _with_month_and_hour(rows: DataFrame) -> DataFrame:
     day = "date(pickup_datetime)"
-    trips = trips.selectExpr(
+    return rows.selectExpr(
         "*",
         f"year({day}) * 100 + month({day}) AS pickup_month",
         f"coalesce(24L * unix_date({day}) + hour(pickup_datetime), {2**62}) AS hour_no",
-        "rand(0) AS share",
     )
-    instants = materialise(trips.groupBy("pickup_month", "hour_no", "pickup_datetime").count())
-    hours = instants.groupBy("pickup_month", "hour_no").agg(expr("sum(count) AS trips"))
-    earlier = "sum(trips) OVER (PARTITION BY pickup_month ORDER BY hour_no) - trips AS earlier"
+
+
+def _cuts_by_hour(trips: DataFrame, size: int) -> DataFrame:
+    """For each hour with pickups, the number of ``earlier_cuts`` in its month, and its own ``cuts`` or null.
+
+    Counts per instant give the places of the cuts, each as an instant and the share of its trips before the cut.
+    Only the instants of hours that hold a cut are sorted, and there is at most one such hour for each stretch.
+    """
+    instants = _with_month_and_hour(trips.groupBy("pickup_datetime").count())
+    hours = (
+        instants.groupBy("pickup_month", "hour_no")
+        .agg(expr("sum(count) AS trips"))
+        .selectExpr("*", "sum(trips) OVER (PARTITION BY pickup_month ORDER BY hour_no) - trips AS earlier")
+        .selectExpr("*", f"greatest(earlier - 1, 0) div {size} AS earlier_cuts")
+    )
+    holds_cut = f"(earlier + trips - 1) div {size} > earlier_cuts"
     before = "earlier + sum(count) OVER (PARTITION BY hour_no ORDER BY pickup_datetime) - count AS before"
     first, last = f"(greatest(before, 1) + {size - 1}) div {size}", f"(before + count - 1) div {size}"
     cut = f"number -> struct(pickup_datetime, (number * {size} - before) / count AS share)"
-    cuts = materialise(
-        instants.join(hours.selectExpr("hour_no", earlier), "hour_no")
+    cuts = (
+        instants.join(broadcast(hours.where(holds_cut)), "hour_no")
         .selectExpr("*", before)
-        .groupBy("hour_no", expr(f"greatest(earlier - 1, 0) div {size} AS earlier_cuts"))
-        .agg(expr(f"collect_list(IF({first} <= {last}, transform(sequence({first}, {last}), {cut}), NULL)) AS cuts"))
-        .selectExpr("hour_no", "earlier_cuts", "flatten(cuts) AS cuts")
+        .where(f"{first} <= {last}")
+        .groupBy("hour_no", "earlier_cuts")
+        .agg(expr(f"flatten(collect_list(transform(sequence({first}, {last}), {cut}))) AS cuts"))
     )
+    uncut = hours.where(f"NOT ({holds_cut})").select("hour_no", "earlier_cuts")
+    return cuts.unionByName(uncut, allowMissingColumns=True)
+
+
+def _with_stretches(trips: DataFrame, size: int) -> DataFrame:
+    """Add each trip's month, and the number of its stretch of about ``size`` consecutive pickups in that month."""
+    cuts = materialise(_cuts_by_hour(trips, size))
+    trips = _with_month_and_hour(trips).selectExpr("*", "rand(0) AS share")
+    passed = "IF(cuts IS NULL, 0, size(filter(cuts, cut -> struct(pickup_datetime, share) >= cut)))"
     return trips.join(broadcast_if_small(cuts), "hour_no").selectExpr(
-        "* EXCEPT (hour_no, share, earlier_cuts, cuts)",
-        "earlier_cuts + size(filter(cuts, cut -> struct(pickup_datetime, share) >= cut)) AS stretch",
+        "* EXCEPT (hour_no, share, earlier_cuts, cuts)", f"earlier_cuts + {passed} AS stretch"
     )
 
 
