@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import rows
 from tests.comparison import assert_close_in_rank, assert_same_rows, duck, tuples
-from tests.lakes import failing_at, stored_files
+from tests.lakes import failing_at, stored_files, tallied
 from tripmart import schemas
 from tripmart.jobs.bronze import load_zones
 from tripmart.jobs.gold import run_gold
@@ -118,6 +118,21 @@ def test_a_trip_is_passed_on_once_however_late_its_copy_comes(spark, lake, feedi
     assert_same_rows(stream.read(), rows.frame(spark, early + later + latest).drop("source_file"))
 
 
+def test_the_first_micro_batch_is_read_once_and_later_ones_twice_whatever_their_rows(spark, lake):
+    undated = rows.trip(None, None, None, tpep_dropoff_datetime=None, store_and_fwd_flag=None)
+    first = [rows.trip(), rows.trip(fare=float("nan")), undated]
+    later = [rows.trip(pickup=datetime(1969, 12, 31, 23, 59, 59, 1)), rows.trip(None, 2), rows.trip(2, None)]
+    arrivals = trips.DistinctTripStream(lake).trips
+    arrivals.create_for(rows.frame(spark, [], schemas.DELIVERED_TRIPS))
+    batches = [(first * 2, first, 1), ([], [], 0), (first + later * 2, later, 2), (later, [], 2)]
+    for micro_batch, (sent, new, reads) in enumerate(batches):
+        tally = spark.sparkContext.accumulator(0)
+        added = arrivals.add(tallied(rows.frame(spark, sent, schemas.DELIVERED_TRIPS), tally), micro_batch)
+        assert_same_rows(added, rows.frame(spark, new, schemas.DELIVERED_TRIPS))
+        assert tally.value == reads * len(sent)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("tripmart-arrivals-*"))
+
+
 @pytest.mark.parametrize("name", ["distinct_trips", "daily_revenue"])
 def test_a_stream_that_lost_its_progress_does_not_write_over_its_earlier_batches(spark, lake, feeding, name):
     distinct, revenue = trips.DistinctTripStream(lake), trips.DailyRevenueStream(lake)
